@@ -291,3 +291,27 @@ def fuel_station_load_job(spark: SparkSession, base: str, target: str | None = N
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     return fuel_station_load(read_table(spark, base, "postos_cadastro"), read_table(spark, base, "precos_postos"),
                              target or new_run_dir(spark, "fuel_stations"), run_ts)
+
+
+def extract_period(messages: DataFrame, sender: str) -> DataFrame:
+    """The period stated in each covering message of ``sender``: line breaks, greeting and
+    sign-off removed, leaving ``dd/mm/yyyy à dd/mm/yyyy``, split into two dates."""
+    from civitas.functions.dates import split_period
+
+    own = messages.where(F.lower(F.col("sender")) == sender.lower())
+    flat = F.regexp_replace(F.regexp_replace(F.col("body"), r"[\r\n]+", " "), r"\s{2,}", " ")
+    period = F.regexp_extract(flat, r"([0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\s*à\s*[0-9]{1,2}/[0-9]{1,2}/[0-9]{4})", 1)
+    start, end = split_period(F.regexp_replace(period, r"\s*à\s*", " à "))
+    return own.select("message_id", "received_at", F.regexp_replace(period, r"\s*à\s*", " à ").alias("data"),
+                      start.alias("data_inicial"), end.alias("data_final")).where(F.col("data") != "")
+
+
+def archive_periods(messages: DataFrame, archives: DataFrame, sender: str, manifest: DataFrame | None = None) -> DataFrame:
+    """Manifest rows pairing each received archive with the period of its covering message
+    (joined on the message id), minus archives already in ``manifest``."""
+    periods = extract_period(messages, sender)
+    paired = archives.join(periods, "message_id", "inner").select("arquivo", "data", "data_inicial", "data_final",
+                                                                 "message_id", "received_at")
+    if manifest is not None:
+        paired = paired.join(manifest.select("arquivo").distinct(), "arquivo", "left_anti")
+    return paired

@@ -656,3 +656,32 @@ def procurement_refresh_job(spark: SparkSession, base: str, target: str | None =
 
 def price_alert_scoring_job(spark: SparkSession, base: str) -> DataFrame:
     return score_item_prices(read_table(spark, base, "itens_contratos"))
+
+
+# ---------------------------------------------------------------- staging
+
+
+def stage_extracts(spark: SparkSession, files: dict, extracted_at: dt.datetime, encoding: str = "ISO-8859-1",
+                   sep: str = ";", defaults: dict | None = None) -> dict:
+    """Stage tables from the downloaded delimited extracts: ``files`` maps a stage table name to
+    a file or folder. Headers are normalized (``Valor Total Pago (R$)`` -> ``valor_total_pago_r``),
+    every value stays text with ``-`` and blanks as null, ``defaults`` fill nulls per column,
+    a gap-free ``id`` is added in file order, and ``dt_extracao`` is the extraction time unless
+    the extract carries its own."""
+    from civitas.operators.relational import with_sequence
+    from civitas.sources.delimited import read_delimited
+
+    out = {}
+    for name, path in files.items():
+        df = read_delimited(spark, path, sep=sep, encoding=encoding, with_file_name=True)
+        if defaults:
+            df = df.fillna({k: v for k, v in defaults.items() if k in df.columns})
+        if "dt_extracao" not in df.columns:
+            df = df.withColumn("dt_extracao", F.lit(extracted_at).cast("timestamp"))
+        else:
+            df = df.withColumn("dt_extracao", F.coalesce(F.to_timestamp("dt_extracao"),
+                                                         F.lit(extracted_at).cast("timestamp")))
+        df = df.withColumn("_order", F.monotonically_increasing_id())
+        df = with_sequence(df, ["_file_name", "_order"], "id", start=1).drop("_order", "_file_name")
+        out[name] = df.select("id", *[c for c in df.columns if c != "id"])
+    return out

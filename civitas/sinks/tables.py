@@ -95,7 +95,14 @@ def read_current_partitions(spark: SparkSession, target: str, column: str) -> Da
     if not latest:
         return None
     paths = [f"{target}/load_id={load}/{part}" for part, load in sorted(latest.items())]
-    frames = spark.read.option("basePath", target).parquet(*paths)
+    # partition values are read back as text, exactly as written (no type inference)
+    key = "spark.sql.sources.partitionColumnTypeInference.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        frames = spark.read.option("basePath", target).parquet(*paths)
+    finally:
+        spark.conf.set(key, before)
     return frames.drop("load_id")
 
 
