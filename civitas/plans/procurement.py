@@ -26,7 +26,7 @@ from civitas.functions.numbers import (MONEY, finite_ratio, parse_amount, parse_
                                        parse_quantity, quantity_status)
 from civitas.functions.text import blank_to_null, digits_only, is_blank, normalize_text
 from civitas.operators.extensions import classify
-from civitas.operators.incremental import append_unseen, detect_changes
+from civitas.operators.incremental import append_unseen, detect_changes, with_checksum
 from civitas.operators.quality import failed_checks
 from civitas.operators.relational import extract_dimension
 from civitas.session import new_run_dir, read_table
@@ -451,8 +451,11 @@ def merge_alerts(alerts: DataFrame, evaluations: DataFrame, history: DataFrame |
     Alerts and evaluations are hashed over their content (audit and id columns excluded); both
     alert tables receive the alerts whose hash the history did not hold before this run, the
     evaluation table the evaluations it did not hold."""
-    new_alerts = append_unseen(alerts, history, exclude=ALERT_EXCLUDE)
-    new_evals = append_unseen(evaluations, evaluation_history, exclude=ALERT_EXCLUDE)
+    def hashed(df):
+        return df if df is None or "checksumid" in df.columns else with_checksum(df, ALERT_EXCLUDE)
+
+    new_alerts = append_unseen(alerts, hashed(history), exclude=ALERT_EXCLUDE)
+    new_evals = append_unseen(evaluations, hashed(evaluation_history), exclude=ALERT_EXCLUDE)
     ts = F.lit(run_ts).cast("timestamp")
     return {
         "alertas": new_alerts.withColumn("dt_ult_atualiz", ts),

@@ -13,10 +13,10 @@ DELIMITERS = (";", ",", "\t", "|")
 def file_heads(spark: SparkSession, path: str, glob: str | None = None, head_bytes: int = HEAD_BYTES) -> DataFrame:
     """``(file_name, head)``: the first ``head_bytes`` bytes of each file, cut at the last line
     break so no character is split."""
-    reader = spark.read.format("binaryFile")
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    files = reader.load(path).select(F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
+    files = reader.load(path).select(F.regexp_extract("path", r"([^/]+/[^/]+)$", 1).alias("file_name"),
                                      F.substring("content", 1, head_bytes).alias("head"), "length")
     text = F.col("head").cast("string")
     cut = F.when((F.col("length") > head_bytes) & text.contains("\n"),
