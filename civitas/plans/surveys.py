@@ -106,7 +106,7 @@ def route_recipients(answers: DataFrame, directory: DataFrame, forms: DataFrame)
     999999; Bcc = active contacts with code 0. Rejected responses go to Bcc only; responses of
     unknown establishments get no message."""
     active = directory.where(F.coalesce(F.col("fl_ativo"), F.lit(False)))
-    send_to = forms.select("tp_form", F.explode(F.split("send_to", ",")).alias("contact_type")) \
+    send_to = forms.select(F.col("tp_estalec").alias("tp_form"), F.explode(F.split("send_to", ",")).alias("contact_type")) \
         .select("tp_form", F.trim("contact_type").alias("contact_type")).distinct()
     to = active.join(F.broadcast(send_to), (active["tipo"] == send_to["tp_form"])
                      & (active["destinatario"] == send_to["contact_type"]), "inner") \

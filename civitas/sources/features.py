@@ -36,12 +36,12 @@ def typed_attribute(c: Column, kind: str) -> Column:
 def read_features(spark: SparkSession, path: str, mapping) -> DataFrame:
     """Flatten each feature's ``attributes`` and keep, rename and type only mapped names.
 
-    ``mapping`` is a list of (attribute name, column name, type). Files are JSON arrays (a UTF-8
-    BOM is accepted); each array element becomes a row."""
-    raw = spark.read.option("multiLine", True).option("encoding", "UTF-8").json(path)
-    cols = set(raw.schema["attributes"].dataType.fieldNames()) if "attributes" in raw.columns else set()
-    out = []
-    for name, column, kind in mapping:
-        value = F.col(f"attributes.`{name}`") if name in cols else F.lit(None)
-        out.append(typed_attribute(value, kind).alias(column))
-    return raw.select(*out)
+    ``mapping`` is a list of (attribute name, column name, type). Each file is a JSON array of
+    ``{"attributes": {...}}`` objects, possibly with a UTF-8 byte-order mark; attributes are
+    parsed as a text map, so names absent from a download give null instead of failing."""
+    text = spark.read.option("wholetext", True).text(path)
+    body = F.regexp_replace(F.col("value"), "^\ufeff", "")
+    features = text.select(F.explode(F.from_json(body, "array<struct<attributes:map<string,string>>>")).alias("f"))
+    attrs = F.col("f.attributes")
+    return features.select(*[typed_attribute(F.try_element_at(attrs, F.lit(name)), kind).alias(column)
+                             for name, column, kind in mapping])
