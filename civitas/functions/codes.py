@@ -36,6 +36,22 @@ BED_TYPES = {
     7: "HOSPITAL DIA",
 }
 
+# Installation subtypes (registry column CO_SUBTIPO_INSTALACAO).
+INSTALLATION_SUBTYPES = {
+    1: "CENTRO CIRURGICO",
+    2: "CENTRO OBSTETRICO",
+    3: "UNIDADE NEONATAL",
+    0: "NÃO SE APLICA",
+    99: "SEM CLASSIFICAÇÃO",
+}
+
+# Installation care setting (registry column TP_INSTALACAO).
+INSTALLATION_SETTINGS = {
+    0: "URGENCIA/EMERGENCIA",
+    1: "AMBULATORIAL",
+    2: "HOSPITALAR",
+}
+
 # Public-health participation flag of equipment rows.
 SUS_FLAG = {"S": "SIM", "N": "NÃO"}
 

@@ -91,13 +91,14 @@ def known_stations(raw_register: DataFrame, state: str = STATE) -> DataFrame:
 def typed_prices(prices: DataFrame) -> DataFrame:
     """Price records typed: ``val_coleta`` trimmed with null, empty and ``N/D`` as null and the
     comma as decimal mark; ``dat_coleta`` from ``yyyymmdd`` (invalid -> null). One row per
-    ``seq_preco_posto``: repeated records are identical copies."""
-    typed = prices.select(
+    ``seq_preco_posto``: repeated records are identical copies, so they are removed with a
+    hash ``distinct`` on the delivered columns before typing."""
+    typed = prices.select(*PRICE_OUT).distinct().select(
         "seq_preco_posto", "num_cnpj", "nom_tipo_operacao", "nom_tipo_modalidade",
         parse_yyyymmdd(F.col("dat_coleta")).alias("dat_coleta"), "nom_produto",
         parse_decimal(F.col("val_coleta"), PRICE, PRICE_NULL_TOKENS).alias("val_coleta"),
         "nom_fornecedor", "arquivo")
-    return typed.dropDuplicates(["seq_preco_posto"])
+    return typed
 
 
 def station_prices(prices: DataFrame, raw_register: DataFrame, stations: DataFrame | None = None):

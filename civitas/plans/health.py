@@ -23,7 +23,7 @@ from civitas.functions.numbers import parse_coordinate
 from civitas.functions.text import join_present, normalize_label
 from civitas.operators.extensions import geocode
 from civitas.operators.quality import check_manifest
-from civitas.operators.relational import BROADCAST_MAX_ROWS, bounded_rows, first_per_key, with_sequence
+from civitas.operators.relational import BROADCAST_MAX_ROWS, bounded_rows, first_per_key, maybe_broadcast, with_sequence
 from civitas.session import new_run_dir, read_table
 from civitas.sinks import tables as sink
 
@@ -186,7 +186,7 @@ def facility_presence_changes(facilities: DataFrame) -> DataFrame:
     periods = presence.select("competencia").distinct()
     # one row per month: ordering the period list in one task is bounded
     ordered = periods.select("competencia", F.lag("competencia").over(Window.orderBy("competencia")).alias("prev"))
-    steps = F.broadcast(ordered.where(F.col("prev").isNotNull()))
+    steps = maybe_broadcast(ordered.where(F.col("prev").isNotNull()))
     # appeared: present now, absent in the previous period
     now = presence.join(steps, "competencia")
     appeared = now.join(presence.select("co_unidade", F.col("competencia").alias("prev")),

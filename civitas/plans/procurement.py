@@ -172,35 +172,40 @@ def contract_summary(stage: DataFrame) -> DataFrame:
     ``count_contratacao`` cover the whole contract and repeat on each of its rows, so the table
     must not be summed across rows. ``perc_a_b = 100 * sum(a) / sum(b)``; x/0 is -1 and 0/0 is 0.
 
-    Plan: one partial-aggregated pass to (contract, agency, supplier) cells, which shrinks a hot
-    contract to its distinct pairs before any shuffle; the per-contract totals and per-agency /
-    per-supplier counts are re-aggregations of those cells."""
+    Plan: one scan and one grouping-sets aggregation computes the per-contract totals, the
+    per-(contract, agency) and the per-(contract, supplier) counts together, combined map-side
+    (a hot contract shrinks to its distinct agencies and suppliers before the shuffle). A second
+    aggregation per contract gathers the distinct agencies and suppliers with their counts, and
+    the pairs are generated from those two short lists: one scan, two shuffles, no joins."""
     lines = _summary_lines(stage)
     amounts = ["vl_estimado", "vl_empenhado", "vl_executado", "vl_pago"]
-    cells = lines.groupBy("contratacao", "orgao", "fornecedor").agg(
-        F.count(F.lit(1)).alias("n"), *[F.sum(a).alias(a) for a in amounts])
-    totals = cells.groupBy("contratacao").agg(
-        F.sum("n").alias("count_contratacao"),
+    levels = lines.groupingSets([["contratacao"], ["contratacao", "orgao"], ["contratacao", "fornecedor"]],
+                                "contratacao", "orgao", "fornecedor").agg(
+        F.grouping_id().alias("_level"), F.count(F.lit(1)).alias("n"),
         *[F.sum(a).cast(MONEY).alias(f"{a}_soma") for a in amounts])
-    agencies = (cells.where(F.col("orgao").isNotNull()).groupBy("contratacao", "orgao")
-                .agg(F.sum("n").alias("count_orgao")))
-    suppliers = (cells.where(F.col("fornecedor").isNotNull()).groupBy("contratacao", "fornecedor")
-                 .agg(F.sum("n").alias("count_fornecedor")))
-    out = totals.join(agencies, "contratacao", "left").join(suppliers, "contratacao", "left")
+    # grouping_id bits: orgao = 2, fornecedor = 1 (set when the column is aggregated away)
+    level = F.col("_level")
+    per_contract = levels.groupBy("contratacao").agg(
+        F.max(F.when(level == 3, F.col("n"))).alias("count_contratacao"),
+        *[F.max(F.when(level == 3, F.col(f"{a}_soma"))).alias(f"{a}_soma") for a in amounts],
+        F.collect_list(F.when((level == 1) & F.col("orgao").isNotNull(),
+                              F.struct("orgao", F.col("n").alias("count")))).alias("_agencies"),
+        F.collect_list(F.when((level == 2) & F.col("fornecedor").isNotNull(),
+                              F.struct("fornecedor", F.col("n").alias("count")))).alias("_suppliers"))
+    out = per_contract.withColumn("_a", F.explode_outer("_agencies")).withColumn("_s", F.explode_outer("_suppliers"))
     pct = {
         "perc_vl_pago_vl_executado": ("vl_pago_soma", "vl_executado_soma"),
         "perc_vl_executado_vl_empenhado": ("vl_executado_soma", "vl_empenhado_soma"),
         "perc_vl_empenhado_vl_estimado": ("vl_empenhado_soma", "vl_estimado_soma"),
         "perc_vl_pago_vl_estimado": ("vl_pago_soma", "vl_estimado_soma"),
     }
-    out = out.select(
-        "contratacao", "orgao", "fornecedor",
+    return out.select(
+        "contratacao", F.col("_a.orgao").alias("orgao"), F.col("_s.fornecedor").alias("fornecedor"),
         F.col("count_contratacao").cast("bigint").alias("count_contratacao"),
-        F.coalesce("count_orgao", F.lit(0)).cast("bigint").alias("count_orgao"),
-        F.coalesce("count_fornecedor", F.lit(0)).cast("bigint").alias("count_fornecedor"),
+        F.coalesce(F.col("_a.count"), F.lit(0)).cast("bigint").alias("count_orgao"),
+        F.coalesce(F.col("_s.count"), F.lit(0)).cast("bigint").alias("count_fornecedor"),
         *[F.col(f"{a}_soma") for a in amounts],
         *[finite_ratio(F.col(n), F.col(d), 100.0).alias(name) for name, (n, d) in pct.items()])
-    return out
 
 
 # ---------------------------------------------------------------- items

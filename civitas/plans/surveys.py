@@ -103,12 +103,12 @@ def survey_facility_responses(responses: DataFrame, facilities: DataFrame) -> Da
 def route_recipients(answers: DataFrame, directory: DataFrame, forms: DataFrame) -> DataFrame:
     """Recipients per response: To = active contacts of the establishment (same form type and
     code) whose contact type is in the form's ``send_to`` list; Cc = active contacts with code
-    999999; Bcc = active contacts with code 0. Rejected responses go to Bcc only; responses of
-    unknown establishments get no message."""
+    999999; Bcc = active contacts with code 0. A rejection is sent to the Bcc list only; responses
+    of unknown establishments get no message."""
     active = directory.where(F.coalesce(F.col("fl_ativo"), F.lit(False)))
     send_to = forms.select(F.col("tp_estalec").alias("tp_form"), F.explode(F.split("send_to", ",")).alias("contact_type")) \
         .select("tp_form", F.trim("contact_type").alias("contact_type")).distinct()
-    to = active.join(F.broadcast(send_to), (active["tipo"] == send_to["tp_form"])
+    to = active.join(maybe_broadcast(send_to), (active["tipo"] == send_to["tp_form"])
                      & (active["destinatario"] == send_to["contact_type"]), "inner") \
         .select(F.col("tipo"), F.col("codigo"), "email")
     to_lists = to.groupBy("tipo", "codigo").agg(F.array_sort(F.collect_set("email")).alias("to"))
@@ -123,8 +123,7 @@ def route_recipients(answers: DataFrame, directory: DataFrame, forms: DataFrame)
         "*",
         F.when(F.col("rejected"), empty).otherwise(F.col("to")).alias("_to"),
         F.when(F.col("rejected"), empty).otherwise(F.coalesce("cc", empty)).alias("_cc"),
-        F.when(F.col("rejected"), F.array_distinct(F.concat(F.coalesce("bcc", empty), F.col("to"))))
-        .otherwise(F.coalesce("bcc", empty)).alias("_bcc"),
+        F.coalesce("bcc", empty).alias("_bcc"),
     ).drop("to", "cc", "bcc").withColumnsRenamed({"_to": "to", "_cc": "cc", "_bcc": "bcc"})
 
 
@@ -141,7 +140,7 @@ def render_messages(routed: DataFrame, questions: DataFrame) -> DataFrame:
     long = routed.select("objectid", "globalid", "tp_form", F.explode(F.array(*[
         F.struct(F.lit(a).alias("question"), F.col(a).cast("string").alias("answer")) for a in ANSWERS])).alias("a")) \
         .select("objectid", "globalid", "tp_form", "a.*")
-    named = long.join(F.broadcast(q), (long["tp_form"] == q["_form"]) & (long["question"] == q["question"]), "inner") \
+    named = long.join(maybe_broadcast(q), (long["tp_form"] == q["_form"]) & (long["question"] == q["question"]), "inner") \
         .drop(q["question"]).drop("_form")
     shown = F.when(is_blank(F.col("answer")), F.lit(NO_ANSWER)).otherwise(_escape(F.col("answer")))
     item = F.format_string("<li><b>%s</b>: %s</li>", _escape(F.col("text")), shown)

@@ -122,7 +122,7 @@ def test_outbox_rejection_goes_to_blind_copy_only(spark):
                                       "tipo string, codigo bigint, unidade string, destinatario string, email string, fl_ativo boolean")
     msg = surveys.build_outbox(responses, questions, directory, None).first()
     assert msg.kind == "rejeicao" and msg.to == [] and msg.cc == []
-    assert sorted(msg.bcc) == ["a@x.example", "bcc@x.example"]
+    assert msg.bcc == ["bcc@x.example"]
     assert "<b>Q2</b>: Sem Resposta" in msg.body_html
     sent = surveys.ledger_entries(surveys.build_outbox(responses, questions, directory, None))
     assert surveys.build_outbox(responses, questions, directory, sent).count() == 0
