@@ -52,7 +52,7 @@ def _accent_tables():
 
 _FOLD_SRC, _FOLD_DST, _FOLD_MULTI = _fold_tables()
 _ACCENT_SRC, _ACCENT_DST = _accent_tables()
-_MULTI_CLASS = "[" + "".join(re.escape(c) for c in _FOLD_MULTI) + "]"
+_MULTI_CHARS = "".join(_FOLD_MULTI)
 
 
 def is_blank(c: Column) -> Column:
@@ -84,8 +84,11 @@ def fold_ascii(c: Column) -> Column:
     for src, dst in _FOLD_MULTI.items():
         pairs += [F.lit(src), F.lit(dst)]
     expand_map = F.create_map(*pairs)
+    # a translate that deletes the expanding characters is a hash lookup per character; a regex
+    # class of hundreds of characters would test each of them at every position
+    has_multi = F.length(F.translate(c, _MULTI_CHARS, "")) < F.length(c)
     expanded = F.when(
-        c.rlike(_MULTI_CLASS),
+        has_multi,
         F.array_join(F.transform(F.split(c, ""), lambda ch: F.coalesce(F.try_element_at(expand_map, ch), ch)), ""),
     ).otherwise(c)
     return F.regexp_replace(F.translate(expanded, _FOLD_SRC, _FOLD_DST), r"[^\x00-\x7F]", "")
