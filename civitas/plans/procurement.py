@@ -96,7 +96,9 @@ def _typed_contract_columns(stage: DataFrame):
             c = parse_dmy(c)
         elif src in CONTRACT_AMOUNTS:
             c = parse_amount(c)
-        elif src not in ("id", "dt_extracao"):
+        elif src == "dt_extracao":
+            c = c.cast("timestamp")
+        elif src != "id":
             c = blank_to_null(c)
         out.append(c.alias(dst))
     return out
@@ -137,7 +139,9 @@ def clean_items(stage: DataFrame) -> Cleaned:
             c = parse_quantity(c)
         elif src in ITEM_PRICES:
             c = parse_amount(c)
-        elif src not in ("id", "dt_extracao"):
+        elif src == "dt_extracao":
+            c = c.cast("timestamp")
+        elif src != "id":
             c = blank_to_null(c)
         cols.append(c.alias(dst))
     typed = tagged.where(F.size("_reasons") == 0).select(*cols)
@@ -353,7 +357,7 @@ LEDGER_SCHEMA = T.StructType([
 
 def row_count_status(tables: dict) -> DataFrame:
     """Row count and latest ``dt_extracao`` of each monitored table, one aggregation per table."""
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count"), F.max("dt_extracao").alias("max_extracao"))
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count"), F.max("dt_extracao").cast("timestamp").alias("max_extracao"))
              .select(F.lit(name).alias("table_name"), "row_count", "max_extracao") for name, df in tables.items()]
     out = parts[0]
     for p in parts[1:]:

@@ -40,12 +40,12 @@ def shared_dir(spark: SparkSession) -> str:
     On a cluster this must be set to shared storage; jobs write checkpoints and intermediate
     tables below it. Only when it is unset (local runs, tests) a fresh local folder is taken.
     """
+    # the setting is static: it is read from the session and never changed at run time
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
         current = tempfile.mkdtemp(prefix="civitas-")
-        spark.conf.set("spark.checkpoint.dir", current)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(current)
     return current.rstrip("/")

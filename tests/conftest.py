@@ -1,9 +1,8 @@
 import os
-import tempfile
 
 import pytest
 
-from civitas.session import build_session
+from civitas.session import build_session, shared_dir
 
 
 def data_root() -> str:
@@ -17,8 +16,8 @@ def data_root() -> str:
 def spark():
     session = build_session("civitas-tests", master="local[4]", shuffle_partitions=8,
                             extra={"spark.driver.memory": "4g"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="civitas-tests-"))
+    # the checkpoint folder comes from the session; a fresh local one only where it is unset
+    shared_dir(session)
     yield session
 
 
