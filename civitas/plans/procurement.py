@@ -25,7 +25,7 @@ from civitas.functions.hashing import row_checksum, row_digest, table_fingerprin
 from civitas.functions.numbers import (MONEY, finite_ratio, parse_amount, parse_decimal,
                                        parse_quantity, quantity_status)
 from civitas.functions.text import blank_to_null, digits_only, is_blank, normalize_text
-from civitas.operators.extensions import classify
+from civitas.operators.extensions import classify, score_with_profile
 from civitas.operators.incremental import append_unseen, detect_changes, with_checksum
 from civitas.operators.quality import failed_checks
 from civitas.operators.relational import extract_dimension
@@ -487,47 +487,69 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("mensagem", T.StringType()),
 ])
 
+# Rank accuracy of the per-item price quantiles: the sketch keeps about this many values per item
+# code and partition, whatever the number of lines, so a hot item code never grows a task's state.
+PRICE_QUANTILE_ACCURACY = 10_000
 
-def robust_price_scorer(threshold: float = 3.5):
-    """A default scorer for :func:`score_item_prices`: flags a line whose unit price lies more
-    than ``threshold`` scaled median absolute deviations above its item code's median."""
-    import numpy as np
-    import pandas as pd
 
-    def score(pdf: pd.DataFrame) -> pd.DataFrame:
-        prices = pdf["vl_unit"].astype("float64").to_numpy()
-        median = float(np.median(prices))
-        mad = float(np.median(np.abs(prices - median))) * 1.4826
-        if mad == 0:
-            flagged = prices > median * 2 if median > 0 else np.zeros(len(prices), dtype=bool)
-            score_v = np.where(flagged, np.inf, 0.0)
-        else:
-            score_v = (prices - median) / mad
-            flagged = score_v > threshold
-        picked = pdf[flagged].reset_index(drop=True)
-        return pd.DataFrame({
-            "id_item": picked["id_item"].astype(object),
-            "item_line_id": picked["item_line_id"].astype("int64"),
-            "contratacao": picked["contratacao"].astype(object),
-            "vl_unit": picked["vl_unit"].astype("float64"),
-            "alerta": pd.Series(["preco_acima_da_mediana"] * len(picked), dtype=object),
-            "mensagem": pd.Series([f"unit price {v:.4f} vs median {median:.4f}" for v in picked["vl_unit"]],
-                                  dtype=object),
-        })
-
-    return score
-
-
-def score_item_prices(items: DataFrame, scorer=None, schema: T.StructType = ALERT_SCHEMA) -> DataFrame:
-    """Score priced item lines against their item code's price history with a supplied pandas
-    model (one call per item code, run by ``applyInPandas``) and return the alerts it raises.
-
-    A hot item code is one group by definition of the model; the scorer sees only the four
-    columns it needs."""
-    priced = items.select("id_item", F.col("id").alias("item_line_id"), "contratacao",
-                          parse_decimal(F.col("vl_unitoriginal")).cast("double").alias("vl_unit")) \
+def priced_item_lines(items: DataFrame) -> DataFrame:
+    """Item lines with a positive unit price, as the price models see them."""
+    return items.select("id_item", F.col("id").alias("item_line_id"), "contratacao",
+                        parse_decimal(F.col("vl_unitoriginal")).cast("double").alias("vl_unit")) \
         .where(F.col("vl_unit").isNotNull() & (F.col("vl_unit") > 0))
-    return priced.groupBy("id_item").applyInPandas(scorer or robust_price_scorer(), schema)
+
+
+def item_price_profile(priced: DataFrame) -> DataFrame:
+    """Price history of each item code: line count, median and median absolute deviation.
+
+    Two partial aggregations (quantile sketches merge before the shuffle), so no item code is
+    ever gathered whole in one task."""
+    median = priced.groupBy("id_item").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.percentile_approx("vl_unit", 0.5, PRICE_QUANTILE_ACCURACY).alias("median"))
+    spread = priced.join(median.select("id_item", "median"), "id_item") \
+        .groupBy("id_item").agg(F.percentile_approx(F.abs(F.col("vl_unit") - F.col("median")), 0.5,
+                                                    PRICE_QUANTILE_ACCURACY).alias("mad"))
+    return median.join(spread, "id_item")
+
+
+def score_item_prices(items: DataFrame, scorer=None, schema: T.StructType = ALERT_SCHEMA,
+                      threshold: float = 3.5) -> DataFrame:
+    """Alerts for item lines priced out of line with their item code's history.
+
+    Default model: a line is flagged when its unit price lies more than ``threshold`` scaled
+    median absolute deviations (MAD x 1.4826) above its item code's median; with no spread
+    (MAD 0) a price above twice a positive median is flagged. It runs as column expressions.
+
+    ``scorer`` replaces the model: a pandas function from a batch of lines (``id_item``,
+    ``item_line_id``, ``contratacao``, ``vl_unit``, ``n_lines``, ``median``, ``mad``) to the
+    alert rows of ``schema``. It runs per Arrow batch (``mapInPandas``) over lines that already
+    carry their item's profile, so a hot item code is spread over many tasks."""
+    priced = priced_item_lines(items)
+    profile = item_price_profile(priced)
+    if scorer is not None:
+        return score_with_profile(priced, "id_item", profile, scorer, schema)
+    lines = priced.join(profile, "id_item")
+    scaled = F.col("mad") * F.lit(1.4826)
+    flagged = F.when(scaled > 0, (F.col("vl_unit") - F.col("median")) / scaled > F.lit(threshold)) \
+        .otherwise((F.col("median") > 0) & (F.col("vl_unit") > F.col("median") * 2))
+    message = F.format_string("unit price %.4f vs median %.4f", F.col("vl_unit"), F.col("median"))
+    return lines.where(flagged).select(
+        "id_item", "item_line_id", "contratacao", "vl_unit",
+        F.lit("preco_acima_da_mediana").alias("alerta"), message.alias("mensagem"))
+
+
+def score_prices_when_due(items: DataFrame, ledger_target: str, now: dt.datetime, scorer=None,
+                          min_days: int = 15) -> DataFrame:
+    """Score item prices at most every ``min_days`` days: the runs ledger below ``ledger_target``
+    holds the time of each scoring run; when the last one is recent no alerts are produced."""
+    spark = items.sparkSession
+    runs = sink.read_all(spark, ledger_target)
+    last = runs.agg(F.max("scored_at")).first()[0] if runs is not None else None
+    if not alert_due(last, now, min_days):
+        return spark.createDataFrame([], ALERT_SCHEMA)
+    sink.append_table(spark.createDataFrame([(now,)], "scored_at timestamp"), ledger_target, new_load_id(now))
+    return score_item_prices(items, scorer)
 
 
 # ---------------------------------------------------------------- refresh
@@ -666,8 +688,13 @@ def procurement_refresh_job(spark: SparkSession, base: str, target: str | None =
     return procurement_refresh(contracts, items, rules, target or new_run_dir(spark, "procurement"), run_ts)
 
 
-def price_alert_scoring_job(spark: SparkSession, base: str) -> DataFrame:
-    return score_item_prices(read_table(spark, base, "itens_contratos"))
+def price_alert_scoring_job(spark: SparkSession, base: str, ledger_target: str | None = None,
+                            now: dt.datetime | None = None) -> DataFrame:
+    """Price alerts of the item lines, when the last scoring run recorded in ``ledger_target``
+    (a fresh ledger when not given) is at least 15 days old."""
+    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    ledger_target = ledger_target or new_run_dir(spark, "price_alert_runs")
+    return score_prices_when_due(read_table(spark, base, "itens_contratos"), ledger_target, now)
 
 
 # ---------------------------------------------------------------- staging
