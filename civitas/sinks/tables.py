@@ -137,7 +137,8 @@ def write_per_group(df: DataFrame, group: str, path: str, sep: str = ";") -> Non
     """One delimited output per value of ``group`` (``<path>/<group>=<value>/part-*.csv``)."""
     (df.repartition(group).write.mode("errorifexists").partitionBy(group)
      .option("sep", sep).option("header", True).option("quoteAll", True).option("escape", '"')
-     .option("nullValue", "").csv(path))
+     .option("nullValue", "").option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
 
 
 def publish_many(df: DataFrame, targets: dict, load_id: str) -> None:

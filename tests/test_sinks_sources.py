@@ -58,6 +58,17 @@ def test_latin1_delimited_round_trip(spark, tmp_path):
     assert [tuple(r) for r in df.collect()] == [("Secretaria de Saúde", "1.234,56"), ("Fundação", None)]
 
 
+def test_exports_keep_surrounding_spaces(spark, tmp_path):
+    # made-up offence groups and labels for the test
+    df = spark.createDataFrame([("g1", " lead", "trail "), ("g2", "  both  ", None)], "grupo string, a string, b string")
+    sink.write_delimited(df, str(tmp_path / "all"))
+    sink.write_per_group(df, "grupo", str(tmp_path / "per_group"))
+    back = read_delimited(spark, str(tmp_path / "all"), header_style=None).orderBy("grupo").collect()
+    assert [(r.a, r.b) for r in back] == [(" lead", "trail "), ("  both  ", None)]
+    g2 = read_delimited(spark, str(tmp_path / "per_group" / "grupo=g2"), header_style=None).collect()
+    assert [(r.a, r.b) for r in g2] == [("  both  ", None)]
+
+
 def test_fixed_width_latin1(spark, tmp_path):
     layout = [("code", 3), ("name", 6), ("uf", 2)]
     (tmp_path / "posto_20210101.txt").write_bytes("001Água  RJ\n002Pão\n".encode("latin-1"))
