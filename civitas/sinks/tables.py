@@ -134,7 +134,10 @@ def write_delimited(df: DataFrame, path: str, sep: str = ";", header: bool = Tru
 
 
 def write_per_group(df: DataFrame, group: str, path: str, sep: str = ";") -> None:
-    """One delimited output per value of ``group`` (``<path>/<group>=<value>/part-*.csv``)."""
+    """One delimited file per value of ``group`` (``<path>/<group>=<value>/part-*.csv``).
+
+    One file per group means one task per group: pass aggregated frames (a matrix per group),
+    not raw facts whose hot group would land whole in one task."""
     (df.repartition(group).write.mode("errorifexists").partitionBy(group)
      .option("sep", sep).option("header", True).option("quoteAll", True).option("escape", '"')
      .option("nullValue", "").option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
