@@ -258,8 +258,14 @@ def current_station_register_job(spark: SparkSession, base: str) -> DataFrame:
     return current_station_register(read_table(spark, base, "postos_cadastro"))
 
 
-def station_prices_job(spark: SparkSession, base: str) -> DataFrame:
-    accepted, _ = station_prices(read_table(spark, base, "precos_postos"), read_table(spark, base, "postos_cadastro"))
+def station_prices_job(spark: SparkSession, base: str, reject_log: str | None = None,
+                       run_ts: dt.datetime | None = None) -> DataFrame:
+    """Typed prices of known stations; records of unknown stations are appended to ``reject_log``
+    (a fresh log folder when not given) as one load of this run."""
+    run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    accepted, rejected = station_prices(read_table(spark, base, "precos_postos"), read_table(spark, base, "postos_cadastro"))
+    sink.append_table(sink.stamp(rejected, run_ts, ("dt_carga",)), reject_log or new_run_dir(spark, "price_rejects"),
+                      f"{run_ts:%Y%m%d%H%M%S%f}")
     return accepted
 
 

@@ -605,20 +605,53 @@ def contract_summary_job(spark: SparkSession, base: str) -> DataFrame:
     return contract_summary(read_table(spark, base, "contratos"))
 
 
-def clean_contracts_job(spark: SparkSession, base: str) -> DataFrame:
-    return clean_contracts(read_table(spark, base, "contratos")).rows.select(*CONTRACT_OUT)
+def publish_cleaned(cleaned: Cleaned, target: str, table: str, run_ts: dt.datetime) -> DataFrame:
+    """Publish typed rows as ``<target>/<table>`` and the quarantined lines (with their reasons) as
+    ``<target>/<table>_rejeitados``, both stamped with the run time; returns the published rows."""
+    load_id = new_load_id(run_ts)
+    sink.replace_table(sink.stamp(cleaned.rows, run_ts), f"{target}/{table}", load_id, skip_empty=False)
+    sink.replace_table(sink.stamp(cleaned.rejects, run_ts), f"{target}/{table}_rejeitados", load_id,
+                       skip_empty=False)
+    return sink.read_current(cleaned.rows.sparkSession, f"{target}/{table}")
+
 
+def clean_contracts_job(spark: SparkSession, base: str, target: str | None = None,
+                        run_ts: dt.datetime | None = None) -> DataFrame:
+    """Type the contract lines, publish them (with checksum and accent-free ``objeto``) and their
+    quarantined lines below ``target``; returns the published typed lines."""
+    run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    target = target or new_run_dir(spark, "clean_contracts")
+    cleaned = clean_contracts(read_table(spark, base, "contratos"))
+    return publish_cleaned(cleaned, target, "contratos", run_ts).select(*CONTRACT_OUT)
 
-def clean_contract_items_job(spark: SparkSession, base: str) -> DataFrame:
-    return clean_items(read_table(spark, base, "itens_contratos")).rows.select(*ITEM_OUT)
+
+def clean_contract_items_job(spark: SparkSession, base: str, target: str | None = None,
+                             run_ts: dt.datetime | None = None) -> DataFrame:
+    """Type the item lines, publish them (with checksum and accent-free ``item``) and their
+    quarantined lines below ``target``; returns the published typed lines."""
+    run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    target = target or new_run_dir(spark, "clean_contract_items")
+    cleaned = clean_items(read_table(spark, base, "itens_contratos"))
+    return publish_cleaned(cleaned, target, "itens_contratos", run_ts).select(*ITEM_OUT)
 
 
 def items_per_contract_job(spark: SparkSession, base: str) -> DataFrame:
     return items_per_contract(read_table(spark, base, "contratos"), read_table(spark, base, "itens_contratos"))
 
 
-def classify_items_job(spark: SparkSession, base: str) -> DataFrame:
-    return classify_items(read_table(spark, base, "itens_contratos"), read_table(spark, base, "regras_classificacao"))
+def classify_items_job(spark: SparkSession, base: str, target: str | None = None,
+                       run_ts: dt.datetime | None = None) -> DataFrame:
+    """Publish the class of every item line and refresh the list of item texts still without a
+    class, both below ``target``; returns the published classes."""
+    run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    target = target or new_run_dir(spark, "item_classes")
+    items, rules = read_table(spark, base, "itens_contratos"), read_table(spark, base, "regras_classificacao")
+    load_id = new_load_id(run_ts)
+    sink.replace_table(sink.stamp(classify_items(items, rules), run_ts), f"{target}/itens_tipos", load_id,
+                       skip_empty=False)
+    sink.replace_table(sink.stamp(items_to_classify(items, rules), run_ts), f"{target}/itens_a_classificar",
+                       load_id, skip_empty=False)
+    return sink.read_current(spark, f"{target}/itens_tipos").select("id", "contratacao", "id_item", "tp_item")
 
 
 def items_to_classify_job(spark: SparkSession, base: str) -> DataFrame:

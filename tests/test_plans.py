@@ -189,3 +189,41 @@ def test_price_stream_inserts_each_key_once(spark, sf0001, tmp_path):
     prices.coalesce(1).write.mode("append").parquet(str(source))  # the same records delivered twice
     out = ingest.price_stream_dedup(spark, str(source), None, prices.schema, str(tmp_path / "w"))
     assert out.count() == prices.select("seq_preco_posto").distinct().count()
+
+
+def test_cleaning_jobs_publish_rows_and_quarantine(spark, sf0001, tmp_path):
+    from civitas.plans.procurement import clean_contract_items_job, clean_contracts_job
+
+    target = str(tmp_path / "procurement")
+    rows = clean_contracts_job(spark, sf0001, target, RUN)
+    table = spark.read.parquet(f"{sf0001}/contratos.parquet")
+    rejects = sink.read_current(spark, f"{target}/contratos_rejeitados")
+    assert rows.count() + rejects.count() == table.count()
+    assert rows.join(rejects, "id").count() == 0
+    published = sink.read_current(spark, f"{target}/contratos")
+    assert {"checksumid", "un_objeto", "dt_ult_atualiz"} <= set(published.columns)
+    items = clean_contract_items_job(spark, sf0001, target, RUN)
+    item_rejects = sink.read_current(spark, f"{target}/itens_contratos_rejeitados")
+    assert items.count() + item_rejects.count() == spark.read.parquet(f"{sf0001}/itens_contratos.parquet").count()
+    assert item_rejects.where(F.size("reasons") == 0).count() == 0
+
+
+def test_classify_job_refreshes_the_unclassified_list(spark, sf0001, tmp_path):
+    target = str(tmp_path / "classes")
+    classes = procurement.classify_items_job(spark, sf0001, target, RUN)
+    assert classes.count() == spark.read.parquet(f"{sf0001}/itens_contratos.parquet").count()
+    pending = sink.read_current(spark, f"{target}/itens_a_classificar")
+    unclassified = {r.item for r in procurement.items_to_classify(
+        spark.read.parquet(f"{sf0001}/itens_contratos.parquet"),
+        spark.read.parquet(f"{sf0001}/regras_classificacao.parquet")).collect()}
+    assert {r.item for r in pending.collect()} == unclassified
+
+
+def test_station_prices_job_logs_unknown_stations(spark, sf0001, tmp_path):
+    log = str(tmp_path / "rejects")
+    accepted = fuel.station_prices_job(spark, sf0001, log, RUN)
+    logged = sink.read_all(spark, log)
+    # repeated records (same record number) are kept once
+    records = spark.read.parquet(f"{sf0001}/precos_postos.parquet").select("seq_preco_posto").distinct()
+    assert accepted.count() + logged.count() == records.count()
+    assert logged.where(F.col("reason") != "unknown_station").count() == 0
