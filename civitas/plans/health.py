@@ -307,19 +307,28 @@ def health_registry_load(tables: dict, dominios: DataFrame, target: str, run_ts:
         "equipamentos": facility_equipment(equipment, dominios),
         "estabelecimentos_sus": facility_public_flag(fac, beds, equipment),
     }
+    spark = decoded.sparkSession
     for name, df in outputs.items():
         sink.replace_partitions(df.withColumn("dt_carga", ts), f"{target}/{name}", "competencia", load_id)
+    # the later steps read what this load wrote instead of decoding the snapshots again
+    written = sink.read_load(spark, f"{target}/estabelecimentos", load_id)
+    flags = sink.read_load(spark, f"{target}/estabelecimentos_sus", load_id)
+    if written is not None:
+        decoded = written.select(*decoded.columns)
+        flags = flags.select(*outputs["estabelecimentos_sus"].columns)
+    else:
+        flags = outputs["estabelecimentos_sus"]
     numbered = with_sequence(decoded, ["competencia", "co_unidade"], "id")
     sink.replace_table(numbered.withColumn("dt_carga", ts), f"{target}/estabelecimentos_copia", load_id)
-    public = outputs["estabelecimentos_sus"].where(F.col("tp_sus") == "Sim")
-    located = sink.read_all(decoded.sparkSession, f"{target}/localizacoes")
+    public = flags.where(F.col("tp_sus") == "Sim")
+    located = sink.read_all(spark, f"{target}/localizacoes")
     pending = decoded.join(public, ["co_unidade", "competencia"], "left_semi").select("co_unidade").distinct()
     if located is not None:
         pending = pending.join(located.select("co_unidade"), "co_unidade", "left_anti")
     sink.replace_table(pending, f"{target}/a_localizar", load_id, skip_empty=False)
     skipped = status.where(~F.col("complete"))
     return {"status": status, "skipped": skipped,
-            "facilities": sink.read_current_partitions(decoded.sparkSession, f"{target}/estabelecimentos",
+            "facilities": sink.read_current_partitions(spark, f"{target}/estabelecimentos",
                                                        "competencia")}
 
 

@@ -86,6 +86,17 @@ def replace_partitions(df: DataFrame, target: str, column: str, load_id: str) ->
     return sorted(str(v) for v in values)
 
 
+def _read_text_partitions(spark: SparkSession, base_path: str, paths) -> DataFrame:
+    # partition values are read back as text, exactly as written (no type inference)
+    key = "spark.sql.sources.partitionColumnTypeInference.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        return spark.read.option("basePath", base_path).parquet(*paths)
+    finally:
+        spark.conf.set(key, before)
+
+
 def read_current_partitions(spark: SparkSession, target: str, column: str) -> DataFrame | None:
     """For each partition value, its rows from the latest committed load that wrote it."""
     latest = {}
@@ -95,15 +106,16 @@ def read_current_partitions(spark: SparkSession, target: str, column: str) -> Da
     if not latest:
         return None
     paths = [f"{target}/load_id={load}/{part}" for part, load in sorted(latest.items())]
-    # partition values are read back as text, exactly as written (no type inference)
-    key = "spark.sql.sources.partitionColumnTypeInference.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "false")
-    try:
-        frames = spark.read.option("basePath", target).parquet(*paths)
-    finally:
-        spark.conf.set(key, before)
-    return frames.drop("load_id")
+    return _read_text_partitions(spark, target, paths).drop("load_id")
+
+
+def read_load(spark: SparkSession, target: str, load_id: str) -> DataFrame | None:
+    """The rows one committed load wrote (partition columns as text), or None. Reading a load
+    back instead of recomputing its plan cuts the lineage for later steps of the same run."""
+    path = f"{target}/load_id={load_id}"
+    if not exists(spark, f"{path}/_SUCCESS"):
+        return None
+    return _read_text_partitions(spark, path, [path])
 
 
 def insert_missing_into(df: DataFrame, target: str, keys, load_id: str) -> int:
