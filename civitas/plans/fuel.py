@@ -88,20 +88,25 @@ def known_stations(raw_register: DataFrame, state: str = STATE) -> DataFrame:
     return state_register(raw_register, state).select("num_cnpj").where(F.col("num_cnpj").isNotNull()).distinct()
 
 
-def typed_prices(prices: DataFrame) -> DataFrame:
+def typed_prices(prices: DataFrame, columns=PRICE_OUT, dedup: bool = True) -> DataFrame:
     """Price records typed: ``val_coleta`` trimmed with null, empty and ``N/D`` as null and the
-    comma as decimal mark; ``dat_coleta`` from ``yyyymmdd`` (invalid -> null). One row per
-    ``seq_preco_posto``: repeated records are identical copies, so they are removed with a
-    hash ``distinct`` on the delivered columns before typing."""
-    typed = prices.select(*PRICE_OUT).distinct().select(
-        "seq_preco_posto", "num_cnpj", "nom_tipo_operacao", "nom_tipo_modalidade",
-        parse_yyyymmdd(F.col("dat_coleta")).alias("dat_coleta"), "nom_produto",
-        parse_decimal(F.col("val_coleta"), PRICE, PRICE_NULL_TOKENS).alias("val_coleta"),
-        "nom_fornecedor", "arquivo")
-    return typed
-
-
-def station_prices(prices: DataFrame, raw_register: DataFrame, stations: DataFrame | None = None):
+    comma as decimal mark; ``dat_coleta`` from ``yyyymmdd`` (invalid -> null).
+
+    Only ``columns`` (plus ``seq_preco_posto``) are read. Repeated records are identical copies,
+    so with ``dedup`` a hash ``distinct`` on just those columns leaves one row per
+    ``seq_preco_posto``; callers whose result keeps one row per key anyway pass ``dedup=False``
+    and save the shuffle."""
+    cols = [c for c in PRICE_OUT if c == "seq_preco_posto" or c in columns]
+    raw = prices.select(*cols)
+    if dedup:
+        raw = raw.distinct()
+    typing = {"dat_coleta": parse_yyyymmdd(F.col("dat_coleta")),
+              "val_coleta": parse_decimal(F.col("val_coleta"), PRICE, PRICE_NULL_TOKENS)}
+    return raw.select(*[typing[c].alias(c) if c in typing else F.col(c) for c in cols])
+
+
+def station_prices(prices: DataFrame, raw_register: DataFrame, stations: DataFrame | None = None,
+                   columns=PRICE_OUT):
     """(typed prices of known stations, rejected prices of unknown stations).
 
     Known stations are those of the register (plus ``stations``, e.g. stored ones). The station
@@ -111,16 +116,19 @@ def station_prices(prices: DataFrame, raw_register: DataFrame, stations: DataFra
     if stations is not None:
         known = known.unionByName(stations.select("num_cnpj")).distinct()
     known = maybe_broadcast(known)
-    typed = typed_prices(prices)
-    accepted = typed.join(known, "num_cnpj", "left_semi").select(*PRICE_OUT)
-    rejected = typed.join(known, "num_cnpj", "left_anti").select(*PRICE_OUT) \
+    typed = typed_prices(prices, columns)
+    accepted = typed.join(known, "num_cnpj", "left_semi").select(*typed.columns)
+    rejected = typed.join(known, "num_cnpj", "left_anti").select(*typed.columns) \
         .withColumn("reason", F.lit("unknown_station"))
     return accepted, rejected
 
 
-def valid_sales(prices: DataFrame) -> DataFrame:
+SALE_COLUMNS = ("seq_preco_posto", "num_cnpj", "dat_coleta", "nom_produto", "val_coleta")
+
+
+def valid_sales(prices: DataFrame, columns=SALE_COLUMNS, dedup: bool = True) -> DataFrame:
     """Typed records with a valid date, a price above zero and the normalized product name."""
-    return typed_prices(prices).where(F.col("dat_coleta").isNotNull() & (F.col("val_coleta") > 0)) \
+    return typed_prices(prices, columns, dedup).where(F.col("dat_coleta").isNotNull() & (F.col("val_coleta") > 0)) \
         .withColumn("produto", normalize_label(F.col("nom_produto")))
 
 
@@ -128,7 +136,8 @@ def weekly_city_price_survey(prices: DataFrame, raw_register: DataFrame) -> Data
     """Weekly resale statistics per city and product in the published survey's shape: stations
     surveyed, mean, sample standard deviation, min, max and coefficient of variation of sale prices
     (``VENDA`` in any case) of known stations; city from the station's current register entry."""
-    accepted, _ = station_prices(prices, raw_register)
+    accepted, _ = station_prices(prices, raw_register,
+                                 columns=("num_cnpj", "nom_tipo_operacao", "dat_coleta", "nom_produto", "val_coleta"))
     sales = accepted.where((F.upper(F.col("nom_tipo_operacao")) == "VENDA") & F.col("dat_coleta").isNotNull()
                            & (F.col("val_coleta") > 0))
     cities = maybe_broadcast(current_station_register(raw_register).select("num_cnpj", F.col("nom_municipio").alias("municipio")))
@@ -150,7 +159,8 @@ def weekly_city_price_survey(prices: DataFrame, raw_register: DataFrame) -> Data
 def latest_price_per_station(prices: DataFrame) -> DataFrame:
     """Most recent valid price of each product at each station (all stations), ties by the
     largest record number."""
-    sales = valid_sales(prices).select("num_cnpj", "produto", "dat_coleta", "val_coleta", "seq_preco_posto")
+    # one row per key is kept, so repeated records (identical copies) need no separate dedup
+    sales = valid_sales(prices, dedup=False).select("num_cnpj", "produto", "dat_coleta", "val_coleta", "seq_preco_posto")
     return first_per_key(sales, ["num_cnpj", "produto"], ["dat_coleta", "seq_preco_posto"], descending=True)
 
 
@@ -159,18 +169,27 @@ def price_changes(prices: DataFrame) -> DataFrame:
 
     A station can hold a large share of all rows, so the previous record is found in two bounded
     steps: within each (station, product, day) by record number, and for the first record of a
-    day from the last record of the previous day seen, over a table of one row per
-    (station, product, day)."""
-    sales = valid_sales(prices).select("seq_preco_posto", "num_cnpj", "produto", "dat_coleta", "val_coleta")
+    day from the last record of the previous day, over a table of one row per
+    (station, product, day), taken from the last record of each day. Repeated records are
+    identical copies; they sit next to each other in the per-day order and are dropped there, so
+    the only full shuffle is the one by (station, product, day)."""
     group = ["num_cnpj", "produto"]
+    keys = group + ["dat_coleta"]
+    # the keys are never null; saying so up front means the join below infers no new filters, so
+    # both branches share the one full shuffle
+    sales = valid_sales(prices, dedup=False).select("seq_preco_posto", "num_cnpj", "produto", "dat_coleta",
+                                                    "val_coleta") \
+        .where(F.col("num_cnpj").isNotNull() & F.col("produto").isNotNull())
     in_day = Window.partitionBy(*group, "dat_coleta").orderBy("seq_preco_posto")
-    rows = sales.withColumn("_prev", F.lag("val_coleta").over(in_day)) \
-        .withColumn("_first", F.row_number().over(in_day) == 1)
-    days = sales.groupBy(*group, "dat_coleta").agg(
-        F.max_by("val_coleta", "seq_preco_posto").alias("_last"))
+    unique = sales.withColumn("_seen", F.lag("seq_preco_posto").over(in_day) == F.col("seq_preco_posto")) \
+        .where(~F.coalesce(F.col("_seen"), F.lit(False))).drop("_seen")
+    rows = unique.withColumn("_prev", F.lag("val_coleta").over(in_day)) \
+        .withColumn("_first", F.row_number().over(in_day) == 1) \
+        .withColumn("_last", F.lead("seq_preco_posto").over(in_day).isNull())
+    # the day table comes from the same windowed rows, so the full shuffle above is shared
     by_day = Window.partitionBy(*group).orderBy("dat_coleta")
-    days = days.select(*group, "dat_coleta", F.lag("_last").over(by_day).alias("_prev_day"))
-    out = rows.join(days, group + ["dat_coleta"], "left")
+    days = rows.where("_last").select(*keys, F.lag("val_coleta").over(by_day).alias("_prev_day"))
+    out = rows.join(days, keys, "left")
     prev = F.when(F.col("_first"), F.col("_prev_day")).otherwise(F.col("_prev"))
     return out.select("seq_preco_posto", "num_cnpj", "produto", "dat_coleta", "val_coleta",
                       prev.cast(PRICE).alias("prev_val"),
@@ -196,7 +215,7 @@ def approx_stations_per_product_month(prices: DataFrame, rsd: float = 0.01) -> D
 def approx_price_quantiles(prices: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of valid prices per month and product (rank error at
     most ``1 / accuracy`` of the group size)."""
-    sales = valid_sales(prices)
+    sales = valid_sales(prices, columns=("seq_preco_posto", "dat_coleta", "nom_produto", "val_coleta"))
     q = F.percentile_approx(F.col("val_coleta").cast("double"), [0.5, 0.9], accuracy)
     agg = sales.groupBy(F.trunc("dat_coleta", "month").alias("month"), "produto").agg(q.alias("_q"))
     return agg.select("month", "produto", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
