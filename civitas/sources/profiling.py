@@ -1,23 +1,24 @@
-"""Profiling landed files: character set and delimiter, from the first lines of each file."""
+"""Profiling landed files: character set and delimiter of each file, judged on its whole text
+(a prefix would miss accented bytes or a changed layout further down)."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-HEAD_BYTES = 65_536
-HEAD_LINES = 250
 DELIMITERS = (";", ",", "\t", "|")
 
 
-def file_heads(spark: SparkSession, path: str, glob: str | None = None, head_bytes: int = HEAD_BYTES) -> DataFrame:
-    """``(file_name, head)``: the first ``head_bytes`` bytes of each file, cut at the last line
-    break so no character is split."""
+def file_heads(spark: SparkSession, path: str, glob: str | None = None, head_bytes: int | None = None) -> DataFrame:
+    """``(file_name, head)``: the bytes of each file, all of them by default, or the first
+    ``head_bytes`` cut at the last line break so no character is split."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    files = reader.load(path).select(F.regexp_extract("path", r"([^/]+/[^/]+)$", 1).alias("file_name"),
-                                     F.substring("content", 1, head_bytes).alias("head"), "length")
+    name = F.regexp_extract("path", r"([^/]+/[^/]+)$", 1).alias("file_name")
+    if head_bytes is None:
+        return reader.load(path).select(name, F.col("content").alias("head"))
+    files = reader.load(path).select(name, F.substring("content", 1, head_bytes).alias("head"), "length")
     text = F.col("head").cast("string")
     cut = F.when((F.col("length") > head_bytes) & text.contains("\n"),
                  F.substring_index(text, "\n", -1)).otherwise(F.lit(""))
@@ -39,14 +40,16 @@ def profile_encoding(heads: DataFrame) -> DataFrame:
     return heads.select("file_name", encoding.alias("encoding"))
 
 
-def profile_delimiter(heads: DataFrame, candidates=DELIMITERS, head_lines: int = HEAD_LINES,
+def profile_delimiter(heads: DataFrame, candidates=DELIMITERS, head_lines: int | None = None,
                       default: str = ";") -> DataFrame:
-    """Separator per file from its first lines: the candidate whose count outside quoted fields
-    is the same, and non-zero, on the most lines (the header line's count is the reference);
-    ``default`` when no candidate appears."""
+    """Separator per file: the candidate whose count outside quoted fields is the same, and
+    non-zero, on the most lines (the header line's count is the reference); ``default`` when no
+    candidate appears. Every line counts unless ``head_lines`` limits it to the first ones."""
     text = F.decode("head", "ISO-8859-1")
     lines = heads.select("file_name", F.posexplode(F.split(text, r"\r?\n")).alias("n", "line")) \
-        .where((F.col("n") < head_lines) & (F.col("line") != ""))
+        .where(F.col("line") != "")
+    if head_lines is not None:
+        lines = lines.where(F.col("n") < head_lines)
     unquoted = F.regexp_replace("line", r'"[^"]*"', "")
     per_candidate = lines.select("file_name", "n", F.explode(F.array(*[
         F.struct(F.lit(i).alias("priority"), F.lit(c).alias("sep"),

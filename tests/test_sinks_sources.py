@@ -69,6 +69,17 @@ def test_exports_keep_surrounding_spaces(spark, tmp_path):
     assert [(r.a, r.b) for r in g2] == [("  both  ", None)]
 
 
+def test_profiles_judge_the_whole_file(spark, tmp_path):
+    # made-up rows: plain ASCII for the first hundred kilobytes, one accented Latin-1 name at the end
+    body = "nome|valor\n" + "Rio|1\n" * 20_000 + "Niterói|2\n"
+    (tmp_path / "late.csv").write_bytes(body.encode("latin-1"))
+    heads = file_heads(spark, str(tmp_path))
+    assert [r.encoding for r in profile_encoding(heads).collect()] == ["ISO-8859-1"]
+    assert [r.delimiter for r in profile_delimiter(heads).collect()] == ["|"]
+    first_lines = file_heads(spark, str(tmp_path), head_bytes=4096)
+    assert [r.encoding for r in profile_encoding(first_lines).collect()] == ["ascii"]
+
+
 def test_fixed_width_latin1(spark, tmp_path):
     layout = [("code", 3), ("name", 6), ("uf", 2)]
     (tmp_path / "posto_20210101.txt").write_bytes("001Água  RJ\n002Pão\n".encode("latin-1"))
