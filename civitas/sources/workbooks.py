@@ -80,14 +80,17 @@ def workbook_cells(spark: SparkSession, path: str, sheet=0, glob: str = "*.xlsx"
 def read_workbooks(spark: SparkSession, path: str, sheet=0, header_row: int = 0, max_columns: int = 1000) -> DataFrame:
     """One sheet of each workbook in a folder, header at zero-based row ``header_row``; the rows
     below become records with text values. Columns whose header is empty or starts with
-    ``unnamed`` are dropped. The header names (one small row per file) are the only thing
-    collected to build the schema."""
+    ``unnamed`` are dropped. The distinct header names (at most ``max_columns``, else an error)
+    are the only thing collected to build the schema."""
     cells = workbook_cells(spark, path, sheet)
     ranked = cells.withColumn("_pos", F.col("row_number") - 1)
     headers = ranked.where(F.col("_pos") == header_row).select("file_name", F.col("cells").alias("_header"))
     names = []
     first_seen = headers.select(F.posexplode("_header").alias("pos", "h")).groupBy("h").agg(F.min("pos").alias("pos"))
-    for row in first_seen.orderBy("pos", "h").limit(max_columns + 1).collect():
+    seen = first_seen.orderBy("pos", "h").limit(max_columns + 1).collect()
+    if len(seen) > max_columns:
+        raise ValueError(f"more than {max_columns} distinct header names in the workbooks of {path}")
+    for row in seen:
         h = (row["h"] or "").strip()
         if h and not h.lower().startswith("unnamed") and h not in names:
             names.append(h)
