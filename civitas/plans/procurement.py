@@ -29,7 +29,7 @@ from civitas.operators.extensions import classify, score_with_profile
 from civitas.operators.incremental import append_unseen, detect_changes, with_checksum
 from civitas.operators.quality import failed_checks
 from civitas.operators.relational import extract_dimension
-from civitas.session import new_run_dir, read_table
+from civitas.session import cut_lineage, new_run_dir, read_table
 from civitas.sinks import tables as sink
 
 Cleaned = namedtuple("Cleaned", ["rows", "rejects"])
@@ -178,25 +178,34 @@ def contract_summary(stage: DataFrame) -> DataFrame:
 
     Plan: one scan and one grouping-sets aggregation computes the per-contract totals, the
     per-(contract, agency) and the per-(contract, supplier) counts together, combined map-side
-    (a hot contract shrinks to its distinct agencies and suppliers before the shuffle). A second
-    aggregation per contract gathers the distinct agencies and suppliers with their counts, and
-    the pairs are generated from those two short lists: one scan, two shuffles, no joins."""
+    (a hot contract shrinks to its distinct agencies and suppliers before the shuffle), and is
+    checkpointed. The pairs come from equi-joins of that small aggregate on the contract: nothing
+    gathers a contract's agencies or suppliers into one value, and join buffers spill when a
+    contract has many."""
     lines = _summary_lines(stage)
     amounts = ["vl_estimado", "vl_empenhado", "vl_executado", "vl_pago"]
     levels = lines.groupingSets([["contratacao"], ["contratacao", "orgao"], ["contratacao", "fornecedor"]],
                                 "contratacao", "orgao", "fornecedor").agg(
         F.grouping_id().alias("_level"), F.count(F.lit(1)).alias("n"),
         *[F.sum(a).cast(MONEY).alias(f"{a}_soma") for a in amounts])
+    # the aggregate feeds five branches that prune different columns; materialised once in the
+    # checkpoint folder, the raw lines are scanned and shuffled a single time
+    levels = cut_lineage(levels)
     # grouping_id bits: orgao = 2, fornecedor = 1 (set when the column is aggregated away)
     level = F.col("_level")
-    per_contract = levels.groupBy("contratacao").agg(
-        F.max(F.when(level == 3, F.col("n"))).alias("count_contratacao"),
-        *[F.max(F.when(level == 3, F.col(f"{a}_soma"))).alias(f"{a}_soma") for a in amounts],
-        F.collect_list(F.when((level == 1) & F.col("orgao").isNotNull(),
-                              F.struct("orgao", F.col("n").alias("count")))).alias("_agencies"),
-        F.collect_list(F.when((level == 2) & F.col("fornecedor").isNotNull(),
-                              F.struct("fornecedor", F.col("n").alias("count")))).alias("_suppliers"))
-    out = per_contract.withColumn("_a", F.explode_outer("_agencies")).withColumn("_s", F.explode_outer("_suppliers"))
+    totals = levels.where(level == 3).select(
+        "contratacao", F.col("n").alias("count_contratacao"), *[f"{a}_soma" for a in amounts])
+
+    def members(bits: int, column: str, count: str) -> DataFrame:
+        # the contract's non-null values with their line counts, or one null member counting 0
+        present = levels.where((level == bits) & F.col(column).isNotNull()) \
+            .select("contratacao", column, F.col("n").alias(count))
+        missing = totals.select("contratacao").join(present.select("contratacao"), "contratacao", "left_anti") \
+            .select("contratacao", F.lit(None).cast("string").alias(column), F.lit(0).cast("bigint").alias(count))
+        return present.unionByName(missing)
+
+    out = totals.join(members(1, "orgao", "count_orgao"), "contratacao") \
+        .join(members(2, "fornecedor", "count_fornecedor"), "contratacao")
     pct = {
         "perc_vl_pago_vl_executado": ("vl_pago_soma", "vl_executado_soma"),
         "perc_vl_executado_vl_empenhado": ("vl_executado_soma", "vl_empenhado_soma"),
@@ -204,10 +213,10 @@ def contract_summary(stage: DataFrame) -> DataFrame:
         "perc_vl_pago_vl_estimado": ("vl_pago_soma", "vl_estimado_soma"),
     }
     return out.select(
-        "contratacao", F.col("_a.orgao").alias("orgao"), F.col("_s.fornecedor").alias("fornecedor"),
+        "contratacao", "orgao", "fornecedor",
         F.col("count_contratacao").cast("bigint").alias("count_contratacao"),
-        F.coalesce(F.col("_a.count"), F.lit(0)).cast("bigint").alias("count_orgao"),
-        F.coalesce(F.col("_s.count"), F.lit(0)).cast("bigint").alias("count_fornecedor"),
+        F.col("count_orgao").cast("bigint").alias("count_orgao"),
+        F.col("count_fornecedor").cast("bigint").alias("count_fornecedor"),
         *[F.col(f"{a}_soma") for a in amounts],
         *[finite_ratio(F.col(n), F.col(d), 100.0).alias(name) for name, (n, d) in pct.items()])
 
