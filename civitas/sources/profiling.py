@@ -1,4 +1,4 @@
-"""Profiling landed files: character set and delimiter of each file, judged on its whole text
+"""Profiling landed files: character set and delimiter of each file, read from its whole text
 (a prefix would miss accented bytes or a changed layout further down)."""
 
 from __future__ import annotations

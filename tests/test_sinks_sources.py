@@ -69,7 +69,7 @@ def test_exports_keep_surrounding_spaces(spark, tmp_path):
     assert [(r.a, r.b) for r in g2] == [("  both  ", None)]
 
 
-def test_profiles_judge_the_whole_file(spark, tmp_path):
+def test_profiles_read_the_whole_file(spark, tmp_path):
     # made-up rows: plain ASCII for the first hundred kilobytes, one accented Latin-1 name at the end
     body = "nome|valor\n" + "Rio|1\n" * 20_000 + "Niterói|2\n"
     (tmp_path / "late.csv").write_bytes(body.encode("latin-1"))
