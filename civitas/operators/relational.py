@@ -11,22 +11,50 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from civitas.session import cut_lineage
 
-# Dimensions up to this many rows are broadcast explicitly; larger ones are left to the planner
-# (AQE still turns a join into a broadcast at run time when the measured size is small).
+# Dimensions with at most this many rows and bytes are broadcast explicitly; larger ones are left
+# to the planner (AQE still turns a join into a broadcast at run time when the measured size is
+# small).
 BROADCAST_MAX_ROWS = 200_000
-
-
-def bounded_rows(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint for a side whose row count is checked to be small; unchanged otherwise."""
-    return F.broadcast(df) if bounded_rows(df, max_rows) else df
+BROADCAST_MAX_BYTES = 32 * 1024 * 1024
+
+
+# Bytes of fixed-width values (the size Spark's own estimates use).
+FIXED_BYTES = {T.BooleanType: 1, T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4, T.LongType: 8,
+               T.FloatType: 4, T.DoubleType: 8, T.DecimalType: 16, T.DateType: 4, T.TimestampType: 8,
+               T.TimestampNTZType: 8}
+
+
+def _value_bytes(field) -> Column:
+    """Bytes a value takes: text and binary by length, nested values by their JSON text, other
+    types by their fixed size."""
+    c, t = F.col(field.name), field.dataType
+    if isinstance(t, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(c), F.lit(0))
+    if isinstance(t, (T.ArrayType, T.MapType, T.StructType)):
+        return F.coalesce(F.octet_length(F.to_json(c)), F.lit(0))
+    return F.lit(FIXED_BYTES.get(type(t), 8))
+
+
+def bounded_rows(df: DataFrame, max_rows: int, max_bytes: int | None = None) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and, if given, at most ``max_bytes`` of
+    values. One job reads at most ``max_rows + 1`` rows and measures their actual size."""
+    sample = df.limit(max_rows + 1)
+    if max_bytes is None:
+        return sample.count() <= max_rows
+    width = reduce(lambda a, b: a + b, [_value_bytes(f) for f in df.schema.fields], F.lit(0))
+    rows, size = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum(width), F.lit(0))).first()
+    return rows <= max_rows and size <= max_bytes
+
+
+def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                    max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast hint for a side whose row count and byte size are checked to be small;
+    unchanged otherwise."""
+    return F.broadcast(df) if bounded_rows(df, max_rows, max_bytes) else df
 
 
 def conform(df: DataFrame, schema) -> DataFrame:

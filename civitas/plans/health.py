@@ -23,7 +23,7 @@ from civitas.functions.numbers import parse_coordinate
 from civitas.functions.text import join_present, normalize_label
 from civitas.operators.extensions import geocode
 from civitas.operators.quality import check_manifest
-from civitas.operators.relational import BROADCAST_MAX_ROWS, bounded_rows, first_per_key, maybe_broadcast, with_sequence
+from civitas.operators.relational import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS, bounded_rows, first_per_key, maybe_broadcast, with_sequence
 from civitas.session import new_run_dir, read_table
 from civitas.sinks import tables as sink
 
@@ -58,9 +58,10 @@ FACILITY_COLUMNS = [
 class CodeLists:
     """Access to the registry's code lists with one size check for all of them."""
 
-    def __init__(self, dominios: DataFrame, max_rows: int = BROADCAST_MAX_ROWS):
+    def __init__(self, dominios: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                 max_bytes: int = BROADCAST_MAX_BYTES):
         self.df = dominios
-        self.small = bounded_rows(dominios, max_rows)
+        self.small = bounded_rows(dominios, max_rows, max_bytes)
 
     def table(self, name: str, key: str = "codigo", with_type: bool = False) -> DataFrame:
         cols = [F.col("codigo").alias(key)]

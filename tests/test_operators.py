@@ -112,3 +112,16 @@ def test_table_fingerprint_ignores_order_and_partitioning(spark):
     b = table_fingerprint(df.orderBy(F.desc("id")).repartition(5)).first()
     c = table_fingerprint(df.where("id > 0")).first()
     assert a == b and a.checksumid != c.checksumid
+
+
+def test_broadcast_check_bounds_rows_and_bytes(spark):
+    from civitas.operators.relational import bounded_rows
+
+    # made-up wide labels: 100 rows of 10 kB text, one null, plus an array column
+    df = spark.createDataFrame([(i, "x" * 10_000 if i else None, [i, i]) for i in range(100)],
+                               "k int, label string, parts array<int>")
+    assert bounded_rows(df, 100)
+    assert not bounded_rows(df, 99)
+    assert bounded_rows(df, 100, max_bytes=2_000_000)
+    assert not bounded_rows(df, 100, max_bytes=500_000)
+    assert bounded_rows(df.limit(0), 10, max_bytes=1)
