@@ -184,7 +184,8 @@ def distinct_rows(df: DataFrame, keys=None, ignore_case: bool = False) -> DataFr
     if not keys:
         return df.distinct()
     if not ignore_case:
-        return df.dropDuplicates(list(keys))
+        # the smallest row per key, so a recomputed partition keeps the same one
+        return first_per_key(df, list(keys), list(df.columns))
     tmp = [f"_lk{i}" for i in range(len(keys))]
     keyed = df.select("*", *[F.lower(F.col(k)).alias(t) for k, t in zip(keys, tmp)])
     return first_per_key(keyed, tmp, list(df.columns)).drop(*tmp)
