@@ -38,13 +38,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be set to shared storage; jobs write checkpoints and intermediate
-    tables below it. Only when it is unset (local runs, tests) a fresh local folder is taken.
+    tables below it, and an unset value is an error there. Only a local-mode session without it
+    (local runs, tests) takes a fresh local folder.
     """
     # the setting is static: it is read from the session and never changed at run time
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to shared storage: jobs keep checkpoints and "
+                               "intermediate tables there")
         current = tempfile.mkdtemp(prefix="civitas-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(current)
