@@ -181,25 +181,26 @@ def facility_last_known_location(facilities: DataFrame) -> DataFrame:
 def facility_presence_changes(facilities: DataFrame) -> DataFrame:
     """Facilities appearing in or dropping out of the registry between consecutive snapshots.
 
-    Each snapshot's facility set is compared with the previous snapshot's by anti joins on
-    (facility, shifted period); the period list itself is one row per month."""
-    presence = facilities.select("co_unidade", "competencia").distinct()
-    periods = presence.select("competencia").distinct()
+    Every snapshot row marks its facility as present in its own period and as present before
+    in the next period; one aggregation per (facility, period), combined map-side, then tells
+    'appeared' (present, not before; never for the first period) from 'disappeared' (before, not
+    present). The period list, one row per month, is the only other input."""
+    periods = facilities.select("competencia").distinct()
     # one row per month: ordering the period list in one task is bounded
-    ordered = periods.select("competencia", F.lag("competencia").over(Window.orderBy("competencia")).alias("prev"))
-    steps = maybe_broadcast(ordered.where(F.col("prev").isNotNull()))
-    # appeared: present now, absent in the previous period
-    now = presence.join(steps, "competencia")
-    appeared = now.join(presence.select("co_unidade", F.col("competencia").alias("prev")),
-                        ["co_unidade", "prev"], "left_anti") \
-        .select("co_unidade", "competencia", F.lit("appeared").alias("change"))
-    # disappeared: present in the previous period, absent now
-    before = presence.join(steps.select(F.col("prev").alias("competencia"), F.col("competencia").alias("next")),
-                           "competencia")
-    disappeared = before.join(presence.select("co_unidade", F.col("competencia").alias("next")),
-                              ["co_unidade", "next"], "left_anti") \
-        .select("co_unidade", F.col("next").alias("competencia"), F.lit("disappeared").alias("change"))
-    return appeared.unionByName(disappeared)
+    ordered = periods.select("competencia", F.lead("competencia").over(Window.orderBy("competencia")).alias("_next"),
+                             F.lag("competencia").over(Window.orderBy("competencia")).isNull().alias("_first"))
+    marks = facilities.select("co_unidade", "competencia").join(maybe_broadcast(ordered), "competencia")
+    events = marks.select("co_unidade", F.explode(F.array(
+        F.struct(F.col("competencia").alias("p"), F.lit(True).alias("now"), F.lit(False).alias("before"),
+                 F.col("_first").alias("first")),
+        F.struct(F.col("_next").alias("p"), F.lit(False).alias("now"), F.lit(True).alias("before"),
+                 F.lit(False).alias("first")))).alias("e"))
+    flags = events.select("co_unidade", "e.*").where(F.col("p").isNotNull()) \
+        .groupBy("co_unidade", F.col("p").alias("competencia")) \
+        .agg(F.max("now").alias("now"), F.max("before").alias("before"), F.max("first").alias("first"))
+    change = F.when(F.col("now") & ~F.col("before") & ~F.col("first"), F.lit("appeared")) \
+        .when(F.col("before") & ~F.col("now"), F.lit("disappeared"))
+    return flags.select("co_unidade", "competencia", change.alias("change")).where(F.col("change").isNotNull())
 
 
 def beds_by_city(beds: DataFrame, facilities: DataFrame, dominios: DataFrame) -> DataFrame:
