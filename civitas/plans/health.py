@@ -131,21 +131,26 @@ def facility_equipment(equipment: DataFrame, dominios: DataFrame) -> DataFrame:
                      "ds_tipo_equipamento", "qt_existente", "qt_uso", "tp_sus")
 
 
-def public_keys(beds: DataFrame, equipment: DataFrame) -> DataFrame:
-    """(co_unidade, competencia) with a public bed (``qt_sus`` not null and not 0) or public
-    equipment (``tp_sus`` = ``S`` in any case). A null count never makes a facility public."""
+def public_rows(beds: DataFrame, equipment: DataFrame) -> DataFrame:
+    """(co_unidade, competencia) of every public bed row (``qt_sus`` not null and not 0) and
+    public equipment row (``tp_sus`` = ``S`` in any case), repeats kept. A null count never makes
+    a facility public."""
     b = beds.where(F.col("qt_sus").isNotNull() & (F.col("qt_sus") != 0)).select("co_unidade", "competencia")
     e = equipment.where(F.upper(F.col("tp_sus")) == "S").select("co_unidade", "competencia")
-    return b.unionByName(e).distinct()
+    return b.unionByName(e)
 
 
 def facility_public_flag(facilities: DataFrame, beds: DataFrame, equipment: DataFrame) -> DataFrame:
-    """``tp_sus`` = ``Sim`` or ``Não`` for each facility snapshot."""
-    keys = facilities.select("co_unidade", "competencia").distinct()
-    pub = public_keys(beds, equipment).withColumn("_pub", F.lit(True))
-    out = keys.join(pub, ["co_unidade", "competencia"], "left")
-    return out.select("co_unidade", "competencia",
-                      F.when(F.col("_pub"), F.lit("Sim")).otherwise(F.lit("Não")).alias("tp_sus"))
+    """``tp_sus`` = ``Sim`` or ``Não`` for each facility snapshot.
+
+    Snapshot rows and public bed/equipment rows are marked and reduced in one aggregation per
+    (facility, period), combined map-side: one shuffle, and facilities absent from the
+    registry drop out."""
+    keys = ["co_unidade", "competencia"]
+    marks = facilities.select(*keys, F.lit(True).alias("_in"), F.lit(False).alias("_pub")).unionByName(
+        public_rows(beds, equipment).select(*keys, F.lit(False).alias("_in"), F.lit(True).alias("_pub")))
+    flags = marks.groupBy(*keys).agg(F.max("_in").alias("_in"), F.max("_pub").alias("_pub")).where(F.col("_in"))
+    return flags.select(*keys, F.when(F.col("_pub"), F.lit("Sim")).otherwise(F.lit("Não")).alias("tp_sus"))
 
 
 def kept_periods(as_of: dt.date) -> list[str]:
