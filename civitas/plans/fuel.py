@@ -248,21 +248,27 @@ def fuel_station_load(raw_register: DataFrame, prices: DataFrame, target: str, r
     lines = state_register(raw_register).withColumn("dt_carga", F.lit(run_ts).cast("timestamp")) \
         .withColumn("dt_inicio_periodo", F.lit(start).cast("date")).withColumn("dt_fim_periodo", F.lit(end).cast("date"))
     unparsed = parse_station_register(raw_register).where(F.col("num_cnpj").isNull() | F.col("sig_uf").isNull())
-    sink.insert_missing_into(lines.withColumn("_line_key", F.concat_ws("|", "arquivo", "num_cnpj", F.sha2(
-        F.concat_ws("|", *[F.coalesce(F.col(c), F.lit("~")) for c, _ in REGISTER_LAYOUT]), 256))),
-        f"{target}/postos", ["_line_key"], load_id)
-    sink.append_table(unparsed.withColumn("reason", F.lit("unparsed_line")), f"{target}/postos_rejeitados", load_id)
+    keyed_lines = lines.withColumn("_line_key", F.concat_ws("|", "arquivo", "num_cnpj", F.sha2(
+        F.concat_ws("|", *[F.coalesce(F.col(c), F.lit("~")) for c, _ in REGISTER_LAYOUT]), 256)))
+    # the register comes first (prices, products and sanctions keep only stations it stores);
+    # within each step the writes are independent and run as concurrent jobs
+    sink.run_writes([
+        lambda: sink.insert_missing_into(keyed_lines, f"{target}/postos", ["_line_key"], load_id),
+        lambda: sink.append_table(unparsed.withColumn("reason", F.lit("unparsed_line")),
+                                  f"{target}/postos_rejeitados", load_id)])
     stored = sink.read_all(spark, f"{target}/postos")
     accepted, rejected = station_prices(prices, raw_register, stored)
-    sink.insert_missing_into(accepted.withColumn("dt_carga", F.lit(run_ts).cast("timestamp")),
-                             f"{target}/precos", ["seq_preco_posto"], load_id)
-    sink.append_table(rejected, f"{target}/precos_rejeitados", load_id)
+    writes = [
+        lambda: sink.insert_missing_into(accepted.withColumn("dt_carga", F.lit(run_ts).cast("timestamp")),
+                                         f"{target}/precos", ["seq_preco_posto"], load_id),
+        lambda: sink.append_table(rejected, f"{target}/precos_rejeitados", load_id)]
     if products is not None:
-        sink.insert_missing_into(station_products(products, stored), f"{target}/produtos",
-                                 ["seq_produto_posto"], load_id)
+        writes.append(lambda: sink.insert_missing_into(station_products(products, stored), f"{target}/produtos",
+                                                       ["seq_produto_posto"], load_id))
     if sanctions is not None:
-        sink.insert_missing_into(station_sanctions(sanctions, stored), f"{target}/processos",
-                                 ["seq_processo_posto"], load_id)
+        writes.append(lambda: sink.insert_missing_into(station_sanctions(sanctions, stored), f"{target}/processos",
+                                                       ["seq_processo_posto"], load_id))
+    sink.run_writes(writes)
     return current_station_register(raw_register)
 
 

@@ -315,8 +315,8 @@ def health_registry_load(tables: dict, dominios: DataFrame, target: str, run_ts:
         "estabelecimentos_sus": facility_public_flag(fac, beds, equipment),
     }
     spark = decoded.sparkSession
-    for name, df in outputs.items():
-        sink.replace_partitions(df.withColumn("dt_carga", ts), f"{target}/{name}", "competencia", load_id)
+    sink.run_writes([(lambda df=df, name=name: sink.replace_partitions(
+        df.withColumn("dt_carga", ts), f"{target}/{name}", "competencia", load_id)) for name, df in outputs.items()])
     # the later steps read what this load wrote instead of decoding the snapshots again
     written = sink.read_load(spark, f"{target}/estabelecimentos", load_id)
     flags = sink.read_load(spark, f"{target}/estabelecimentos_sus", load_id)

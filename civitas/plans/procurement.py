@@ -569,32 +569,28 @@ def procurement_refresh(contracts: DataFrame, items: DataFrame, rules: DataFrame
     """Daily refresh: type contracts and items, build items per contract, item classes, the
     unclassified list and the contract summary, and publish each as a whole new load of its
     table below ``target``, stamped with ``dt_ult_atualiz``. A table built from an empty input
-    keeps its previous load. Returns the published contract summary."""
+    keeps its previous load. The tables are independent, so their writes run as concurrent Spark
+    jobs. Returns the published contract summary."""
     load_id = new_load_id(run_ts)
-    ts = F.lit(run_ts).cast("timestamp")
     has_contracts = not contracts.isEmpty()
     has_items = not items.isEmpty()
+    tables = {}
     if has_contracts:
         c = clean_contracts(contracts)
-        sink.replace_table(c.rows.withColumn("dt_ult_atualiz", ts), f"{target}/contratos", load_id, skip_empty=False)
-        sink.replace_table(c.rejects.withColumn("dt_ult_atualiz", ts), f"{target}/contratos_rejeitados", load_id,
-                           skip_empty=False)
-        sink.replace_table(contract_summary(contracts).withColumn("checksumid", row_checksum(
-            [F.col(x) for x in SUMMARY_COLUMNS])).withColumn("dt_ult_atualiz", ts),
-            f"{target}/contratos_agregados", load_id, skip_empty=False)
+        summary = contract_summary(contracts)
+        tables[f"{target}/contratos"] = c.rows
+        tables[f"{target}/contratos_rejeitados"] = c.rejects
+        tables[f"{target}/contratos_agregados"] = summary.withColumn(
+            "checksumid", row_checksum([F.col(x) for x in SUMMARY_COLUMNS]))
     if has_items:
         i = clean_items(items)
-        sink.replace_table(i.rows.withColumn("dt_ult_atualiz", ts), f"{target}/itens_contratos", load_id,
-                           skip_empty=False)
-        sink.replace_table(i.rejects.withColumn("dt_ult_atualiz", ts), f"{target}/itens_rejeitados", load_id,
-                           skip_empty=False)
-        sink.replace_table(classify_items(items, rules).withColumn("dt_ult_atualiz", ts),
-                           f"{target}/itens_tipos", load_id, skip_empty=False)
-        sink.replace_table(items_to_classify(items, rules).withColumn("dt_ult_atualiz", ts),
-                           f"{target}/itens_a_classificar", load_id, skip_empty=False)
+        tables[f"{target}/itens_contratos"] = i.rows
+        tables[f"{target}/itens_rejeitados"] = i.rejects
+        tables[f"{target}/itens_tipos"] = classify_items(items, rules)
+        tables[f"{target}/itens_a_classificar"] = items_to_classify(items, rules)
     if has_contracts and has_items:
-        sink.replace_table(items_per_contract(contracts, items).withColumn("dt_ult_atualiz", ts),
-                           f"{target}/compras_itens_por_contrato", load_id, skip_empty=False)
+        tables[f"{target}/compras_itens_por_contrato"] = items_per_contract(contracts, items)
+    sink.publish_tables({path: sink.stamp(df, run_ts) for path, df in tables.items()}, load_id)
     spark = contracts.sparkSession
     published = sink.read_current(spark, f"{target}/contratos_agregados")
     if published is None:
@@ -617,10 +613,8 @@ def contract_summary_job(spark: SparkSession, base: str) -> DataFrame:
 def publish_cleaned(cleaned: Cleaned, target: str, table: str, run_ts: dt.datetime) -> DataFrame:
     """Publish typed rows as ``<target>/<table>`` and the quarantined lines (with their reasons) as
     ``<target>/<table>_rejeitados``, both stamped with the run time; returns the published rows."""
-    load_id = new_load_id(run_ts)
-    sink.replace_table(sink.stamp(cleaned.rows, run_ts), f"{target}/{table}", load_id, skip_empty=False)
-    sink.replace_table(sink.stamp(cleaned.rejects, run_ts), f"{target}/{table}_rejeitados", load_id,
-                       skip_empty=False)
+    sink.publish_tables({f"{target}/{table}": sink.stamp(cleaned.rows, run_ts),
+                         f"{target}/{table}_rejeitados": sink.stamp(cleaned.rejects, run_ts)}, new_load_id(run_ts))
     return sink.read_current(cleaned.rows.sparkSession, f"{target}/{table}")
 
 
@@ -655,11 +649,9 @@ def classify_items_job(spark: SparkSession, base: str, target: str | None = None
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     target = target or new_run_dir(spark, "item_classes")
     items, rules = read_table(spark, base, "itens_contratos"), read_table(spark, base, "regras_classificacao")
-    load_id = new_load_id(run_ts)
-    sink.replace_table(sink.stamp(classify_items(items, rules), run_ts), f"{target}/itens_tipos", load_id,
-                       skip_empty=False)
-    sink.replace_table(sink.stamp(items_to_classify(items, rules), run_ts), f"{target}/itens_a_classificar",
-                       load_id, skip_empty=False)
+    sink.publish_tables({f"{target}/itens_tipos": sink.stamp(classify_items(items, rules), run_ts),
+                         f"{target}/itens_a_classificar": sink.stamp(items_to_classify(items, rules), run_ts)},
+                        new_load_id(run_ts))
     return sink.read_current(spark, f"{target}/itens_tipos").select("id", "contratacao", "id_item", "tp_item")
 
 

@@ -156,6 +156,25 @@ def write_per_group(df: DataFrame, group: str, path: str, sep: str = ";") -> Non
      .csv(path))
 
 
+def run_writes(writes, parallel: int = 4) -> list:
+    """Run independent writes (callables without arguments) as concurrent Spark jobs from
+    ``parallel`` threads, so the cluster keeps working on one output while another finishes its
+    last tasks. Every write runs to its end; the first failure is raised afterwards. Returns the
+    writes' results in order."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [pool.submit(w) for w in writes]
+    return [f.result() for f in futures]
+
+
+def publish_tables(tables: dict, load_id: str, parallel: int = 4) -> None:
+    """Publish independent tables (target folder -> rows), each as load ``load_id``, with
+    concurrent writes (see :func:`run_writes`)."""
+    run_writes([(lambda df=df, target=target: replace_table(df, target, load_id, skip_empty=False))
+                for target, df in tables.items()], parallel)
+
+
 def publish_many(df: DataFrame, targets: dict, load_id: str) -> None:
     """Write the same rows to several targets with one computation of ``df``.
 
