@@ -141,3 +141,21 @@ def test_features(spark, tmp_path):
     rows = read_features(spark, str(tmp_path / "f.json"), mapping).orderBy("objectid").collect()
     assert [(r.objectid, r.resp_01, r.note0, r.note1) for r in rows] == [("1", 1, "x", None), ("2", 0, None, None)]
     assert str(rows[0].data_resp) == "2020-12-31 21:00:00"
+
+
+def test_concurrent_writes_all_run_and_failures_surface(spark, tmp_path):
+    import pytest
+
+    df = spark.range(5)
+    targets = [str(tmp_path / f"t{i}") for i in range(3)]
+    results = sink.run_writes([(lambda t=t: sink.replace_table(df, t, "1")) for t in targets])
+    assert results == [True, True, True]
+    assert all(sink.read_current(spark, t).count() == 5 for t in targets)
+
+    def broken():
+        raise ValueError("write failed")
+
+    later = str(tmp_path / "later")
+    with pytest.raises(ValueError):
+        sink.run_writes([broken, lambda: sink.replace_table(df, later, "1")])
+    assert sink.read_current(spark, later).count() == 5
