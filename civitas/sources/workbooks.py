@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from civitas.session import cut_lineage
+
 CELLS_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("row_number", T.LongType()),
@@ -82,7 +84,9 @@ def read_workbooks(spark: SparkSession, path: str, sheet=0, header_row: int = 0,
     below become records with text values. Columns whose header is empty or starts with
     ``unnamed`` are dropped. The distinct header names (at most ``max_columns``, else an error)
     are the only thing collected to build the schema."""
-    cells = workbook_cells(spark, path, sheet)
+    # parsing is the costly part and three steps read the cells: parse once, keep the result in
+    # the checkpoint folder
+    cells = cut_lineage(workbook_cells(spark, path, sheet))
     ranked = cells.withColumn("_pos", F.col("row_number") - 1)
     headers = ranked.where(F.col("_pos") == header_row).select("file_name", F.col("cells").alias("_header"))
     names = []
