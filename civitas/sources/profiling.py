@@ -3,7 +3,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 DELIMITERS = (";", ",", "\t", "|")
@@ -55,9 +55,15 @@ def profile_delimiter(heads: DataFrame, candidates=DELIMITERS, head_lines: int |
         F.struct(F.lit(i).alias("priority"), F.lit(c).alias("sep"),
                  (F.size(F.split(unquoted, "\\" + c if c in "|" else c)) - 1).alias("count"))
         for i, c in enumerate(candidates)])).alias("c")).select("file_name", "n", "c.*")
-    header = per_candidate.where(F.col("n") == 0).select("file_name", "sep", F.col("count").alias("header_count"))
-    scored = per_candidate.join(header, ["file_name", "sep"]).groupBy("file_name", "sep", "priority").agg(
-        F.count_if((F.col("count") == F.col("header_count")) & (F.col("header_count") > 0)).alias("score"))
+    # one pass over the lines: how many lines show each count, and the first line showing it; the
+    # header's count is the one first seen on line 0
+    groups = per_candidate.groupBy("file_name", "sep", "priority", "count").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("n").alias("first_n"))
+    header_count = F.min_by(F.when(F.col("first_n") == 0, F.col("count")), F.col("first_n")) \
+        .over(Window.partitionBy("file_name", "sep"))
+    scored = groups.withColumn("header_count", header_count).groupBy("file_name", "sep", "priority").agg(
+        F.sum(F.when((F.col("count") == F.col("header_count")) & (F.col("header_count") > 0), F.col("lines"))
+              .otherwise(F.lit(0))).alias("score"))
     best = scored.groupBy("file_name").agg(
         F.max_by(F.struct("sep", "score"), F.struct("score", -F.col("priority"))).alias("b"))
     return best.select("file_name", F.when(F.col("b.score") > 0, F.col("b.sep")).otherwise(F.lit(default)).alias("delimiter"))
