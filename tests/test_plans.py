@@ -227,3 +227,34 @@ def test_station_prices_job_logs_unknown_stations(spark, sf0001, tmp_path):
     records = spark.read.parquet(f"{sf0001}/precos_postos.parquet").select("seq_preco_posto").distinct()
     assert accepted.count() + logged.count() == records.count()
     assert logged.where(F.col("reason") != "unknown_station").count() == 0
+
+
+def test_presence_changes_match_brute_force(spark):
+    # made-up snapshots: gaps, a repeated row, a facility seen only in the first period
+    rows = [("A", "202001"), ("A", "202001"), ("B", "202001"), ("A", "202002"), ("C", "202002"),
+            ("C", "202004"), ("A", "202004"), ("D", "202004")]
+    df = spark.createDataFrame(rows, "co_unidade string, competencia string")
+    got = {(r.co_unidade, r.competencia, r.change) for r in health.facility_presence_changes(df).collect()}
+    periods = sorted({p for _, p in rows})
+    present = {p: {u for u, q in rows if q == p} for p in periods}
+    want = set()
+    for prev, now in zip(periods, periods[1:]):
+        want |= {(u, now, "appeared") for u in present[now] - present[prev]}
+        want |= {(u, now, "disappeared") for u in present[prev] - present[now]}
+    assert got == want
+    assert ("B", "202002", "disappeared") in got and not any(p == "202001" for _, p, _ in got)
+
+
+def test_public_flag_matches_brute_force(spark):
+    # made-up facilities, beds and equipment: null and zero public counts, lower-case flags,
+    # public rows of a facility missing from the registry
+    facilities = spark.createDataFrame([("F1", "202001"), ("F1", "202001"), ("F2", "202001"), ("F3", "202001"),
+                                        ("F4", "202002")], "co_unidade string, competencia string")
+    beds = spark.createDataFrame([("F1", "202001", 0), ("F2", "202001", None), ("F2", "202001", 3),
+                                  ("F9", "202001", 5)], "co_unidade string, competencia string, qt_sus bigint")
+    equipment = spark.createDataFrame([("F3", "202001", "s"), ("F4", "202002", "N"), ("F4", "202002", None)],
+                                      "co_unidade string, competencia string, tp_sus string")
+    got = {(r.co_unidade, r.competencia): r.tp_sus for r in
+           health.facility_public_flag(facilities, beds, equipment).collect()}
+    assert got == {("F1", "202001"): "Não", ("F2", "202001"): "Sim", ("F3", "202001"): "Sim",
+                   ("F4", "202002"): "Não"}
