@@ -24,7 +24,7 @@ from civitas.functions.text import join_present, normalize_label
 from civitas.operators.extensions import geocode
 from civitas.operators.quality import check_manifest
 from civitas.operators.relational import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS, bounded_rows, first_per_key, maybe_broadcast, with_sequence
-from civitas.session import new_run_dir, read_table
+from civitas.session import cut_lineage, new_run_dir, read_table
 from civitas.sinks import tables as sink
 
 STATE_CODE = 33
@@ -301,7 +301,7 @@ def health_registry_load(tables: dict, dominios: DataFrame, target: str, run_ts:
 
     load_id = new_load_id(run_ts)
     _, status = check_period_manifest(snapshot_manifest(tables), required)
-    status = status.cache()
+    status = cut_lineage(status)
     complete = status.where("complete").select(F.col("period").alias("competencia"))
     fac = tables["estabelecimentos"].join(complete, "competencia", "left_semi")
     beds = tables["leitos_estab"].join(complete, "competencia", "left_semi")
