@@ -43,17 +43,17 @@ def offence_matrix(facts: DataFrame, groups: DataFrame, quarters: list[str] | No
     return pivot_sum(grouped, ["delito_agregado", "cisp"], "trimestre", "n", quarters)
 
 
-def crime_matrix(facts: DataFrame, groups: DataFrame) -> DataFrame:
+def crime_matrix(facts: DataFrame, groups: DataFrame, quarters: list[str] | None = None) -> DataFrame:
     """Long form of :func:`offence_matrix`: (group, district, quarter, total) with zeros."""
-    quarters = quarter_list(facts)
+    quarters = quarters or quarter_list(facts)
     wide = offence_matrix(facts, groups, quarters)
     long = wide.unpivot(["delito_agregado", "cisp"], quarters, "trimestre", "total")
     return long.select("delito_agregado", "cisp", "trimestre", F.col("total").cast("bigint"))
 
 
-def write_group_matrices(facts: DataFrame, groups: DataFrame, path: str) -> None:
+def write_group_matrices(facts: DataFrame, groups: DataFrame, path: str, quarters: list[str] | None = None) -> None:
     """One semicolon-delimited file per offence group: districts as rows, quarters as columns."""
-    sink.write_per_group(offence_matrix(facts, groups), "delito_agregado", path)
+    sink.write_per_group(offence_matrix(facts, groups, quarters), "delito_agregado", path)
 
 
 def offence_quarter_totals(facts: DataFrame) -> DataFrame:
@@ -65,8 +65,9 @@ def offence_quarter_totals(facts: DataFrame) -> DataFrame:
 
 def crime_matrix_job(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     facts, groups = read_table(spark, base, "delitos"), read_table(spark, base, "grupos_delito")
-    write_group_matrices(facts, groups, output or new_run_dir(spark, "crime_matrix"))
-    return crime_matrix(facts, groups)
+    quarters = quarter_list(facts)
+    write_group_matrices(facts, groups, output or new_run_dir(spark, "crime_matrix"), quarters)
+    return crime_matrix(facts, groups, quarters)
 
 
 def offence_quarter_totals_job(spark: SparkSession, base: str) -> DataFrame:
