@@ -1,28 +1,16 @@
-"""Byte-level BPE inside tasks: token ids per text, and exact token counts of every prefix.
-
-White space starts a new chunk wherever it follows other text, and no token crosses that border,
-so a text's tokens are those of its chunks. Chunks repeat a lot; each worker keeps the results of
-those it has seen, up to a fixed number.
-"""
+"""Byte-level BPE inside tasks: token ids per text, and exact token counts of every prefix."""
 
 from __future__ import annotations
 
 import json
 import os
-import re
 
 import numpy as np
-import regex
 
-#: The Unicode characters with the White_Space property, for a character class.
-SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-CHUNK = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
-SPACE_BEFORE_SPACE = re.compile(f"[{SPACES}] ")
-RUN = re.compile(f"[{SPACES}]{{2,}}")
 #: How byte-level BPE splits text before it merges bytes.
-PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: So many results are kept, by a worker, of chunks and of pairs of tokens.
-CACHED = 300_000
+PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: So many results are kept by a worker.
+CACHED = 800_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -50,7 +38,7 @@ class Encoder:
         self.special = [t["content"] for t in json.loads(definition).get("added_tokens", [])]
         self.vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
         ranks = {bytes([self.letters[c] for c in t]): n for t, n in self.vocabulary.items() if t not in self.special}
-        self.fast = Encoding("bytes", pat_str=PIECE.pattern, mergeable_ranks=ranks, special_tokens={})
+        self.fast = Encoding("bytes", pat_str=PIECE, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
@@ -64,106 +52,80 @@ class Encoder:
 class PrefixCounter(Encoder):
     """Exact token counts of every prefix, by dynamic programming over the prefixes.
 
-    The tokens of a prefix are those of a shorter prefix and one last token. That token is the
-    only one that BPE leaves apart from the shorter prefix's own last token, so each prefix needs
-    only the counts and last tokens of the ones before it. Words are taken in sorted order, so
-    that those with the same beginning share its prefixes."""
+    The tokens of a prefix that ends inside token n of the text are those of a shorter prefix, which
+    ends some tokens before n, and those of the characters since then. How far back that is depends on
+    the tokens there: if encoding the characters from token m on begins with token m itself, nothing
+    before changes. Mostly the token just before n is enough. So the count of a prefix is the number of
+    whole tokens before it plus a small number that only depends on the last few tokens; these numbers
+    are kept and reused."""
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        self.letter_of = {b: c for c, b in self.letters.items()}
-        self.longest = max(map(len, self.vocabulary))
-        self.seen: dict[str, bytes] = {}
-        self.apart: dict[tuple[str, str], bool] = {}
-
-    def chunks(self, text: str) -> list[str]:
-        """``text`` in chunks that can be encoded one by one."""
-        if SPACE_BEFORE_SPACE.search(text):
-            return CHUNK.findall(text)
-        first, *rest = text.split(" ")
-        return [first] * bool(first) + [" " + word for word in rest]
-
-    def stays_apart(self, left: str, right: str) -> bool:
-        tokens = [t.value for t in self.tokenizer.model.tokenize(left + right)]
-        return tokens == ([left, right] if left else [right])
-
-    def count_pieces(self, pieces: set[str]) -> dict[str, bytes | list[int]]:
-        """Token count of each prefix of each piece, by characters; the first is that of none."""
-        out, before, last, counts = {}, "", [""], [0]
-        vocabulary, apart, longest = self.vocabulary, self.apart, self.longest
-        for piece in sorted(pieces):
-            word = piece
-            if not piece.isascii() or " " in piece or piece < "!" or not piece.isprintable():
-                raw = piece.encode("utf-8", "surrogatepass")
-                word = "".join([self.letter_of[b] for b in raw])
-            same, most = 0, min(len(word), len(before))
-            while same < most and word[same] == before[same]:
-                same += 1
-            del last[same + 1 :], counts[same + 1 :]
-            for end in range(same + 1, len(word) + 1):
-                for start in range(end - longest if end > longest else 0, end):
-                    token = word[start:end]
-                    if token in vocabulary:
-                        pair = last[start], token
-                        if (fits := apart.get(pair)) is None:
-                            fits = apart[pair] = self.stays_apart(*pair)
-                        if fits:
-                            last.append(token)
-                            counts.append(counts[start] + 1)
-                            break
-            before = word
-            if len(word) == len(piece):
-                out[piece] = counts[:]
-            else:
-                out[piece] = [counts[n] for n, b in enumerate(raw) if b & 0xC0 != 0x80] + counts[-1:]
-        if len(apart) > CACHED:
-            apart.clear()
-        return out
-
-    def learn(self, chunks: list[str]) -> None:
-        """For each new chunk: how much each of its characters changes the count, as signed bytes.
-
-        A prefix that ends in white space holds that white space as one piece, though its last
-        character may later join the next word; one that ends inside a contraction (``'r`` of
-        ``'re``) has the apostrophe and the letters apart."""
-        split = [PIECE.findall(c) for c in chunks]
-        runs = {r for c, pieces in zip(chunks, split) if len(pieces) > 1 for r in RUN.findall(c)}  # else equal to the piece
-        known = self.count_pieces({p for pieces in split for p in pieces} | runs)
-        for chunk, pieces in zip(chunks, split):
-            if len(pieces) == 1 and len(pieces[0]) != 3:
-                counts = known[chunk]
-            else:
-                counts, done, at, run_end = [0], 0, 0, 0
-                for piece in pieces:
-                    if at >= run_end and (run := RUN.match(chunk, at)):
-                        run_end, run_start, run_done, run_counts = run.end(), at, done, known[run[0]]
-                    own = known[piece]
-                    more = [done + n for n in own[1:]]
-                    if piece in ("'re", "'ve", "'ll"):
-                        more[1] = done + 2
-                    for n in range(at, min(run_end, at + len(piece))):
-                        more[n - at] = run_done + run_counts[n + 1 - run_start]
-                    counts += more
-                    done, at = done + own[-1], at + len(piece)
-            self.seen[chunk] = bytes([(b - a) & 255 for a, b in zip(counts, counts[1:])])
-
-    def prefixes(self, texts: list[str]) -> list[bytes]:
-        """The change of the token count at each character of each text, as signed bytes."""
-        plain = [not any(s in text for s in self.special) for text in texts]
-        split = [self.chunks(text) if simple else [] for text, simple in zip(texts, plain)]
-        seen = self.seen
-        if len(seen) > CACHED:
-            seen.clear()
-        self.learn(list({c for chunks in split for c in chunks if c not in seen}))
-        return [b"".join([seen[c] for c in chunks]) if simple else self.around_special(text)
-                for text, chunks, simple in zip(texts, split, plain)]
-
-    def around_special(self, text: str) -> bytes:
-        """The same for a text with strings of special tokens, which count as text until their
-        last character makes each of them one token."""
-        special = next(s for s in self.special if s in text)
+        self.bytes_of = {n: bytes([self.letters[c] for c in t]) for t, n in self.vocabulary.items() if t not in self.special}
+        self.known: dict[int | tuple[int, ...], bytes | None] = {}
+
+    def beyond(self, tokens: tuple[int, ...], first: bool) -> bytes | None:
+        """For each character that ends in the last of ``tokens``: how many tokens the prefix up to it
+        has beyond those before that last one, as signed bytes. None if earlier tokens are needed;
+        ``first`` tells that there are none."""
+        before = b"".join([self.bytes_of[n] for n in tokens[:-1]])
+        whole = before + self.bytes_of[tokens[-1]]
+        if whole[0] & 0xC0 == 0x80:
+            return None
+        out = []
+        for end in range(len(before) + 1, len(whole) + 1):
+            try:
+                ids = self.fast.encode_ordinary(whole[:end].decode())
+            except UnicodeDecodeError:  # ends inside a character
+                continue
+            if not first and ids[0] != tokens[0]:
+                return None
+            out.append((len(ids) - len(tokens) + 1) & 255)
+        return bytes(out)
+
+    def around(self, ids: list[int], n: int) -> bytes:
+        """``beyond`` for token n of a text, with as many tokens before it as needed."""
+        start = n - 1
+        while True:
+            start = max(0, start - 1)
+            key = (start == 0, *ids[start : n + 1])
+            if key not in self.known:
+                self.known[key] = self.beyond(key[1:], start == 0)
+            if (found := self.known[key]) is not None:
+                return found
+
+    def prefixes(self, text: str) -> bytes:
+        """The change of the token count at each character of ``text``, as signed bytes."""
+        for special in self.special:
+            if special in text:
+                return self.around_special(text, special)
+        ids, known = self.fast.encode_ordinary(text), self.known
+        if not ids:
+            return b""
+        if len(known) > CACHED:
+            known.clear()
+        array = np.array(ids, np.int64)
+        pairs = (array[:-1] << 32 | array[1:]).tolist()
+        try:
+            found = [known[p] for p in pairs]
+        except KeyError:
+            for n, p in enumerate(pairs):
+                if p not in known:
+                    known[p] = self.beyond((ids[n], ids[n + 1]), False)
+            found = [known[p] for p in pairs]
+        if None in found:
+            found = [self.around(ids, n + 1) if x is None else x for n, x in enumerate(found)]
+        found.insert(0, self.around(ids, 0))
+        counts = np.frombuffer(b"".join(found), "i1") + np.repeat(np.arange(len(ids)), list(map(len, found)))
+        return np.diff(counts, prepend=0).astype("i1").tobytes()
+
+    def around_special(self, text: str, special: str) -> bytes:
+        """The same for a text with the string of a special token, which counts as text until its last
+        character makes it one token."""
         *before, rest = text.split(special)
-        ends = self.prefixes([x for part in before for x in (part, part + special[:-1])] + [rest])
-        total = [int(np.frombuffer(x, "i1").sum(dtype=int)) for x in ends]
-        out = [ends[n + 1] + bytes([(total[n] + 1 - total[n + 1]) & 255]) for n in range(0, len(ends) - 1, 2)]
-        return b"".join([*out, ends[-1]])
+        out = []
+        for part in before:
+            own, more = self.prefixes(part), self.prefixes(part + special[:-1])
+            last = 1 + sum(np.frombuffer(own, "i1").tolist()) - sum(np.frombuffer(more, "i1").tolist())
+            out += [more, bytes([last & 255])]
+        return b"".join([*out, self.prefixes(rest)])

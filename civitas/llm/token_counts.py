@@ -17,8 +17,8 @@ from pyspark.sql.types import LongType
 from civitas.llm.bpe import PrefixCounter
 from civitas.llm.corpus import documents, texts, tokenizer_json
 
-#: Characters of text whose prefixes one call of the counter works out together.
-CHARS_AT_ONCE = 4_000_000
+#: Documents whose tables a task sends on together.
+AT_ONCE = 500
 
 
 def prefix_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -33,9 +33,9 @@ def prefix_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counter = PrefixCounter(definition.value)
         for batch in batches:
-            part = batch.text.str.len().cumsum() // CHARS_AT_ONCE
-            for _, rows in batch.groupby(part):
-                changes = counter.prefixes(list(rows.text))
+            for at in range(0, len(batch), AT_ONCE):
+                rows = batch[at : at + AT_ONCE]
+                changes = [counter.prefixes(text) for text in rows.text]
                 yield pd.DataFrame({
                     "doc_id": rows.doc_id,
                     "n_bytes": [len(t.encode()) for t in rows.text],
