@@ -88,9 +88,10 @@ class PrefixCounter(Encoder):
         start = n - 1
         while True:
             start = max(0, start - 1)
-            key = (start == 0, *ids[start : n + 1])
+            tokens = tuple(ids[start : n + 1])
+            key = tokens if start else (-1, *tokens)  # -1: nothing before
             if key not in self.known:
-                self.known[key] = self.beyond(key[1:], start == 0)
+                self.known[key] = self.beyond(tokens, start == 0)
             if (found := self.known[key]) is not None:
                 return found
 
@@ -114,7 +115,8 @@ class PrefixCounter(Encoder):
                     known[p] = self.beyond((ids[n], ids[n + 1]), False)
             found = [known[p] for p in pairs]
         if None in found:
-            found = [self.around(ids, n + 1) if x is None else x for n, x in enumerate(found)]
+            found = [known.get((ids[n - 1], ids[n], ids[n + 1])) or self.around(ids, n + 1) if x is None else x
+                     for n, x in enumerate(found)]
         found.insert(0, self.around(ids, 0))
         counts = np.frombuffer(b"".join(found), "i1") + np.repeat(np.arange(len(ids)), list(map(len, found)))
         return np.diff(counts, prepend=0).astype("i1").tobytes()
