@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civitas.llm.components import components
@@ -29,9 +29,11 @@ from civitas.llm.words import word_hashes
 SHINGLE, SIMILARITY = 5, 75  # words; per cent
 #: Documents from which the order of common shingles is taken, and shingles in that order. Any order
 #: gives right results; with common shingles last, the regions stay small.
-SAMPLED, COMMON = 5_000, 200_000
+SAMPLED, COMMON = 10_000, 200_000
 #: Pivots of a region in each round after the first, and members compared with a pivot by one task.
-PIVOTS, TOGETHER = 32, 500
+PIVOTS, TOGETHER = 128, 500
+#: Up to so many pairs of ids are sent to the texts; more of them are joined by exchanging the texts.
+SENT = 500_000
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
@@ -67,24 +69,27 @@ def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def rare_shingles(docs: DataFrame) -> DataFrame:
-    """(shingle, doc_id) of the rarest quarter of each document's shingles, and one more."""
+    """(shingle, doc_id, size) of the rarest quarter of each document's shingles, and one more.
+
+    ``size`` is the number of all shingles of the document."""
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
 
-    @F.pandas_udf("array<long>")
-    def rarest(text: pd.Series) -> pd.Series:
+    @F.pandas_udf("size int, rarest array<long>")
+    def rarest(text: pd.Series) -> pd.DataFrame:
         known, times = common.value
 
-        def of(one: str) -> np.ndarray:
+        def of(one: str) -> tuple[int, np.ndarray]:
             own = shingles(one)
-            keep = len(own) - -(-SIMILARITY * len(own) // 100) + 1 if len(own) else 0
+            size = len(own)
+            keep = size - -(-SIMILARITY * size // 100) + 1 if size else 0
             if len(known):
                 at = np.minimum(np.searchsorted(known, own), len(known) - 1)
                 own = own[np.argsort(np.where(known[at] == own, times[at], 0), kind="stable")]
-            return own[:keep]
+            return size, own[:keep]
 
-        return text.map(of)
+        return pd.DataFrame([of(one) for one in text], columns=["size", "rarest"])
 
-    return docs.select(F.explode(rarest("text")).alias("shingle"), "doc_id")
+    return docs.select("doc_id", rarest("text").alias("own")).select(F.explode("own.rarest").alias("shingle"), "doc_id", "own.size")
 
 
 def measured(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -95,7 +100,8 @@ def measured(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     deals = pairs.groupBy("pivot").agg(F.ceil(F.count("doc_id") / TOGETHER).alias("deals"))
     members = pairs.join(deals, "pivot").select("pivot", "doc_id", F.pmod(F.xxhash64("doc_id"), "deals").alias("deal"), F.lit(1).alias("role"))
     pivots = deals.select("pivot", F.col("pivot").alias("doc_id"), F.explode(F.sequence(F.lit(0), F.col("deals") - 1)).alias("deal"), F.lit(0).alias("role"))
-    rows = members.union(pivots).join(docs, "doc_id").repartition("pivot", "deal").sortWithinPartitions("pivot", "deal", "role")
+    wanted = members.union(pivots)
+    rows = docs.join(F.broadcast(wanted) if wanted.count() <= SENT else wanted, "doc_id").repartition("pivot", "deal").sortWithinPartitions("pivot", "deal", "role")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = None
@@ -111,6 +117,11 @@ def measured(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return rows.select("pivot", "doc_id", "role", "text").mapInPandas(compare, "pivot long, doc_id long, linked boolean, distance double")
 
 
+def sizes_fit() -> Column:
+    """Whether two sets of these sizes can be similar enough at all."""
+    return F.least("size", "pivot_size") * 100 >= F.greatest("size", "pivot_size") * SIMILARITY
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``component_id`` of all documents that are linked with another one.
 
@@ -119,34 +130,36 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     with nothing. Rows with the same ``doc_id`` count as one document."""
     docs = texts(docs)
     postings = rare_shingles(docs)
-    shared = postings.groupBy("shingle").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")).where("pivot < last")
-    regions = stored(postings.join(shared.select("shingle", "pivot"), "shingle").where("doc_id <> pivot"), "regions")
-    found = stored(measured(regions.select("pivot", "doc_id").distinct(), docs), "distances")
+    first = F.min(F.struct("doc_id", "size"))
+    shared = (postings.groupBy("shingle").agg(first.alias("first"), F.max("doc_id").alias("last")).where("first.doc_id < last")
+              .select("shingle", F.col("first.doc_id").alias("pivot"), F.col("first.size").alias("pivot_size")))
+    regions = stored(postings.join(shared, "shingle").where("doc_id <> pivot"), "regions")
+    found = stored(measured(stored(regions.where(sizes_fit()).select("pivot", "doc_id").distinct(), "pairs"), docs), "distances")
     links = found.where("linked").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
     labels = components(links)
     # what is left: members of regions that are not all in one component
-    regions = regions.join(found.select("pivot", "doc_id", "distance"), ["pivot", "doc_id"]).select("shingle", "doc_id", "distance")
+    regions = regions.join(found.select("pivot", "doc_id", "distance"), ["pivot", "doc_id"], "left").select("shingle", "doc_id", "size", "distance")
     while True:
         placed = regions.join(labels, F.col("doc_id") == F.col("node"), "left").select(
-            "shingle", "doc_id", "distance", F.coalesce("component", "doc_id").alias("component"))
+            "shingle", "doc_id", "size", "distance", F.coalesce("component", "doc_id").alias("component"))
         split = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         ranked = stored(placed.join(split.select("shingle"), "shingle"), "regions")
         if ranked.isEmpty():
             return labels.select(F.col("node").alias("doc_id"), F.col("component").alias("component_id"))
         order = F.row_number().over(Window.partitionBy("shingle").orderBy("doc_id"))
         pivots = ranked.withColumn("rank", order).where(F.col("rank") <= PIVOTS)
-        pivots = stored(pivots.select("shingle", F.col("doc_id").alias("pivot"), F.col("distance").alias("pivot_distance"),
+        pivots = stored(pivots.select("shingle", F.col("doc_id").alias("pivot"), F.col("size").alias("pivot_size"), F.col("distance").alias("pivot_distance"),
                                       F.col("component").alias("pivot_component")), "pivots")
         radius = 1 - SIMILARITY / 100 + 1e-9
-        pairs = (ranked.join(pivots, "shingle").where("component <> pivot_component")
-                 .where(F.abs(F.col("distance") - F.col("pivot_distance")) <= radius)
+        pairs = (ranked.join(pivots, "shingle").where("component <> pivot_component").where(sizes_fit())
+                 .where(F.coalesce(F.abs(F.col("distance") - F.col("pivot_distance")) <= radius, F.lit(True)))
                  .select(F.least("pivot", "doc_id").alias("pivot"), F.greatest("pivot", "doc_id").alias("doc_id")).distinct())
-        more = stored(measured(pairs, docs).where("linked").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")), "links")
+        more = stored(measured(stored(pairs, "pairs"), docs).where("linked").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")), "links")
         if not more.isEmpty():
             links = links.union(more)
             labels = components(links)
         regions = ranked.join(pivots.select("shingle", F.col("pivot").alias("doc_id")), ["shingle", "doc_id"], "left_anti").select(
-            "shingle", "doc_id", "distance")
+            "shingle", "doc_id", "size", "distance")
 
 
 def with_components(docs: DataFrame) -> DataFrame:
