@@ -103,7 +103,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     count = min(MOST_STRETCHES, docs.count() // STRETCH + 1)
     ids = docs.select("doc_id", F.col("doc_id").cast("double").alias("at"))
     inner = sorted(set(ids.approxQuantile("at", [n / count for n in range(1, count)], 0.2 / count))) if count > 1 else []
-    cut = Bucketizer(splits=[float("-inf"), *inner, float("inf")], inputCol="at", outputCol="stretch")
+    cut = Bucketizer(splits=[float("-inf"), *(inner or [0.0]), float("inf")], inputCol="at", outputCol="stretch")
     heads = cut.transform(ids).groupBy("stretch").agg(F.max("doc_id").alias("doc_id"))  # a row per stretch
     order = Window.orderBy("stretch")
     before = heads.select("doc_id", F.coalesce(F.lead("stretch").over(order), F.min("stretch").over(Window.partitionBy())).alias("also"))
