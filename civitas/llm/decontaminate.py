@@ -22,7 +22,7 @@ from civitas.llm.corpus import documents, texts
 
 K1, B = 1.2, 0.75
 #: Share of an item's own score from which it is retrieved, and of its triples to be found.
-LEAST_SCORE, LEAST_OVERLAP = 0.5, 0.6
+LEAST_SCORE, LEAST_OVERLAP = 0.6, 0.6
 #: Items in a block, and in one index; more items take several indexes, used one after another.
 BLOCK, INDEX_ITEMS = 32, 50_000
 HITS = "doc_id long, item_id long, first_word long, score double, question_overlap double, answer_overlap double"
@@ -82,11 +82,12 @@ class Index:
         """Verified items of a text: id, first word of the passage, score, both overlaps."""
         words = words_of(text)
         terms = np.fromiter(map(self.term.get, words, repeat(-1)), np.int64, len(words))
-        bounds = np.where(terms < 0, 0.0, self.most[terms])
         step = self.passage // 2
         starts = np.arange(0, max(1, len(words) - step), step)
-        total = np.append(0.0, np.cumsum(bounds))
-        could = total[np.minimum(starts + self.passage, len(words))] - total[starts] >= LEAST_SCORE - 1e-9
+        # a term counts once in each half of a passage
+        half, term = np.divmod(np.unique((np.arange(len(words)) // step * len(self.term) + terms)[terms >= 0]), len(self.term))
+        bound = np.bincount(half, self.most[term], len(starts) + 1)
+        could = bound[: len(starts)] + bound[1 : len(starts) + 1] >= LEAST_SCORE - 1e-9
         best: dict[int, tuple[int, int, float, float, float]] = {}
         for start in starts[could].tolist():
             own = np.unique(terms[start : start + self.passage])

@@ -31,7 +31,7 @@ SHINGLE, SIMILARITY = 5, 75  # words; per cent
 #: gives right results; with common shingles last, the regions stay small.
 SAMPLED, COMMON = 10_000, 200_000
 #: Pivots of a region in each round after the first, and members compared with a pivot by one task.
-PIVOTS, TOGETHER = 128, 500
+PIVOTS, TOGETHER = 32, 500
 #: Up to so many pairs of ids are sent to the texts; more of them are joined by exchanging the texts.
 SENT = 500_000
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
@@ -142,7 +142,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     while True:
         placed = regions.join(labels, F.col("doc_id") == F.col("node"), "left").select(
             "shingle", "doc_id", "size", "distance", F.coalesce("component", "doc_id").alias("component"))
-        split = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        # neighbouring shingles of a shared passage have the same members: one such region is enough
+        split = (placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("doc_id").alias("n"),
+                                               F.bit_xor(F.xxhash64("doc_id")).alias("members"))
+                 .where("low < high").groupBy("n", "members", "low", "high").agg(F.min("shingle").alias("shingle")))
         ranked = stored(placed.join(split.select("shingle"), "shingle"), "regions")
         if ranked.isEmpty():
             return labels.select(F.col("node").alias("doc_id"), F.col("component").alias("component_id"))
