@@ -14,20 +14,14 @@ from civitas.operators.relational import pivot_sum, regroup
 from civitas.session import new_run_dir, read_table
 from civitas.sinks import tables as sink
 
-MAX_QUARTERS = 10_000
-
-
 def counted_facts(facts: DataFrame) -> DataFrame:
     return facts.select("cisp", "typefield", F.col("typefield_tirmestre_ano").alias("trimestre"),
                         coerce_count(F.col("delito")).alias("n"))
 
 
 def quarter_list(facts: DataFrame) -> list[str]:
-    """All quarter labels present, in time order (``T<q>_<yyyy>``); a checked, short list."""
-    labels = facts.select(F.col("typefield_tirmestre_ano").alias("q")).distinct() \
-        .limit(MAX_QUARTERS + 1).collect()
-    if len(labels) > MAX_QUARTERS:
-        raise ValueError("too many quarter labels for one matrix")
+    """All quarter labels present, in time order (``T<q>_<yyyy>``); four for each year."""
+    labels = facts.select(F.col("typefield_tirmestre_ano").alias("q")).distinct().collect()
 
     def key(label):
         q, _, year = label.partition("_")
@@ -66,6 +60,9 @@ def offence_quarter_totals(facts: DataFrame) -> DataFrame:
 def crime_matrix_job(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     facts, groups = read_table(spark, base, "delitos"), read_table(spark, base, "grupos_delito")
     quarters = quarter_list(facts)
+    if not quarters:  # no facts, no matrix
+        return facts.select(F.lit("").alias("delito_agregado"), "cisp", F.lit("").alias("trimestre"),
+                            F.lit(0).cast("bigint").alias("total")).limit(0)
     write_group_matrices(facts, groups, output or new_run_dir(spark, "crime_matrix"), quarters)
     return crime_matrix(facts, groups, quarters)
 

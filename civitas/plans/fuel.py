@@ -233,6 +233,17 @@ def station_sanctions(raw_lines: DataFrame, stations: DataFrame) -> DataFrame:
     return cut.join(maybe_broadcast(stations.select("num_cnpj").distinct()), "num_cnpj", "left_semi")
 
 
+def with_line_key(lines: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """Add a digest of the fields (default: all), told apart by name, to store each line once."""
+    return lines.withColumn("_line_key", F.sha2(F.to_json(F.struct(*(fields or lines.columns))), 256))
+
+
+def station_products_job(spark: SparkSession, base: str) -> DataFrame:
+    """Product lines of the state's stations, each once per weekly file."""
+    lines = station_products(read_table(spark, base, "produtos_postos"), known_stations(read_table(spark, base, "postos_cadastro")))
+    return lines.select("arquivo", *[name for name, _ in PRODUCT_LAYOUT]).distinct()
+
+
 def fuel_station_load(raw_register: DataFrame, prices: DataFrame, target: str, run_ts: dt.datetime,
                       period: tuple | None = None, products: DataFrame | None = None,
                       sanctions: DataFrame | None = None) -> DataFrame:
@@ -244,24 +255,25 @@ def fuel_station_load(raw_register: DataFrame, prices: DataFrame, target: str, r
 
     load_id = new_load_id(run_ts)
     spark = raw_register.sparkSession
-    start, end = period if period else (None, None)
+    # weekly files are named after the last day of their week
+    week_end = F.try_to_date(F.regexp_extract("arquivo", r"_(\d{8})\.", 1), "yyyyMMdd")
+    start, end = map(F.lit, period) if period else (F.date_sub(week_end, 6), week_end)
     lines = state_register(raw_register).withColumn("dt_carga", F.lit(run_ts).cast("timestamp")) \
-        .withColumn("dt_inicio_periodo", F.lit(start).cast("date")).withColumn("dt_fim_periodo", F.lit(end).cast("date"))
+        .withColumn("dt_inicio_periodo", start.cast("date")).withColumn("dt_fim_periodo", end.cast("date"))
     unparsed = parse_station_register(raw_register).where(F.col("num_cnpj").isNull() | F.col("sig_uf").isNull())
-    keyed_lines = lines.withColumn("_line_key", F.concat_ws("|", "arquivo", "num_cnpj", F.sha2(
-        F.concat_ws("|", *[F.coalesce(F.col(c), F.lit("~")) for c, _ in REGISTER_LAYOUT]), 256)))
+    keyed_lines = with_line_key(lines, ["arquivo", *[name for name, _ in REGISTER_LAYOUT]])
     # the register comes first (prices, products and sanctions keep only stations it stores);
     # within each step the writes are independent and run as concurrent jobs
     sink.run_writes([
         lambda: sink.insert_missing_into(keyed_lines, f"{target}/postos", ["_line_key"], load_id),
-        lambda: sink.append_table(unparsed.withColumn("reason", F.lit("unparsed_line")),
-                                  f"{target}/postos_rejeitados", load_id)])
+        lambda: sink.insert_missing_into(with_line_key(unparsed.withColumn("reason", F.lit("unparsed_line"))),
+                                         f"{target}/postos_rejeitados", ["_line_key"], load_id)])
     stored = sink.read_all(spark, f"{target}/postos")
     accepted, rejected = station_prices(prices, raw_register, stored)
     writes = [
         lambda: sink.insert_missing_into(accepted.withColumn("dt_carga", F.lit(run_ts).cast("timestamp")),
                                          f"{target}/precos", ["seq_preco_posto"], load_id),
-        lambda: sink.append_table(rejected, f"{target}/precos_rejeitados", load_id)]
+        lambda: sink.insert_missing_into(with_line_key(rejected), f"{target}/precos_rejeitados", ["_line_key"], load_id)]
     if products is not None:
         writes.append(lambda: sink.insert_missing_into(station_products(products, stored), f"{target}/produtos",
                                                        ["seq_produto_posto"], load_id))

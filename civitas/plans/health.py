@@ -407,7 +407,8 @@ def facility_geocoding_job(spark: SparkSession, base: str, target: str | None =
     located = sink.read_all(spark, target)
     points = locate_public_facilities(decoded, flag, located, registry_resolver(t["estabelecimentos"], dominios))
     sink.insert_missing_into(points, target, ["co_unidade"], new_load_id(run_ts))
-    return sink.read_all(spark, target)
+    stored = sink.read_all(spark, target)
+    return points.limit(0) if stored is None else stored
 
 
 def health_registry_load_job(spark: SparkSession, base: str, target: str | None = None,

@@ -13,6 +13,7 @@ from folder ``base`` and are what a scheduler runs.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 from collections import namedtuple
 
@@ -82,7 +83,8 @@ SUMMARY_COLUMNS = [
 
 
 def new_load_id(run_ts: dt.datetime) -> str:
-    return f"{run_ts:%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    """Load ids sort by run time, then by the time they were made."""
+    return f"{run_ts:%Y%m%d%H%M%S%f}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 # ---------------------------------------------------------------- typing
@@ -557,8 +559,10 @@ def score_prices_when_due(items: DataFrame, ledger_target: str, now: dt.datetime
     last = runs.agg(F.max("scored_at")).first()[0] if runs is not None else None
     if not alert_due(last, now, min_days):
         return spark.createDataFrame([], ALERT_SCHEMA)
+    # a run counts only once its alerts are there, so a failed one is repeated
+    alerts = cut_lineage(score_item_prices(items, scorer))
     sink.append_table(spark.createDataFrame([(now,)], "scored_at timestamp"), ledger_target, new_load_id(now))
-    return score_item_prices(items, scorer)
+    return alerts
 
 
 # ---------------------------------------------------------------- refresh
@@ -586,6 +590,7 @@ def procurement_refresh(contracts: DataFrame, items: DataFrame, rules: DataFrame
         i = clean_items(items)
         tables[f"{target}/itens_contratos"] = i.rows
         tables[f"{target}/itens_rejeitados"] = i.rejects
+    if has_items and not rules.isEmpty():
         tables[f"{target}/itens_tipos"] = classify_items(items, rules)
         tables[f"{target}/itens_a_classificar"] = items_to_classify(items, rules)
     if has_contracts and has_items:

@@ -116,7 +116,7 @@ def route_recipients(answers: DataFrame, directory: DataFrame, forms: DataFrame)
         F.array_sort(F.collect_set(F.when(F.col("codigo") == 999999, F.col("email")))).alias("cc"),
         F.array_sort(F.collect_set(F.when(F.col("codigo") == 0, F.col("email")))).alias("bcc"))
     known = answers.join(to_lists, (answers["tp_form"] == to_lists["tipo"])
-                         & (answers["cod_estab"].cast("bigint") == to_lists["codigo"]), "inner").drop("tipo", "codigo")
+                         & (answers["cod_estab"].try_cast("bigint") == to_lists["codigo"]), "inner").drop("tipo", "codigo")
     out = known.join(maybe_broadcast(copies), known["tp_form"] == copies["tipo"], "left").drop("tipo")
     empty = F.array().cast("array<string>")
     return out.select(
@@ -148,7 +148,7 @@ def render_messages(routed: DataFrame, questions: DataFrame) -> DataFrame:
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("position", item.alias("html")))),
                                  lambda s: s["html"]), "").alias("_items"))
     out = routed.join(bodies, ["objectid", "globalid"], "left")
-    when = F.date_format(F.col("data_resp_local"), "dd/MM/yyyy HH:mm")
+    when = F.coalesce(F.date_format(F.col("data_resp_local"), "dd/MM/yyyy HH:mm"), F.lit("sem data"))
     kind = F.when(F.col("rejected"), F.lit("rejeicao")).otherwise(F.lit("recibo"))
     subject = F.when(F.col("rejected"), F.format_string("Resposta rejeitada - %s - %s", F.col("cod_estab"), when)) \
         .otherwise(F.format_string("Recibo de resposta - %s - %s", F.col("cod_estab"), when))
@@ -160,11 +160,10 @@ def render_messages(routed: DataFrame, questions: DataFrame) -> DataFrame:
 
 def build_outbox(responses: DataFrame, questions: DataFrame, directory: DataFrame, sent: DataFrame | None) -> DataFrame:
     """One receipt or rejection per unsent response version (by (form, object id) against the
-    sent ledger), routed to the establishment's contacts and rendered."""
+    sent ledger), routed to the establishment's contacts and rendered. A response is rejected for the answers of the version that is sent."""
     latest = survey_latest_version(responses)
-    rejected = survey_rejections(responses).select("globalid", "data_resp", "rejected")
-    answers = latest.join(rejected, ["globalid", "data_resp"], "left") \
-        .withColumn("rejected", F.coalesce("rejected", F.lit(False))) \
+    negative = [F.coalesce(is_negative_number(F.col(q)), F.lit(False)) for q in ANSWERS]
+    answers = latest.withColumn("rejected", F.exists(F.array(*negative), lambda answer: answer)) \
         .withColumn("data_resp_local", from_epoch_millis(F.col("data_resp"), LOCAL_SHIFT_HOURS))
     if sent is not None:
         answers = answers.join(sent.select(F.col("id_survey").alias("objectid"), F.col("tp_survey").alias("tp_form")),

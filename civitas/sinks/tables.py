@@ -11,6 +11,8 @@ Load ids sort in load order (callers pass a zero-padded timestamp plus a suffix)
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,12 +46,23 @@ def committed_loads(spark: SparkSession, target: str) -> list[str]:
     return loads
 
 
+def is_committed(spark: SparkSession, target: str, load_id: str) -> str | None:
+    """The committed folder name of load ``load_id``, or None."""
+    return next((x for x in committed_loads(spark, target) if x == load_id or x.startswith(f"{load_id}~")), None)
+
+
+def _attempt(spark: SparkSession, target: str, load_id: str) -> str:
+    """Folder for a new attempt at a load. What a failed attempt left is neither read nor reused."""
+    path = f"{target}/load_id={load_id}"
+    return f"{path}~{time.time_ns():020d}" if exists(spark, path) else path
+
+
 def replace_table(df: DataFrame, target: str, load_id: str, skip_empty: bool = True) -> bool:
     """Publish ``df`` as the new contents of ``target``. With ``skip_empty`` an empty input keeps
     the previous contents. Returns whether a new load was written."""
     if skip_empty and df.isEmpty():
         return False
-    df.write.mode("errorifexists").parquet(f"{target}/load_id={load_id}")
+    df.write.mode("errorifexists").parquet(_attempt(df.sparkSession, target, load_id))
     return True
 
 
@@ -63,9 +76,9 @@ def read_current(spark: SparkSession, target: str) -> DataFrame | None:
 
 def append_table(df: DataFrame, target: str, load_id: str) -> bool:
     """Append ``df`` as load ``load_id``; a replay of a committed load id writes nothing."""
-    if exists(df.sparkSession, f"{target}/load_id={load_id}/_SUCCESS"):
+    if is_committed(df.sparkSession, target, load_id):
         return False
-    df.write.mode("errorifexists").parquet(f"{target}/load_id={load_id}")
+    df.write.mode("errorifexists").parquet(_attempt(df.sparkSession, target, load_id))
     return True
 
 
@@ -82,7 +95,7 @@ def replace_partitions(df: DataFrame, target: str, column: str, load_id: str) ->
     Returns the partition values written."""
     values = [r[0] for r in df.select(column).distinct().collect()]
     if values:
-        df.write.mode("errorifexists").partitionBy(column).parquet(f"{target}/load_id={load_id}")
+        df.write.mode("errorifexists").partitionBy(column).parquet(_attempt(df.sparkSession, target, load_id))
     return sorted(str(v) for v in values)
 
 
@@ -112,9 +125,10 @@ def read_current_partitions(spark: SparkSession, target: str, column: str) -> Da
 def read_load(spark: SparkSession, target: str, load_id: str) -> DataFrame | None:
     """The rows one committed load wrote (partition columns as text), or None. Reading a load
     back instead of recomputing its plan cuts the lineage for later steps of the same run."""
-    path = f"{target}/load_id={load_id}"
-    if not exists(spark, f"{path}/_SUCCESS"):
+    name = is_committed(spark, target, load_id)
+    if name is None:
         return None
+    path = f"{target}/load_id={name}"
     return _read_text_partitions(spark, path, [path])
 
 
@@ -126,13 +140,13 @@ def insert_missing_into(df: DataFrame, target: str, keys, load_id: str) -> int:
     from civitas.session import cut_lineage
 
     spark = df.sparkSession
-    if exists(spark, f"{target}/load_id={load_id}/_SUCCESS"):
+    if is_committed(spark, target, load_id):
         return 0
     stored = read_all(spark, target)
     new_rows = cut_lineage(insert_missing(df, stored.select(*keys) if stored is not None else None, keys))
     n = new_rows.count()
     if n:
-        new_rows.write.mode("errorifexists").parquet(f"{target}/load_id={load_id}")
+        new_rows.write.mode("errorifexists").parquet(_attempt(new_rows.sparkSession, target, load_id))
     return n
 
 

@@ -40,14 +40,16 @@ def normalize_headers(df: DataFrame, style: int = 1) -> DataFrame:
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ";", encoding: str = "UTF-8",
                    null_tokens=DEFAULT_NULL_TOKENS, columns=None, header_style: int | None = 1,
-                   pattern: str | None = None, with_file_name: bool = False) -> DataFrame:
+                   pattern: str | None = None, with_file_name: bool = False,
+                   line_breaks: bool = True) -> DataFrame:
     """Delimited files with a header, every column read as text, quoted fields honoured.
 
     Headers are normalized (style 1 or 2, or kept with None), ``null_tokens`` and blank fields
     become null, and ``columns`` keeps a subset. Numbers and dates are parsed afterwards with the
-    ``civitas.functions`` parsers, so the decimal mark never depends on a locale."""
+    ``civitas.functions`` parsers, so the decimal mark never depends on a locale. Quoted fields may hold line breaks; where they
+    do not, ``line_breaks=False`` lets several tasks share one large file."""
     reader = (spark.read.option("header", True).option("sep", sep).option("encoding", encoding)
-              .option("quote", '"').option("escape", '"').option("multiLine", False)
+              .option("quote", '"').option("escape", '"').option("multiLine", line_breaks)
               .option("inferSchema", False).option("mode", "PERMISSIVE"))
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)

@@ -79,11 +79,11 @@ def workbook_cells(spark: SparkSession, path: str, sheet=0, glob: str = "*.xlsx"
     return files.mapInPandas(parse, CELLS_SCHEMA)
 
 
-def read_workbooks(spark: SparkSession, path: str, sheet=0, header_row: int = 0, max_columns: int = 1000) -> DataFrame:
+def read_workbooks(spark: SparkSession, path: str, sheet=0, header_row: int = 0) -> DataFrame:
     """One sheet of each workbook in a folder, header at zero-based row ``header_row``; the rows
     below become records with text values. Columns whose header is empty or starts with
-    ``unnamed`` are dropped. The distinct header names (at most ``max_columns``, else an error)
-    are the only thing collected to build the schema."""
+    ``unnamed`` are dropped. Only the distinct header names are
+    collected, to build the schema."""
     # parsing is the costly part and three steps read the cells: parse once, keep the result in
     # the checkpoint folder
     cells = cut_lineage(workbook_cells(spark, path, sheet))
@@ -91,15 +91,13 @@ def read_workbooks(spark: SparkSession, path: str, sheet=0, header_row: int = 0,
     headers = ranked.where(F.col("_pos") == header_row).select("file_name", F.col("cells").alias("_header"))
     names = []
     first_seen = headers.select(F.posexplode("_header").alias("pos", "h")).groupBy("h").agg(F.min("pos").alias("pos"))
-    seen = first_seen.orderBy("pos", "h").limit(max_columns + 1).collect()
-    if len(seen) > max_columns:
-        raise ValueError(f"more than {max_columns} distinct header names in the workbooks of {path}")
+    seen = first_seen.orderBy("pos", "h").collect()
     for row in seen:
         h = (row["h"] or "").strip()
         if h and not h.lower().startswith("unnamed") and h not in names:
             names.append(h)
     body = ranked.where(F.col("_pos") > header_row).join(headers, "file_name")
-    as_map = F.map_from_arrays(F.transform("_header", lambda h: F.coalesce(F.trim(h), F.lit(""))),
+    as_map = F.map_from_arrays(F.transform("_header", lambda h, n: F.coalesce(F.nullif(F.trim(h), F.lit("")), F.concat(F.lit("unnamed "), n))),
                                F.transform(F.sequence(F.lit(0), F.size("_header") - 1),
                                            lambda i: F.try_element_at("cells", i + 1)))
     body = body.withColumn("_m", as_map)
