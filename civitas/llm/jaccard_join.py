@@ -9,12 +9,14 @@ all documents with such a shingle form its region. In each region
 1. the first document is the pivot, and the distance of all others to it is measured exactly;
 2. members within the radius are linked. A region whose members are all linked is done;
 3. other regions are joined again around further pivots. By the triangle inequality, two documents
-   can only be linked if their distances to the first pivot differ by the radius at most.
+   can only be linked if their distances to the first pivot differ by the radius at most. Short
+   sketches of the sets, which never rule out a link, spare most of the other comparisons.
 
 So no link is lost, and a region of thousands of copies costs one comparison for each."""
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,7 +33,9 @@ SHINGLE, SIMILARITY = 5, 75  # words; per cent
 #: gives right results; with common shingles last, the regions stay small.
 SAMPLED, COMMON = 10_000, 200_000
 #: Pivots of a region in each round after the first, and members compared with a pivot by one task.
-PIVOTS, TOGETHER = 32, 500
+PIVOTS, TOGETHER = 1_000, 500
+#: Sketches have so many numbers of 64 bits.
+SKETCH = 16
 #: Up to so many pairs of ids are sent to the texts; more of them are joined by exchanging the texts.
 SENT = 500_000
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
@@ -68,28 +72,32 @@ def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return rows["shingle"].to_numpy(np.int64), rows["count"].to_numpy(np.int64)
 
 
-def rare_shingles(docs: DataFrame) -> DataFrame:
-    """(shingle, doc_id, size) of the rarest quarter of each document's shingles, and one more.
+def profiles(docs: DataFrame) -> DataFrame:
+    """One row per document: ``size`` of its shingle set, ``same`` (equal for equal sets), ``rarest``
+    (the rarest quarter of its shingles, and one more) and ``sketch``.
 
-    ``size`` is the number of all shingles of the document."""
+    A sketch has one bit for each of 1,024 classes of shingles: whether the set has an odd number of
+    them. Two sketches differ in no more bits than the sets differ in shingles."""
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
 
-    @F.pandas_udf("size int, rarest array<long>")
-    def rarest(text: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("size long, same binary, rarest array<long>, sketch array<long>")
+    def profile(text: pd.Series) -> pd.DataFrame:
         known, times = common.value
 
-        def of(one: str) -> tuple[int, np.ndarray]:
+        def of(one: str) -> tuple[int, bytes, np.ndarray, np.ndarray]:
             own = shingles(one)
             size = len(own)
+            odd = np.bincount(own & (64 * SKETCH - 1), minlength=64 * SKETCH) & 1
+            same = hashlib.blake2b(own.tobytes(), digest_size=16).digest()
             keep = size - -(-SIMILARITY * size // 100) + 1 if size else 0
             if len(known):
                 at = np.minimum(np.searchsorted(known, own), len(known) - 1)
                 own = own[np.argsort(np.where(known[at] == own, times[at], 0), kind="stable")]
-            return size, own[:keep]
+            return size, same, own[:keep], np.packbits(odd.astype(bool)).view(np.int64)
 
-        return pd.DataFrame([of(one) for one in text], columns=["size", "rarest"])
+        return pd.DataFrame([of(one) for one in text], columns=["size", "same", "rarest", "sketch"])
 
-    return docs.select("doc_id", rarest("text").alias("own")).select(F.explode("own.rarest").alias("shingle"), "doc_id", "own.size")
+    return docs.select("doc_id", profile("text").alias("own")).select("doc_id", "own.*")
 
 
 def measured(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -122,14 +130,16 @@ def sizes_fit() -> Column:
     return F.least("size", "pivot_size") * 100 >= F.greatest("size", "pivot_size") * SIMILARITY
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``component_id`` of all documents that are linked with another one.
+def sketches_fit() -> Column:
+    """Whether the sketches allow that two sets are similar enough: sets with similarity s differ in
+    (1 - s) / (1 + s) of the sum of their sizes."""
+    differ = sum((F.bit_count(F.col("sketch")[n].bitwiseXOR(F.col("pivot_sketch")[n])) for n in range(SKETCH)), F.lit(0))
+    return differ * (100 + SIMILARITY) <= (F.col("size") + F.col("pivot_size")) * (100 - SIMILARITY)
 
-    Two documents are linked when their sets of five-word shingles have a Jaccard similarity of 0.75
-    or more; ``component_id`` is the smallest id that links lead to. Texts without words are linked
-    with nothing. Rows with the same ``doc_id`` count as one document."""
-    docs = texts(docs)
-    postings = rare_shingles(docs)
+
+def linked_sets(sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of all documents of ``sets`` (profiles) that are linked with another."""
+    postings = sets.select(F.explode("rarest").alias("shingle"), "doc_id", "size")
     first = F.min(F.struct("doc_id", "size"))
     shared = (postings.groupBy("shingle").agg(first.alias("first"), F.max("doc_id").alias("last")).where("first.doc_id < last")
               .select("shingle", F.col("first.doc_id").alias("pivot"), F.col("first.size").alias("pivot_size")))
@@ -138,44 +148,52 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = found.where("linked").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
     labels = components(links)
     # what is left: members of regions that are not all in one component
-    regions = regions.join(found.select("pivot", "doc_id", "distance"), ["pivot", "doc_id"], "left").select("shingle", "doc_id", "size", "distance")
+    regions = regions.join(found.select("pivot", "doc_id", "distance"), ["pivot", "doc_id"], "left").select("shingle", "doc_id", "distance")
     while True:
         placed = regions.join(labels, F.col("doc_id") == F.col("node"), "left").select(
-            "shingle", "doc_id", "size", "distance", F.coalesce("component", "doc_id").alias("component"))
+            "shingle", "doc_id", "distance", F.coalesce("component", "doc_id").alias("component"))
         # neighbouring shingles of a shared passage have the same members: one such region is enough
         split = (placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("doc_id").alias("n"),
-                                               F.bit_xor(F.xxhash64("doc_id")).alias("members"))
+                                               F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("members"))
                  .where("low < high").groupBy("n", "members", "low", "high").agg(F.min("shingle").alias("shingle")))
-        ranked = stored(placed.join(split.select("shingle"), "shingle"), "regions")
-        if ranked.isEmpty():
-            return labels.select(F.col("node").alias("doc_id"), F.col("component").alias("component_id"))
-        order = F.row_number().over(Window.partitionBy("shingle").orderBy("doc_id"))
-        pivots = ranked.withColumn("rank", order).where(F.col("rank") <= PIVOTS)
-        pivots = stored(pivots.select("shingle", F.col("doc_id").alias("pivot"), F.col("size").alias("pivot_size"), F.col("distance").alias("pivot_distance"),
-                                      F.col("component").alias("pivot_component")), "pivots")
+        left = stored(placed.join(split.select("shingle"), "shingle"), "regions")
+        if left.isEmpty():
+            return labels
+        # the largest component comes last: it needs no pivots once all others have been one
+        share = left.groupBy("shingle", "component").agg(F.count("doc_id").alias("share"))
+        order = F.row_number().over(Window.partitionBy("shingle").orderBy("share", "component", "doc_id"))
+        pivots = left.join(share, ["shingle", "component"]).withColumn("rank", order).where(F.col("rank") <= PIVOTS)
+        pivots = stored(pivots.join(sets, "doc_id").select(
+            "shingle", *[F.col(c).alias(f"pivot_{c}") for c in ("doc_id", "size", "distance", "component", "sketch")]), "pivots")
         radius = 1 - SIMILARITY / 100 + 1e-9
-        pairs = (ranked.join(pivots, "shingle").where("component <> pivot_component").where(sizes_fit())
-                 .where(F.coalesce(F.abs(F.col("distance") - F.col("pivot_distance")) <= radius, F.lit(True)))
-                 .select(F.least("pivot", "doc_id").alias("pivot"), F.greatest("pivot", "doc_id").alias("doc_id")).distinct())
+        near = F.coalesce(F.abs(F.col("distance") - F.col("pivot_distance")) <= radius, F.lit(True))
+        members = left.join(sets.select("doc_id", "size", "sketch"), "doc_id")
+        pairs = (members.join(pivots, "shingle").where("component <> pivot_component").where(sizes_fit()).where(near).where(sketches_fit())
+                 .select(F.least("pivot_doc_id", "doc_id").alias("pivot"), F.greatest("pivot_doc_id", "doc_id").alias("doc_id")).distinct())
         more = stored(measured(stored(pairs, "pairs"), docs).where("linked").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")), "links")
         if not more.isEmpty():
             links = links.union(more)
             labels = components(links)
-        regions = ranked.join(pivots.select("shingle", F.col("pivot").alias("doc_id")), ["shingle", "doc_id"], "left_anti").select(
-            "shingle", "doc_id", "size", "distance")
+        regions = left.join(pivots.select("shingle", F.col("pivot_doc_id").alias("doc_id")), ["shingle", "doc_id"], "left_anti").select(
+            "shingle", "doc_id", "distance")
 
 
-def with_components(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every document."""
-    @F.pandas_udf("long")
-    def count(text: pd.Series) -> pd.Series:
-        return text.map(lambda one: len(shingles(one))).astype("int64")
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
-    sizes = texts(docs).select("doc_id", count("text").alias("n_shingles"))
-    return sizes.join(near_duplicates(docs), "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    Two documents are linked when their sets of five-word shingles have a Jaccard similarity of 0.75
+    or more; ``component_id`` is the smallest id that links lead to, its own included. Texts without
+    words are linked with nothing. Of documents with equal sets only the first is compared with
+    others. Rows with the same ``doc_id`` count as one document where they are linked."""
+    docs = texts(docs)
+    every = stored(profiles(docs), "profiles")
+    firsts = every.where("size > 0").groupBy("same").agg(F.min("doc_id").alias("first"))
+    sets = every.join(firsts, "same").where("doc_id = first")
+    labels = linked_sets(stored(sets.select("doc_id", "size", "rarest", "sketch"), "sets"), docs)
+    return (every.select("doc_id", "size", "same").join(firsts, "same", "left").join(labels, F.col("first") == F.col("node"), "left")
+            .select("doc_id", F.col("size").cast("long").alias("n_shingles"), F.coalesce("component", "first", "doc_id").alias("component_id")))
 
 
 def jaccard_join_job(spark: SparkSession, base: str) -> DataFrame:
     """Number of shingles and near-duplicate group of every document."""
-    return with_components(documents(spark, base))
+    return near_duplicates(documents(spark, base))

@@ -52,7 +52,7 @@ def test_jaccard_join_equals_all_pairs(docs, rows):
                     group[a] = group[b] = min(group[a], group[b])
         if all(group[group[d]] == group[d] for d in group):
             break
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.with_components(docs).collect()}
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.near_duplicates(docs).collect()}
     assert found == {d: (len(sets[d]), group[d]) for d in sets}
 
 
@@ -208,7 +208,7 @@ def test_quality_rules_on_held_out_texts(spark):
 
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, source string, n_chars long")
-    assert jaccard_join.with_components(none).count() == 0
+    assert jaccard_join.near_duplicates(none).count() == 0
     assert substring_dedup.remove_repeats(none).count() == 0
     assert line_dedup.remove_shared_lines(none).count() == 0
     assert packing.pack(none, tokenizer_json()).count() == 0
