@@ -25,6 +25,8 @@ K1, B = 1.2, 0.75
 LEAST_SCORE, LEAST_OVERLAP = 0.6, 0.6
 #: Items in a block, and in one index; more items take several indexes, used one after another.
 BLOCK, INDEX_ITEMS = 32, 50_000
+#: Scores held at a time, for as many passages as that makes.
+SCORES = 1_000_000
 HITS = "doc_id long, item_id long, first_word long, score double, question_overlap double, answer_overlap double"
 
 
@@ -36,6 +38,14 @@ def triples(words: list[str]) -> set[tuple[str, ...]]:
     return {tuple(words[n : n + 3]) for n in range(max(1, len(words) - 2))} if words else set()
 
 
+def entries(terms: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For all entries of ``terms`` in an array that ``start`` divides by term: which of the terms, and
+    the place."""
+    length = start[terms + 1] - start[terms]
+    row = np.repeat(np.arange(len(terms)), length)
+    return row, np.arange(len(row)) + (start[terms] - np.cumsum(length) + length)[row]
+
+
 class Index:
     """BM25 postings of items with upper bounds by term and by block of items."""
 
@@ -63,42 +73,51 @@ class Index:
         self.most = np.maximum.reduceat(self.weight, self.start[:-1])
         self.passage = 2 * max(64, int(length.max()))
 
-    def gather(self, terms: np.ndarray, start: np.ndarray) -> np.ndarray:
-        """Positions of all entries of ``terms`` in an array that ``start`` divides by term."""
-        return np.concatenate([np.arange(start[t], start[t + 1]) for t in terms])
-
-    def retrieve(self, terms: np.ndarray, least: float) -> list[tuple[int, float]]:
-        """All items (by position) that score ``least`` or more for a passage with these terms."""
-        at = self.gather(terms, self.block_start)
-        bound = np.bincount(self.block[at], self.block_most[at], len(self.ids) // BLOCK + 1)
-        if not (open_blocks := bound >= least).any():
-            return []
-        at = self.gather(terms, self.start)
-        at = at[open_blocks[self.item[at] // BLOCK]]
-        score = np.bincount(self.item[at], self.weight[at], len(self.ids))
-        return [(int(n), float(score[n])) for n in np.flatnonzero(score >= least)]
+    def retrieve(self, passage: np.ndarray, terms: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All (passage, item, score) that reach the threshold, for ``n`` passages.
+
+        ``passage`` and ``terms`` list which passage has which terms, each once."""
+        blocks = len(self.ids) // BLOCK + 1
+        row, at = entries(terms, self.block_start)
+        bound = np.bincount(passage[row] * blocks + self.block[at], self.block_most[at], n * blocks)
+        open_blocks = bound >= LEAST_SCORE - 1e-9
+        some = open_blocks.reshape(n, blocks).any(axis=1)[passage]
+        passage, terms = passage[some], terms[some]
+        row, at = entries(terms, self.start)
+        wanted = open_blocks[passage[row] * blocks + self.item[at] // BLOCK]
+        row, at = row[wanted], at[wanted]
+        score = np.bincount(passage[row] * len(self.ids) + self.item[at], self.weight[at])
+        found = np.flatnonzero(score >= LEAST_SCORE - 1e-9)
+        return *np.divmod(found, len(self.ids)), score[found]
 
     def search(self, text: str) -> Iterator[tuple[int, int, float, float, float]]:
         """Verified items of a text: id, first word of the passage, score, both overlaps."""
         words = words_of(text)
         terms = np.fromiter(map(self.term.get, words, repeat(-1)), np.int64, len(words))
-        step = self.passage // 2
-        starts = np.arange(0, max(1, len(words) - step), step)
+        step, size = self.passage // 2, len(self.term)
+        passages = len(range(0, max(1, len(words) - step), step))
         # a term counts once in each half of a passage
-        half, term = np.divmod(np.unique((np.arange(len(words)) // step * len(self.term) + terms)[terms >= 0]), len(self.term))
-        bound = np.bincount(half, self.most[term], len(starts) + 1)
-        could = bound[: len(starts)] + bound[1 : len(starts) + 1] >= LEAST_SCORE - 1e-9
+        half, term = np.divmod(np.unique((np.arange(len(words)) // step * size + terms)[terms >= 0]), size)
+        bound = np.bincount(half, self.most[term], passages + 1)
+        could = np.flatnonzero(bound[:passages] + bound[1 : passages + 1] >= LEAST_SCORE - 1e-9)
         best: dict[int, tuple[int, int, float, float, float]] = {}
-        for start in starts[could].tolist():
-            own = np.unique(terms[start : start + self.passage])
-            found = self.retrieve(own[own >= 0], LEAST_SCORE - 1e-9)
-            there = triples(words[start : start + self.passage]) if found else set()
-            for n, score in found:
-                item = self.words[n]
-                parts = [triples(item[: (len(item) + 1) // 2]), triples(item[(len(item) + 1) // 2 :])]
-                overlaps = [len(p & there) / len(p) if p else 1.0 for p in parts]
-                if min(overlaps) >= LEAST_OVERLAP and (n not in best or score > best[n][2]):
-                    best[n] = (self.ids[n], start, score, *overlaps)
+        together = max(1, SCORES // len(self.ids))
+        for some in np.split(could, range(together, len(could), together)) if len(could) else []:
+            # passage n has the terms of the halves n and n + 1
+            order = np.full(passages + 2, -1)
+            order[some] = np.arange(len(some))
+            first, second = order[half], np.where(half > 0, order[half - 1], -1)
+            own = np.unique(np.concatenate([(first * size + term)[first >= 0], (second * size + term)[second >= 0]]))
+            there: dict[int, set[tuple[str, ...]]] = {}
+            for n, item, score in zip(*(x.tolist() for x in self.retrieve(*np.divmod(own, size), len(some)))):
+                start = int(some[n]) * step
+                if n not in there:
+                    there[n] = triples(words[start : start + self.passage])
+                own_words = self.words[item]
+                middle = (len(own_words) + 1) // 2
+                overlaps = [len(p & there[n]) / len(p) if p else 1.0 for p in map(triples, (own_words[:middle], own_words[middle:]))]
+                if min(overlaps) >= LEAST_OVERLAP and (item not in best or score > best[item][2]):
+                    best[item] = (self.ids[item], start, score, *overlaps)
         yield from best.values()
 
 
