@@ -55,14 +55,35 @@ class PrefixCounter(Encoder):
     The tokens of a prefix that ends inside token n of the text are those of a shorter prefix, which
     ends some tokens before n, and those of the characters since then. How far back that is depends on
     the tokens there: if encoding the characters from token m on begins with token m itself, nothing
-    before changes. Mostly the token just before n is enough. So the count of a prefix is the number of
-    whole tokens before it plus a small number that only depends on the last few tokens; these numbers
-    are kept and reused."""
+    before changes. Mostly the token just before n is enough, and where a new word begins, not even
+    that matters. So the count of a prefix is the number of whole tokens before it plus a small number
+    that only depends on the last few tokens; these numbers are kept and reused."""
 
     def __init__(self, definition: str):
         super().__init__(definition)
         self.bytes_of = {n: bytes([self.letters[c] for c in t]) for t, n in self.vocabulary.items() if t not in self.special}
+        # tokens that begin a word whatever is before; that begin with a space; that end in a visible character
+        self.begins, self.spaced, self.visible = (np.zeros(max(self.bytes_of, default=0) + 1, bool) for _ in range(3))
+        for n, t in self.bytes_of.items():
+            self.spaced[n], self.visible[n] = t[:1] == b" ", 32 < t[-1] < 127
+            self.begins[n] = self.spaced[n] and 32 < t[1:2].ljust(1)[0] < 127
+        self.any_visible = self.vocabulary["a"]
+        self.forget()
+
+    def forget(self) -> None:
+        """Start with no kept results. ``pairs``, sorted, are those of ``known`` that whole arrays of
+        tokens are looked up in; ``steps`` holds the results of all of them in a row."""
         self.known: dict[int | tuple[int, ...], bytes | None] = {}
+        self.arranged = 0
+        self.pairs, self.lengths, self.starts, self.steps = np.array([-1]), np.array([0]), np.array([0]), np.zeros(1, "i1")
+
+    def arrange(self) -> None:
+        """Bring ``pairs`` up to date with ``known``."""
+        self.arranged = len(self.known)
+        kept = sorted((pair, steps) for pair, steps in self.known.items() if steps is not None and isinstance(pair, int))
+        if kept:
+            self.pairs, self.lengths = np.array([p for p, _ in kept]), np.array([len(s) for _, s in kept])
+            self.starts, self.steps = np.cumsum(self.lengths) - self.lengths, np.frombuffer(b"".join([s for _, s in kept]), "i1")
 
     def beyond(self, tokens: tuple[int, ...], first: bool) -> bytes | None:
         """For each character that ends in the last of ``tokens``: how many tokens the prefix up to it
@@ -75,10 +96,13 @@ class PrefixCounter(Encoder):
         out = []
         for end in range(len(before) + 1, len(whole) + 1):
             try:
-                ids = self.fast.encode_ordinary(whole[:end].decode())
+                text = whole[:end].decode()
             except UnicodeDecodeError:  # ends inside a character
                 continue
-            if not first and ids[0] != tokens[0]:
+            if len(text) == 1 and text.isspace() and not first:  # it may merge with white space before it
+                return None
+            ids = self.fast.encode_ordinary(text)
+            if not first and ids[0] != tokens[0] and not self.begins[tokens[0]]:
                 return None
             out.append((len(ids) - len(tokens) + 1) & 255)
         return bytes(out)
@@ -104,21 +128,32 @@ class PrefixCounter(Encoder):
         if not ids:
             return b""
         if len(known) > CACHED:
-            known.clear()
+            self.forget()
+            known = self.known
+        elif len(known) > self.arranged * 1.2 + 1000:
+            self.arrange()
         array = np.array(ids, np.int64)
-        pairs = (array[:-1] << 32 | array[1:]).tolist()
-        try:
-            found = [known[p] for p in pairs]
-        except KeyError:
-            for n, p in enumerate(pairs):
-                if p not in known:
-                    known[p] = self.beyond((ids[n], ids[n + 1]), False)
-            found = [known[p] for p in pairs]
-        if None in found:
-            found = [known.get((ids[n - 1], ids[n], ids[n + 1])) or self.around(ids, n + 1) if x is None else x
-                     for n, x in enumerate(found)]
-        found.insert(0, self.around(ids, 0))
-        counts = np.frombuffer(b"".join(found), "i1") + np.repeat(np.arange(len(ids)), list(map(len, found)))
+        # before a space, one visible character is as good as another
+        before = np.where(self.visible[array[:-1]] & self.spaced[array[1:]], self.any_visible, array[:-1])
+        pairs = np.append(-2, before << 32 | array[1:])  # the first token has none before it
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        new = np.flatnonzero(self.pairs[at] != pairs)
+        lengths, starts, single = self.lengths[at], self.starts[at], []
+        for n, pair in zip(new.tolist(), pairs[new].tolist()):
+            if n and pair not in known:
+                known[pair] = self.beyond((pair >> 32, ids[n]), False)
+            steps = known[pair] if n else None
+            if steps is None:
+                steps = known.get(tuple(ids[n - 2 : n + 1])) if n > 2 else None
+            single.append(self.around(ids, n) if steps is None else steps)
+        lengths[new] = list(map(len, single))
+        ends = np.cumsum(lengths)
+        place = np.arange(ends[-1])
+        counts = self.steps.take(place + np.repeat(starts - ends + lengths, lengths), mode="clip").astype(np.int64)
+        own = np.zeros(len(ids), bool)
+        own[new] = True
+        counts[np.repeat(own, lengths)] = np.frombuffer(b"".join(single), "i1")
+        counts += np.repeat(np.arange(len(ids)), lengths)
         return np.diff(counts, prepend=0).astype("i1").tobytes()
 
     def around_special(self, text: str, special: str) -> bytes:

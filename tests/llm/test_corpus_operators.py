@@ -87,6 +87,15 @@ def test_token_counts_of_every_prefix():
         assert len(counter.encode(text)) == 4 * count(text)
 
 
+def test_token_counts_of_odd_neighbours():
+    rng, counter = random.Random(5), bpe.PrefixCounter(tokenizer_json())
+    parts = ["a", "the", " ", "  ", "\n", "\t", "é", "日本", "'s", "'", "12", " 3", ".", "\u3000", "ing", " th", "😀", "\x1f", "\x85", "<|endoftext|>"]
+    for _ in range(400):
+        text = "".join(rng.choices(parts, k=rng.randint(0, 20)))
+        counts = np.frombuffer(counter.prefixes(text), "i1").cumsum().tolist()
+        assert counts == [len(counter.tokenizer.encode(text[: n + 1], add_special_tokens=False).ids) for n in range(len(text))]
+
+
 def test_prefix_questions(docs):
     table = token_counts.prefix_counts(docs, tokenizer_json()).where("n_tokens > 10")
     row = table.select("n_tokens", "n_chars", token_counts.tokens_before("changes", "n_chars").alias("all"),
