@@ -83,6 +83,24 @@ def current_station_register(raw: DataFrame, state: str = STATE) -> DataFrame:
     return out.withColumn("dat_publicacao", parse_yyyymmdd(F.col("dat_publicacao"))).select(*REGISTER_OUT)
 
 
+VERSION_FIELDS = ["nom_razao_social", "nom_fantasia", "nom_municipio", "dsc_situacao", "nom_bandeira"]
+
+
+def station_register_history(raw: DataFrame, state: str = STATE) -> DataFrame:
+    """Versions of each station's name, city, status and brand, with the dates they held.
+
+    A weekly file starts a new version when one of these fields differs from the station's previous
+    file. Of several lines of a station in one file, the smallest counts."""
+    lines = cut_fixed_width(raw, "linha", REGISTER_LAYOUT, keep=["arquivo", "linha"])
+    lines = lines.where((F.col("sig_uf") == state) & F.col("num_cnpj").isNotNull())
+    weekly = lines.groupBy("num_cnpj", "arquivo").agg(F.min_by(F.struct(*VERSION_FIELDS), "linha").alias("now"))
+    files = Window.partitionBy("num_cnpj").orderBy("arquivo")
+    starts = weekly.withColumn("before", F.lag("now").over(files)).where(~F.col("now").eqNullSafe(F.col("before")))
+    dated = starts.withColumn("valid_from", parse_yyyymmdd(F.regexp_extract("arquivo", r"([0-9]{8})\.txt$", 1)))
+    return dated.select("num_cnpj", F.row_number().over(files).alias("versao"), "valid_from",
+                        F.lead("valid_from").over(files).alias("valid_to"), "now.*")
+
+
 def known_stations(raw_register: DataFrame, state: str = STATE) -> DataFrame:
     """Distinct tax ids of stations with any register line of the state."""
     return state_register(raw_register, state).select("num_cnpj").where(F.col("num_cnpj").isNotNull()).distinct()
@@ -291,6 +309,10 @@ def parse_station_register_job(spark: SparkSession, base: str) -> DataFrame:
     return parse_station_register(read_table(spark, base, "postos_cadastro"))
 
 
+def station_register_history_job(spark: SparkSession, base: str) -> DataFrame:
+    return station_register_history(read_table(spark, base, "postos_cadastro"))
+
+
 def current_station_register_job(spark: SparkSession, base: str) -> DataFrame:
     return current_station_register(read_table(spark, base, "postos_cadastro"))
 
