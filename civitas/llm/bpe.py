@@ -130,7 +130,7 @@ class PrefixCounter(Encoder):
         if len(known) > CACHED:
             self.forget()
             known = self.known
-        elif len(known) > self.arranged * 1.2 + 1000:
+        elif len(known) > self.arranged * 1.5 + 1000:
             self.arrange()
         array = np.array(ids, np.int64)
         # before a space, one visible character is as good as another
