@@ -256,10 +256,42 @@ def with_line_key(lines: DataFrame, fields: list[str] | None = None) -> DataFram
     return lines.withColumn("_line_key", F.sha2(F.to_json(F.struct(*(fields or lines.columns))), 256))
 
 
-def station_products_job(spark: SparkSession, base: str) -> DataFrame:
-    """Product lines of the state's stations, each once per weekly file."""
-    lines = station_products(read_table(spark, base, "produtos_postos"), known_stations(read_table(spark, base, "postos_cadastro")))
-    return lines.select("arquivo", *[name for name, _ in PRODUCT_LAYOUT]).distinct()
+def with_load_period(lines: DataFrame, run_ts: dt.datetime, period: tuple | None = None) -> DataFrame:
+    """Add the load time and the period of each line's file: ``period``, or else the week that ends
+    on the day in the file name."""
+    week_end = F.try_to_date(F.regexp_extract("arquivo", r"_(\d{8})\.", 1), "yyyyMMdd")
+    start, end = map(F.lit, period) if period else (F.date_sub(week_end, 6), week_end)
+    return lines.withColumn("dt_carga", F.lit(run_ts).cast("timestamp")) \
+        .withColumn("dt_inicio_periodo", start.cast("date")).withColumn("dt_fim_periodo", end.cast("date"))
+
+
+def product_writes(raw_lines: DataFrame, stations: DataFrame, target: str, run_ts: dt.datetime, load_id: str,
+                   period: tuple | None = None) -> list:
+    """Writes (for ``run_writes``) that store every product line once per weekly file: lines of known
+    stations in ``produtos``, all others with the reason in ``produtos_rejeitados``."""
+    key = ["arquivo", *[name for name, _ in PRODUCT_LAYOUT]]
+    accepted = with_line_key(station_products(raw_lines, stations), key)
+    rejected = cut_fixed_width(raw_lines, "linha", PRODUCT_LAYOUT, keep=["arquivo"]) \
+        .join(maybe_broadcast(stations.select("num_cnpj").distinct()), "num_cnpj", "left_anti") \
+        .withColumn("reason", F.when(F.col("num_cnpj").isNull(), "unparsed_line").otherwise("unknown_station"))
+    return [
+        lambda: sink.insert_missing_into(with_load_period(accepted, run_ts, period), f"{target}/produtos",
+                                         ["_line_key"], load_id),
+        lambda: sink.insert_missing_into(with_load_period(with_line_key(rejected, key), run_ts, period),
+                                         f"{target}/produtos_rejeitados", ["_line_key"], load_id)]
+
+
+def station_products_job(spark: SparkSession, base: str, target: str | None = None,
+                         run_ts: dt.datetime | None = None) -> DataFrame:
+    """Product lines of the state's stations, each once per weekly file. They are stored below
+    ``target`` (a fresh folder when not given) with load time and period, and so are rejected lines."""
+    from civitas.plans.procurement import new_load_id
+
+    run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    raw, stations = read_table(spark, base, "produtos_postos"), known_stations(read_table(spark, base, "postos_cadastro"))
+    sink.run_writes(product_writes(raw, stations, target or new_run_dir(spark, "station_products"), run_ts,
+                                   new_load_id(run_ts)))
+    return station_products(raw, stations).select("arquivo", *[name for name, _ in PRODUCT_LAYOUT]).distinct()
 
 
 def fuel_station_load(raw_register: DataFrame, prices: DataFrame, target: str, run_ts: dt.datetime,
@@ -273,11 +305,7 @@ def fuel_station_load(raw_register: DataFrame, prices: DataFrame, target: str, r
 
     load_id = new_load_id(run_ts)
     spark = raw_register.sparkSession
-    # weekly files are named after the last day of their week
-    week_end = F.try_to_date(F.regexp_extract("arquivo", r"_(\d{8})\.", 1), "yyyyMMdd")
-    start, end = map(F.lit, period) if period else (F.date_sub(week_end, 6), week_end)
-    lines = state_register(raw_register).withColumn("dt_carga", F.lit(run_ts).cast("timestamp")) \
-        .withColumn("dt_inicio_periodo", start.cast("date")).withColumn("dt_fim_periodo", end.cast("date"))
+    lines = with_load_period(state_register(raw_register), run_ts, period)
     unparsed = parse_station_register(raw_register).where(F.col("num_cnpj").isNull() | F.col("sig_uf").isNull())
     keyed_lines = with_line_key(lines, ["arquivo", *[name for name, _ in REGISTER_LAYOUT]])
     # the register comes first (prices, products and sanctions keep only stations it stores);
@@ -293,8 +321,7 @@ def fuel_station_load(raw_register: DataFrame, prices: DataFrame, target: str, r
                                          f"{target}/precos", ["seq_preco_posto"], load_id),
         lambda: sink.insert_missing_into(with_line_key(rejected), f"{target}/precos_rejeitados", ["_line_key"], load_id)]
     if products is not None:
-        writes.append(lambda: sink.insert_missing_into(station_products(products, stored), f"{target}/produtos",
-                                                       ["seq_produto_posto"], load_id))
+        writes += product_writes(products, stored, target, run_ts, load_id, period)
     if sanctions is not None:
         writes.append(lambda: sink.insert_missing_into(station_sanctions(sanctions, stored), f"{target}/processos",
                                                        ["seq_processo_posto"], load_id))
@@ -354,9 +381,12 @@ def approx_price_quantiles_job(spark: SparkSession, base: str) -> DataFrame:
 
 def fuel_station_load_job(spark: SparkSession, base: str, target: str | None = None,
                           run_ts: dt.datetime | None = None) -> DataFrame:
+    """Weekly load of the register, the prices and, where their file has arrived, the products."""
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    arrived = sink.exists(spark, f"{base.rstrip('/')}/produtos_postos.parquet")
     return fuel_station_load(read_table(spark, base, "postos_cadastro"), read_table(spark, base, "precos_postos"),
-                             target or new_run_dir(spark, "fuel_stations"), run_ts)
+                             target or new_run_dir(spark, "fuel_stations"), run_ts,
+                             products=read_table(spark, base, "produtos_postos") if arrived else None)
 
 
 def extract_period(messages: DataFrame, sender: str) -> DataFrame:

@@ -164,6 +164,32 @@ def test_fuel_load_rerun_adds_nothing(spark, sf0001, tmp_path):
     assert n_prices == fuel.station_prices(prices, raw)[0].count()
 
 
+def test_product_lines_are_stored_once_per_file_and_failures_logged(spark, tmp_path):
+    # made-up stations and lines: one product delivered in two files, an unknown station, a line without station
+    register = f"{'1' * 14}{' ' * 1216}RJ"
+    line = lambda seq, cnpj: f"{seq:010d}{cnpj:14}{'7':10}GASOLINA"
+    first, second = "produto_posto_20240107.txt", "produto_posto_20240114.txt"
+    data = [(first, line(1, "1" * 14)), (first, line(1, "1" * 14)), (second, line(1, "1" * 14)),
+            (second, line(2, "2" * 14)), (second, line(3, "")), (second, None)]
+    base = str(tmp_path / "in")
+    spark.createDataFrame([("posto_dados_cadastrais_20240107.txt", register)], "arquivo string, linha string") \
+        .write.parquet(f"{base}/postos_cadastro.parquet")
+    spark.createDataFrame(data, "arquivo string, linha string").write.parquet(f"{base}/produtos_postos.parquet")
+    spark.createDataFrame([], ", ".join(f"{c} {'long' if c == 'seq_preco_posto' else 'string'}" for c in fuel.PRICE_OUT)) \
+        .write.parquet(f"{base}/precos_postos.parquet")
+    for job in (fuel.station_products_job, fuel.fuel_station_load_job):
+        target = str(tmp_path / job.__name__)
+        for days in (0, 7):  # the second run adds nothing
+            job(spark, base, target, RUN + dt.timedelta(days=days))
+        stored = sink.read_all(spark, f"{target}/produtos").orderBy("arquivo").collect()
+        assert [(r.arquivo, r.dt_carga, r.dt_inicio_periodo, r.dt_fim_periodo) for r in stored] == [
+            (first, RUN, dt.date(2024, 1, 1), dt.date(2024, 1, 7)), (second, RUN, dt.date(2024, 1, 8), dt.date(2024, 1, 14))]
+        failed = sink.read_all(spark, f"{target}/produtos_rejeitados").collect()
+        assert sorted((r.seq_produto_posto or "", r.reason) for r in failed) == [
+            ("", "unparsed_line"), ("0000000002", "unknown_station"), ("0000000003", "unparsed_line")]
+    assert fuel.station_products_job(spark, base).count() == 2
+
+
 def test_item_stream_restart_neither_loses_nor_double_counts(spark, sf001, tmp_path):
     source = tmp_path / "arrivals"
     items = spark.read.parquet(f"{sf001}/itens_contratos.parquet")
