@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from civitas.llm.corpus import documents, texts
 
 K1, B = 1.2, 0.75
-#: Share of an item's own score from which it is retrieved, and of its triples to be found.
+#: Share of an item's own score from which it is retrieved, and of its triples or words to be found.
 LEAST_SCORE, LEAST_OVERLAP = 0.6, 0.6
 #: Items in a block, and in one index; more items take several indexes, used one after another.
 BLOCK, INDEX_ITEMS = 32, 50_000
@@ -38,6 +38,18 @@ def triples(words: list[str]) -> set[tuple[str, ...]]:
     return {tuple(words[n : n + 3]) for n in range(max(1, len(words) - 2))} if words else set()
 
 
+def in_order(part: np.ndarray, passage: np.ndarray) -> float:
+    """Share of ``part`` left in the stretch of ``passage`` most like it; each word changed, missing or
+    added there costs one."""
+    place = np.arange(len(passage) + 1)
+    edits = np.zeros(len(place), int)
+    for term in part:
+        now = edits + 1
+        now[1:] = np.minimum(now[1:], edits[:-1] + (passage != term))
+        edits = np.minimum.accumulate(now - place) + place
+    return 1 - int(edits.min()) / len(part)
+
+
 def entries(terms: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For all entries of ``terms`` in an array that ``start`` divides by term: which of the terms, and
     the place."""
@@ -115,7 +127,13 @@ class Index:
                     there[n] = triples(words[start : start + self.passage])
                 own_words = self.words[item]
                 middle = (len(own_words) + 1) // 2
-                overlaps = [len(p & there[n]) / len(p) if p else 1.0 for p in map(triples, (own_words[:middle], own_words[middle:]))]
+                overlaps = []
+                for part in own_words[:middle], own_words[middle:]:
+                    own_triples = triples(part)
+                    share = len(own_triples & there[n]) / len(own_triples) if part else 1.0
+                    if share < LEAST_OVERLAP:
+                        share = max(share, in_order(np.array([self.term[w] for w in part]), terms[start : start + self.passage]))
+                    overlaps.append(share)
                 if min(overlaps) >= LEAST_OVERLAP and (item not in best or score > best[item][2]):
                     best[item] = (self.ids[item], start, score, *overlaps)
         yield from best.values()

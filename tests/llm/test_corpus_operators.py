@@ -168,6 +168,15 @@ def test_benchmark_items_are_found_in_long_texts(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(n, n) for n in range(40)}
 
 
+def test_short_benchmark_items_are_found_with_any_word_changed():
+    words = [f"w{n}" for n in range(15)]
+    index = decontaminate.Index([(1, " ".join(words))] + [(n, f"other{n} item{n} text{n}") for n in range(2, 40)])
+    for n in range(15):
+        edited = " ".join(["before"] * 30 + words[:n] + ["changed"] + words[n + 1 :] + ["after"] * 30)
+        assert [hit[0] for hit in index.search(edited)] == [1]
+    assert not list(index.search(" ".join(f"{w} between them" for w in words)))
+
+
 def test_personal_data_equals_plain_patterns(spark):
     # made-up addresses and numbers
     data = [(1, "a.b@c.de_f@g.hi x@y 1.2.3.4.5.6.7.8 300.1.1.1 007.1.1.255"), (2, "4539 1488 0343 6467, 4539148803436468 +1 (456) 555-2186 x +12"),
