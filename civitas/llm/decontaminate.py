@@ -12,13 +12,14 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.llm.corpus import documents, texts
+from civitas.llm.corpus import documents, stored, texts
 
 K1, B = 1.2, 0.75
 #: Share of an item's own score from which it is retrieved, and of its triples or words to be found.
@@ -58,10 +59,22 @@ def entries(terms: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return row, np.arange(len(row)) + (start[terms] - np.cumsum(length) + length)[row]
 
 
+class Corpus(NamedTuple):
+    """All items: their number, mean and greatest length in words, and in how many each word occurs."""
+
+    items: int
+    mean: float
+    longest: int
+    frequency: dict[str, int]
+
+
 class Index:
-    """BM25 postings of items with upper bounds by term and by block of items."""
+    """BM25 postings of items with upper bounds by term and by block of items.
+
+    ``corpus`` describes all items where these are only a part of them, so that an item's score does
+    not depend on the part it is in."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], corpus: Corpus | None = None):
         self.ids = [i for i, _ in items]
         self.words = [words_of(text) for _, text in items]
         self.term: dict[str, int] = {}
@@ -69,21 +82,23 @@ class Index:
         terms = np.array([t for c in counts for t in c], int)
         item = np.repeat(np.arange(len(items)), [len(c) for c in counts])
         times = np.array([n for c in counts for n in c.values()], float)
-        frequency = np.bincount(terms, minlength=len(self.term))
+        own = np.bincount(terms, minlength=len(self.term))
         length = np.array([len(w) for w in self.words], float)
-        weight = np.log1p((len(items) - frequency + 0.5) / (frequency + 0.5))[terms] * times * (K1 + 1)
-        weight /= times + K1 * (1 - B + B * length[item] / max(1.0, length.mean()))
+        corpus = corpus or Corpus(len(items), length.mean(), int(length.max()), dict(zip(self.term, own.tolist())))
+        frequency = np.array([corpus.frequency[w] for w in self.term], float)
+        weight = np.log1p((corpus.items - frequency + 0.5) / (frequency + 0.5))[terms] * times * (K1 + 1)
+        weight /= times + K1 * (1 - B + B * length[item] / max(1.0, corpus.mean))
         weight /= np.bincount(item, weight, len(items))[item]
         order = np.lexsort((item, terms))
         self.item, self.weight = item[order], weight[order]
-        self.start = np.append(0, np.cumsum(frequency))
+        self.start = np.append(0, np.cumsum(own))
         # the most that a term adds to any item of a block, and to any item at all
         pair = terms[order] * (len(items) // BLOCK + 1) + self.item // BLOCK
         first = np.flatnonzero(np.diff(pair, prepend=-1))
         self.block, self.block_most = self.item[first] // BLOCK, np.maximum.reduceat(self.weight, first)
         self.block_start = np.searchsorted(first, self.start)
         self.most = np.maximum.reduceat(self.weight, self.start[:-1])
-        self.passage = 2 * max(64, int(length.max()))
+        self.passage = 2 * max(64, corpus.longest)
 
     def retrieve(self, passage: np.ndarray, terms: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All (passage, item, score) that reach the threshold, for ``n`` passages.
@@ -149,18 +164,38 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     items = items.where("item_id IS NOT NULL AND trim(text) <> ''").select(F.col("item_id").cast("long"), "text").distinct()
     shards = -(-items.count() // INDEX_ITEMS)
     found = docs.sparkSession.createDataFrame([], HITS)
+    items = items.withColumn("shard", F.pmod(F.xxhash64("item_id"), F.lit(shards)))
+    total, frequency = item_statistics(items) if shards > 1 else (None, None)
     for shard in range(shards):
-        part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(shards)) == shard).orderBy("item_id", "text").collect()
+        part = items.where(F.col("shard") == shard).orderBy("item_id", "text").select("item_id", "text").collect()
         if part:
-            found = found.union(search_index(rows, [tuple(r) for r in part]))
+            corpus = None
+            if shards > 1:
+                own = frequency.where(F.array_contains("shards", F.lit(shard).cast("long"))).select("word", "uses")
+                corpus = Corpus(*total, dict(map(tuple, own.collect())))
+            found = found.union(search_index(rows, [tuple(r) for r in part], corpus))
     return found
 
 
-def search_index(rows: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
-    index = rows.sparkSession.sparkContext.broadcast(items)  # about INDEX_ITEMS items at most
+def item_statistics(items: DataFrame) -> tuple[tuple[int, float, int], DataFrame]:
+    """Number, mean and greatest length of all items, and for each word (``word``) in how many items it
+    occurs (``uses``) and in which ``shards``."""
+    @F.pandas_udf("array<string>")
+    def split(text: pd.Series) -> pd.Series:
+        return text.map(words_of)
+
+    words = items.select("shard", split("text").alias("words"))
+    total = words.agg(F.count("words"), F.avg(F.size("words")), F.max(F.size("words"))).first()
+    uses = words.select("shard", F.explode(F.array_distinct("words")).alias("word")).groupBy("word")
+    return tuple(total), stored(uses.agg(F.count("shard").alias("uses"), F.collect_set("shard").alias("shards")), "item_words")
+
+
+def search_index(rows: DataFrame, items: list[tuple[int, str]], corpus: Corpus | None = None) -> DataFrame:
+    index = rows.sparkSession.sparkContext.broadcast((items, corpus and tuple(corpus)))  # about INDEX_ITEMS items at most
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = Index(index.value)
+        items, corpus = index.value
+        own = Index(items, corpus and Corpus(*corpus))
         for batch in batches:
             yield pd.DataFrame([(doc_id, *hit) for doc_id, text in zip(batch.doc_id, batch.text) for hit in own.search(text)],
                                columns=[c.split()[0] for c in HITS.split(", ")])

@@ -177,6 +177,17 @@ def test_short_benchmark_items_are_found_with_any_word_changed():
     assert not list(index.search(" ".join(f"{w} between them" for w in words)))
 
 
+def test_benchmark_scores_do_not_depend_on_the_number_of_indexes(spark, monkeypatch):
+    rng = random.Random(8)
+    items = [(n, " ".join(f"w{int(rng.paretovariate(0.5)) % 500}" for _ in range(rng.randint(8, 90)))) for n in range(60)]
+    docs = spark.createDataFrame([(n, f"before {t.rsplit(' ', 3)[0]} after " * 3) for n, t in items], "doc_id long, text string")
+    table = spark.createDataFrame(items, "item_id long, text string")
+    hits = lambda: {(r.doc_id, r.item_id, r.first_word, round(r.score, 9)) for r in decontaminate.find_items(docs, table).collect()}
+    whole = hits()
+    monkeypatch.setattr(decontaminate, "INDEX_ITEMS", 20)
+    assert len(whole) >= 50 and hits() == whole
+
+
 def test_personal_data_equals_plain_patterns(spark):
     # made-up addresses and numbers
     data = [(1, "a.b@c.de_f@g.hi x@y 1.2.3.4.5.6.7.8 300.1.1.1 007.1.1.255"), (2, "4539 1488 0343 6467, 4539148803436468 +1 (456) 555-2186 x +12"),
