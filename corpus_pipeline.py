@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from civitas.llm import decontaminate, jaccard_join, line_dedup, packing, quality
 from civitas.llm.corpus import documents, stored, tokenizer_json
+from civitas.operators.relational import first_per_key
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -25,7 +26,14 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near duplicates."""
+    """Keep one document, that with the smallest id, of each group of near duplicates.
+
+    Of rows with the same id only the one whose text sorts last is kept (so one with text, if any) and
+    compared with others; rows without id all stay."""
+    repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
+    if not repeated.isEmpty():
+        once = first_per_key(docs.where("doc_id IS NOT NULL"), "doc_id", "text", descending=True)
+        docs = stored(once.unionByName(docs.where("doc_id IS NULL")), "documents")
     others = jaccard_join.near_duplicates(docs).where("component_id < doc_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 

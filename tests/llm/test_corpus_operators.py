@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from civitas.llm import (bpe, decontaminate, fingerprints, jaccard_join, line_dedup, packing, personal_data, quality,
                          secrets, substring_dedup, token_counts)
 from civitas.llm.components import components
@@ -56,6 +57,13 @@ def test_jaccard_join_equals_all_pairs(docs, rows):
     assert found == {d: (len(sets[d]), group[d]) for d in sets}
 
 
+def test_repeated_rows_of_a_document_are_kept_once(spark):
+    data = [(2, "a text of its own here"), (2, "a text of its own here"), (3, "a text of its own here"),
+            (4, "something else is written there"), (4, None), (5, "one more"), (None, "no id"), (None, "no id")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(data, "doc_id long, text string"), "")
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, "no id")] * 2 + [(n, t) for n, t in (data[0], data[3], data[5])]
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(n, n + 1) for n in range(20)] + [(100, n) for n in range(101, 140)] + [(5, 5)]
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
