@@ -120,7 +120,8 @@ def scan(docs: DataFrame, phrases: dict[str, list[str]] = PHRASES, notices: dict
             out = pd.DataFrame(rows, columns=["n_base", "first_word", "last_word", "base_labels", "labels", "score"])
             yield out.astype({"first_word": "Int64", "last_word": "Int64"}).assign(doc_id=batch["doc_id"], key=batch["key"])
 
-    quoting = keyed.join(stretches, ["doc_id", "key"]).dropDuplicates(["doc_id", "key"])
+    # once written, the few stretches have a known size, and texts need not be moved to meet them
+    quoting = keyed.join(stored(stretches, "license-stretches"), ["doc_id", "key"]).dropDuplicates(["doc_id", "key"])
     results = quoting.mapInPandas(verified, "doc_id long, key long, n_base long, first_word long, last_word long, "
                                             "base_labels array<string>, labels array<string>, score double")
     none = F.array().cast("array<string>")
