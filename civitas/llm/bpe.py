@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import json
 import os
+import re
 
 import numpy as np
 
 #: How byte-level BPE splits text before it merges bytes.
 PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: The fast library gives up on a million white-space characters in a row; half as many are left to the tokenizer.
+LONG_SPACE = 500_000
 #: So many results are kept by a worker.
 CACHED = 800_000
 
@@ -40,12 +43,16 @@ class Encoder:
         ranks = {bytes([self.letters[c] for c in t]): n for t, n in self.vocabulary.items() if t not in self.special}
         self.fast = Encoding("bytes", pat_str=PIECE, mergeable_ranks=ranks, special_tokens={})
 
+    def ids(self, text: str) -> list[int]:
+        """The ids of a text without the string of a special token."""
+        if len(text) >= LONG_SPACE and any(m.end() - m.start() >= LONG_SPACE for m in re.finditer(r"\s+", text)):
+            return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return self.fast.encode_ordinary(text)
+
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
-        if any(s in text for s in self.special):
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        else:
-            ids = self.fast.encode_ordinary(text)
+        special = any(s in text for s in self.special)
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids if special else self.ids(text)
         return np.array(ids, "<u4").tobytes()
 
 
@@ -124,7 +131,7 @@ class PrefixCounter(Encoder):
         for special in self.special:
             if special in text:
                 return self.around_special(text, special)
-        ids, known = self.fast.encode_ordinary(text), self.known
+        ids, known = self.ids(text), self.known
         if not ids:
             return b""
         if len(known) > CACHED:

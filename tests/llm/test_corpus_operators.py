@@ -111,6 +111,17 @@ def test_prefix_questions(docs):
     assert row["all"] == row.n_tokens and row.whole == row.n_chars
 
 
+@pytest.mark.parametrize("text", ["a" + " " * 1_200_000 + "b", "x " + " \n\t" * 400_000])
+def test_very_long_white_space(text):
+    counter = bpe.PrefixCounter(tokenizer_json())
+    ids = counter.tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(counter.encode(text), "<u4").tolist() == ids
+    assert counter.tokenizer.decode(ids, skip_special_tokens=False) == text
+    changes = np.frombuffer(counter.prefixes(text), "i1").astype(int)
+    assert len(changes) == len(text) and changes.sum() == len(ids)
+    assert changes[:1000].sum() == len(counter.tokenizer.encode(text[:1000], add_special_tokens=False).ids)
+
+
 def test_packing_is_a_round_trip(docs, rows):
     pieces = sorted(packing.pack(docs, tokenizer_json(), window=64).collect(), key=lambda r: (r.doc_id, r.start))
     encoder = bpe.Encoder(tokenizer_json())
