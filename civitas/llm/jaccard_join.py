@@ -29,9 +29,9 @@ from civitas.llm.corpus import documents, stored, texts
 from civitas.llm.words import word_hashes
 
 SHINGLE, SIMILARITY = 5, 75  # words; per cent
-#: Documents from which the order of common shingles is taken, and shingles in that order. Any order
-#: gives right results; with common shingles last, the regions stay small.
-SAMPLED, COMMON = 10_000, 200_000
+#: Classes of shingles that are counted, and counts that are added up together. Shingles are ordered by
+#: the counts. Any order gives right results; with common shingles last, the regions stay small.
+BUCKETS, PIECE = 2**20, 2**12
 #: Pivots of a region in each round after the first, and members compared with a pivot by one task.
 PIVOTS, TOGETHER = 1_000, 500
 #: Sketches have so many numbers of 64 bits.
@@ -59,17 +59,30 @@ def similarity(a: np.ndarray, b: np.ndarray) -> tuple[bool, float]:
     return 100 * both >= SIMILARITY * either, 1 - both / either
 
 
-def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that occur repeatedly in a sample of documents, sorted, and how often."""
-    @F.pandas_udf("array<long>")
-    def all_shingles(text: pd.Series) -> pd.Series:
-        return text.map(shingles)
+def shingle_counts(docs: DataFrame) -> np.ndarray:
+    """In how many documents the shingles of each of BUCKETS classes occur, over all documents.
 
-    share = min(1.0, SAMPLED / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = (sample.select(F.explode(all_shingles("text")).alias("shingle")).groupBy("shingle").count()
-            .where("count > 1").orderBy(F.desc("count"), "shingle").limit(COMMON).toPandas().sort_values("shingle"))
-    return rows["shingle"].to_numpy(np.int64), rows["count"].to_numpy(np.int64)
+    Every task counts its own documents in an array of fixed size; Spark adds the arrays piece by piece."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(BUCKETS, "<u4")
+        for batch in batches:
+            for text in batch["text"]:
+                np.add.at(counts, shingles(text) & (BUCKETS - 1), 1)
+        pieces = counts.reshape(-1, PIECE)
+        used = np.flatnonzero(pieces.any(axis=1))
+        yield pd.DataFrame({"piece": used, "counts": [pieces[n].tobytes() for n in used]})
+
+    def add(pieces: pd.DataFrame) -> pd.DataFrame:
+        total = np.zeros(PIECE, "<u4")
+        for counts in pieces["counts"]:
+            total += np.frombuffer(counts, "<u4")
+        return pd.DataFrame({"piece": pieces["piece"][:1], "counts": [total.tobytes()]})
+
+    schema = "piece int, counts binary"
+    out = np.zeros((BUCKETS // PIECE, PIECE), "<u4")
+    for piece, counts in docs.select("text").mapInPandas(count, schema).groupBy("piece").applyInPandas(add, schema).collect():
+        out[piece] = np.frombuffer(counts, "<u4")
+    return out.ravel()
 
 
 def profiles(docs: DataFrame) -> DataFrame:
@@ -78,21 +91,17 @@ def profiles(docs: DataFrame) -> DataFrame:
 
     A sketch has one bit for each of 1,024 classes of shingles: whether the set has an odd number of
     them. Two sketches differ in no more bits than the sets differ in shingles."""
-    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
+    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs))
 
     @F.pandas_udf("size long, same binary, rarest array<long>, sketch array<long>")
     def profile(text: pd.Series) -> pd.DataFrame:
-        known, times = common.value
-
         def of(one: str) -> tuple[int, bytes, np.ndarray, np.ndarray]:
             own = shingles(one)
             size = len(own)
             odd = np.bincount(own & (64 * SKETCH - 1), minlength=64 * SKETCH) & 1
             same = hashlib.blake2b(own.tobytes(), digest_size=16).digest()
             keep = size - -(-SIMILARITY * size // 100) + 1 if size else 0
-            if len(known):
-                at = np.minimum(np.searchsorted(known, own), len(known) - 1)
-                own = own[np.argsort(np.where(known[at] == own, times[at], 0), kind="stable")]
+            own = own[np.argsort(counts.value[own & (BUCKETS - 1)], kind="stable")]
             return size, same, own[:keep], np.packbits(odd.astype(bool)).view(np.int64)
 
         return pd.DataFrame([of(one) for one in text], columns=["size", "same", "rarest", "sketch"])
