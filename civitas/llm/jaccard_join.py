@@ -148,12 +148,14 @@ def sketches_fit() -> Column:
 
 def linked_sets(sets: DataFrame, docs: DataFrame) -> DataFrame:
     """``node`` and ``component`` of all documents of ``sets`` (profiles) that are linked with another."""
-    postings = sets.select(F.explode("rarest").alias("shingle"), "doc_id", "size")
-    first = F.min(F.struct("doc_id", "size"))
-    shared = (postings.groupBy("shingle").agg(first.alias("first"), F.max("doc_id").alias("last")).where("first.doc_id < last")
-              .select("shingle", F.col("first.doc_id").alias("pivot"), F.col("first.size").alias("pivot_size")))
+    # these rows are by far the most numerous ones, so they carry ids alone; sizes follow for the pairs
+    postings = sets.select(F.explode("rarest").alias("shingle"), "doc_id")
+    shared = (postings.groupBy("shingle").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
+              .where("pivot < last").select("shingle", "pivot"))
     regions = stored(postings.join(shared, "shingle").where("doc_id <> pivot"), "regions")
-    found = stored(measured(stored(regions.where(sizes_fit()).select("pivot", "doc_id").distinct(), "pairs"), docs), "distances")
+    pairs = (regions.select("pivot", "doc_id").distinct().join(sets.select("doc_id", "size"), "doc_id")
+             .join(sets.select(F.col("doc_id").alias("pivot"), F.col("size").alias("pivot_size")), "pivot").where(sizes_fit()))
+    found = stored(measured(stored(pairs.select("pivot", "doc_id"), "pairs"), docs), "distances")
     links = found.where("linked").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
     labels = components(links)
     # what is left: members of regions that are not all in one component
