@@ -524,6 +524,124 @@ WHERE r.tp_form = 'cnes'
 """
 
 
+# ---------------------------------------------------------------- markets, network and values
+
+_BRANDS = f"""{_CUT_CTE},
+weekly AS (
+  SELECT num_cnpj, arquivo, arg_min(struct_pack(a := nom_razao_social, b := nom_fantasia, c := nom_municipio,
+         d := dsc_situacao, brand := nom_bandeira), linha) AS now
+  FROM cut WHERE sig_uf = 'RJ' AND num_cnpj IS NOT NULL GROUP BY 1, 2),
+steps AS (SELECT *, lag(now) OVER (PARTITION BY num_cnpj ORDER BY arquivo) AS before FROM weekly),
+versions AS (
+  SELECT num_cnpj, now.brand AS nom_bandeira, {_ymd("regexp_extract(arquivo, '([0-9]{8})[.]txt$', 1)")} AS valid_from
+  FROM steps WHERE before IS NULL OR now IS DISTINCT FROM before)"""
+
+PRICES_BY_BRAND_SQL = f"""
+WITH {_TYPED_PRICES}, {_BRANDS},
+credited AS (
+  SELECT t.*, {_label('t.nom_produto')} AS produto, v.nom_bandeira, row_number() OVER (PARTITION BY t.seq_preco_posto ORDER BY
+         v.valid_from > t.dat_coleta, CASE WHEN v.valid_from <= t.dat_coleta THEN v.valid_from END DESC, v.valid_from) AS r
+  FROM typed t JOIN versions v ON v.num_cnpj = t.num_cnpj
+  WHERE upper(t.nom_tipo_operacao) = 'VENDA' AND t.dat_coleta IS NOT NULL AND t.val_coleta > 0)
+SELECT CAST(date_trunc('month', dat_coleta) AS DATE) AS mes, nom_bandeira, produto, count(*) AS records,
+       count(DISTINCT num_cnpj) AS stations, avg(CAST(val_coleta AS DOUBLE)) AS preco_medio,
+       min(val_coleta) AS preco_minimo, max(val_coleta) AS preco_maximo
+FROM credited WHERE r = 1 GROUP BY 1, 2, 3
+"""
+
+WEEKLY_DISTRIBUTION_PRICES_SQL = f"""
+WITH {_TYPED_PRICES}, {_CUT_CTE},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY num_cnpj ORDER BY arquivo DESC, linha ASC) AS r FROM cut WHERE sig_uf = 'RJ'),
+rows_ AS (
+  SELECT CAST(date_trunc('week', t.dat_coleta) AS DATE) AS week, c.nom_municipio AS city, {_label('t.nom_produto')} AS product,
+         upper(t.nom_tipo_operacao) AS operation, t.num_cnpj, CAST(t.val_coleta AS DOUBLE) AS p
+  FROM typed t JOIN ranked c ON c.num_cnpj = t.num_cnpj AND c.r = 1 WHERE t.dat_coleta IS NOT NULL AND t.val_coleta > 0),
+sales AS (SELECT week, city, product, avg(p) AS mean FROM rows_ WHERE operation = 'VENDA' GROUP BY 1, 2, 3),
+bought AS (
+  SELECT week, city, product, count(DISTINCT num_cnpj) AS n, avg(p) AS mean, stddev_samp(p) AS sd, min(p) AS low, max(p) AS high
+  FROM rows_ WHERE operation = 'COMPRA' GROUP BY 1, 2, 3)
+SELECT b.week AS data_inicial, CAST(b.week + INTERVAL 6 DAY AS DATE) AS data_final, b.city AS municipio, b.product AS produto,
+       n AS numero_de_postos, b.mean AS preco_medio_distribuicao, sd AS desvio_padrao_distribuicao, low AS preco_minimo_distribuicao,
+       high AS preco_maximo_distribuicao, round(s.mean - b.mean, 6) AS margem_media_revenda
+FROM bought b LEFT JOIN sales s ON s.week = b.week AND s.city IS NOT DISTINCT FROM b.city AND s.product IS NOT DISTINCT FROM b.product
+"""
+
+FACILITY_SUBTYPES_SQL = """
+WITH months AS (SELECT row_number() OVER () AS n, co_unidade, competencia FROM estabelecimentos WHERE co_estado_gestor = 33),
+ranked AS (
+  SELECT m.*, c.competencia AS snapshot, c.co_tipo_unidade, c.co_sub_tipo_unidade,
+         row_number() OVER (PARTITION BY m.n ORDER BY c.competencia DESC NULLS LAST) AS r
+  FROM months m LEFT JOIN complementos_estab c
+    ON c.co_unidade = m.co_unidade AND c.competencia <= m.competencia AND c.co_tipo_unidade IS NOT NULL)
+SELECT r.co_unidade, r.competencia, snapshot, r.co_tipo_unidade,
+       (SELECT min(descricao) FROM dominios_cnes d WHERE d.tabela = 'tbTipoUnidade' AND d.codigo = r.co_tipo_unidade) AS ds_tipo_unidade,
+       co_sub_tipo_unidade, (SELECT min(descricao) FROM listas_cnes l WHERE l.tabela = 'tbSubTipo' AND l.codigo_pai = r.co_tipo_unidade
+                             AND l.codigo = r.co_sub_tipo_unidade) AS ds_sub_tipo_unidade
+FROM ranked r WHERE r.r = 1
+"""
+
+_MEMBERS = """members AS (
+  SELECT co_municipio, co_unidade, competencia, co_area, seq_equipe, unnest(membros) AS m
+  FROM equipes_saude WHERE CAST(co_municipio AS VARCHAR) LIKE '33%')"""
+
+
+def _listed(name: str, code: str) -> str:
+    return f"(SELECT min(descricao) FROM listas_cnes l WHERE l.tabela = '{name}' AND l.codigo = {code})"
+
+
+FACILITY_STAFF_SQL = f"""
+WITH {_MEMBERS}
+SELECT co_municipio, co_unidade, competencia, co_area, seq_equipe, m.co_profissional_sus AS co_profissional_sus,
+       {_listed('profissionais', 'm.co_profissional_sus')} AS no_profissional, m.co_cbo AS co_cbo,
+       {_listed('tbAtividadeProfissional', 'm.co_cbo')} AS ds_atividade_profissional, {_listed('vinculo', 'm.ind_vinculacao')} AS ds_vinculo,
+       {_listed('cargo', 'm.ind_vinculacao')} AS ds_cargo, {_listed('contrato', 'm.ind_vinculacao')} AS ds_contrato,
+       m.ind_vinculacao AS ind_vinculacao, m.tp_sus_nao_sus AS tp_sus_nao_sus
+FROM members
+"""
+
+CONCURRENT_STAFF_SQL = f"""
+WITH {_MEMBERS}, people AS (
+  SELECT competencia, m.co_profissional_sus AS person, count(DISTINCT co_unidade) AS facilities, count(DISTINCT co_municipio) AS cities,
+         count(DISTINCT (co_municipio, co_area, seq_equipe)) AS teams, count(DISTINCT m.ind_vinculacao) AS links
+  FROM members WHERE m.co_profissional_sus IS NOT NULL GROUP BY 1, 2)
+SELECT competencia, person AS co_profissional_sus, {_listed('profissionais', 'person')} AS no_profissional, facilities, cities, teams, links
+FROM people WHERE facilities >= 2
+"""
+
+CITY_HEALTH_NETWORK_SQL = f"""
+WITH flags AS ({FACILITY_PUBLIC_FLAG_SQL}),
+counted AS (SELECT DISTINCT co_unidade, competencia, co_municipio_gestor FROM estabelecimentos
+            WHERE co_estado_gestor = 33 AND co_municipio_gestor IS NOT NULL),
+beds AS (SELECT c.competencia, c.co_municipio_gestor, sum(coalesce(b.qt_sus, 0)) AS n
+         FROM (SELECT DISTINCT * FROM leitos_estab) b JOIN counted c USING (co_unidade, competencia) GROUP BY 1, 2),
+active AS (SELECT c.competencia, c.co_municipio_gestor, t.membros FROM equipes_saude t JOIN counted c USING (co_unidade, competencia)
+           WHERE t.cd_tp_desativ IS NULL),
+teams AS (SELECT competencia, co_municipio_gestor, count(*) AS n FROM active GROUP BY 1, 2),
+people AS (SELECT competencia, co_municipio_gestor, count(DISTINCT m.co_profissional_sus) AS n
+           FROM (SELECT competencia, co_municipio_gestor, unnest(membros) AS m FROM active) GROUP BY 1, 2),
+cities AS (SELECT c.competencia, c.co_municipio_gestor, count(*) AS facilities, count(*) FILTER (f.tp_sus = 'Sim') AS public_facilities
+           FROM counted c JOIN flags f USING (co_unidade, competencia) GROUP BY 1, 2)
+SELECT competencia, co_municipio_gestor, (SELECT min(descricao) FROM dominios_cnes d WHERE d.tabela = 'municipios' AND d.codigo = co_municipio_gestor) AS nm_municipio,
+       facilities, public_facilities, CAST(coalesce(b.n, 0) AS BIGINT) AS qt_sus, coalesce(t.n, 0) AS teams, coalesce(p.n, 0) AS members
+FROM cities LEFT JOIN beds b USING (competencia, co_municipio_gestor) LEFT JOIN teams t USING (competencia, co_municipio_gestor)
+     LEFT JOIN people p USING (competencia, co_municipio_gestor)
+"""
+
+CONTRACT_ITEM_VALUES_SQL = f"""
+WITH typed AS ({CLEAN_CONTRACT_ITEMS_SQL}), classes AS ({CLASSIFY_ITEMS_SQL}),
+lines AS (SELECT t.contratacao, c.tp_item, CAST(t.qtd * t.vl_unit + t.qtd_aditiv_supr * t.vl_unit_aditiv_supr AS DECIMAL(30,4)) AS v
+          FROM typed t JOIN classes c USING (id)),
+sums AS (SELECT contratacao, sum(v) AS total, sum(v) FILTER (tp_item = 1) AS p, sum(v) FILTER (tp_item = 2) AS s,
+                sum(v) FILTER (tp_item = 3) AS e, sum(v) FILTER (tp_item IS NULL) AS u, count(*) AS n FROM lines GROUP BY 1),
+every AS (SELECT contratacao, count(*) AS n FROM itens_contratos GROUP BY 1),
+estimates AS (SELECT contratacao, sum({_amount(AMOUNT_COLUMNS['vl_estimado'])}) AS v FROM contratos GROUP BY 1)
+SELECT contratacao, CAST(x.v AS DECIMAL(30,4)) AS vl_estimado, {", ".join(f"CAST(coalesce(s.{c}, 0) AS DECIMAL(30,4)) AS {n}" for c, n in
+       (("total", "vl_itens"), ("p", "vl_produtos"), ("s", "vl_servicos"), ("e", "vl_despesas"), ("u", "vl_sem_classe")))},
+       CAST(coalesce(s.total, 0) - x.v AS DECIMAL(30,4)) AS diferenca, coalesce(s.n, 0) AS item_lines, coalesce(every.n, 0) - coalesce(s.n, 0) AS rejected_lines
+FROM estimates x FULL JOIN every USING (contratacao) LEFT JOIN sums s USING (contratacao)
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -562,6 +680,13 @@ def reference_sql() -> dict[str, str]:
         "price_changes": PRICE_CHANGES_SQL,
         "prices_after_mark": PRICES_AFTER_MARK_SQL,
         "price_stream_dedup": PRICE_STREAM_DEDUP_SQL,
+        "prices_by_brand": PRICES_BY_BRAND_SQL,
+        "weekly_distribution_prices": WEEKLY_DISTRIBUTION_PRICES_SQL,
+        "facility_subtypes": FACILITY_SUBTYPES_SQL,
+        "facility_staff": FACILITY_STAFF_SQL,
+        "concurrent_staff": CONCURRENT_STAFF_SQL,
+        "city_health_network": CITY_HEALTH_NETWORK_SQL,
+        "contract_item_values": CONTRACT_ITEM_VALUES_SQL,
         "crime_matrix": CRIME_MATRIX_SQL,
         "offence_quarter_totals": OFFENCE_QUARTER_TOTALS_SQL,
         "survey_ingest": SURVEY_INGEST_SQL,

@@ -18,7 +18,7 @@ from civitas.functions.hashing import row_checksum
 from civitas.functions.numbers import is_negative_number
 from civitas.functions.text import is_blank
 from civitas.operators.relational import first_per_key, maybe_broadcast
-from civitas.session import new_run_dir, read_table
+from civitas.session import cut_lineage, new_run_dir, read_table
 from civitas.sinks import tables as sink
 from civitas.sources.features import parse_answer
 
@@ -176,6 +176,22 @@ def ledger_entries(outbox: DataFrame) -> DataFrame:
     return outbox.select("id_survey", "tp_survey", F.lit("respostas_pesquisa").alias("nome_tabela")).distinct()
 
 
+def fill_outbox(responses: DataFrame, questions: DataFrame, directory: DataFrame, target: str, run_ts: dt.datetime) -> DataFrame:
+    """Store messages for all responses that have had none yet, and their ledger entries, below ``target``.
+
+    ``mensagens`` and ``enviados`` appear in one commit. So a run that stops on the way leaves neither,
+    and the next one writes the same messages; a run after a finished one writes none. Returns the
+    messages of this run."""
+    from civitas.plans.procurement import new_load_id
+
+    spark = responses.sparkSession
+    outbox = cut_lineage(build_outbox(responses, questions, directory, sink.read_together(spark, target, "enviados")))
+    load_id = new_load_id(run_ts)
+    sink.publish_together({"mensagens": sink.stamp(outbox, run_ts, ("dt_envio",)),
+                           "enviados": sink.stamp(ledger_entries(outbox), run_ts, ("dt_envio",))}, target, load_id)
+    return sink.read_together(spark, target, "mensagens", load_id)
+
+
 # ---------------------------------------------------------------- jobs (spark, base folder)
 
 

@@ -189,16 +189,27 @@ def publish_tables(tables: dict, load_id: str, parallel: int = 4) -> None:
                 for target, df in tables.items()], parallel)
 
 
-def publish_many(df: DataFrame, targets: dict, load_id: str) -> None:
-    """Write the same rows to several targets with one computation of ``df``.
+def publish_together(tables: dict, target: str, load_id: str, parallel: int = 4) -> bool:
+    """Append several tables (name -> rows) to ``target`` as one load: readers see the new rows of all
+    of them or of none, since the load counts only once its last file, the mark, is there. Rows must not
+    depend on tables that other writes change meanwhile. A replay of a committed load writes nothing."""
+    spark = next(iter(tables.values())).sparkSession
+    if is_committed(spark, target, load_id):
+        return False
+    path = _attempt(spark, target, load_id)
+    run_writes([(lambda df=df, name=name: df.write.mode("errorifexists").parquet(f"{path}/{name}"))
+                for name, df in tables.items()], parallel)
+    fs, mark, _ = _fs(spark, f"{path}/_SUCCESS")
+    fs.create(mark, False).close()
+    return True
 
-    ``targets`` maps a target folder to a function adding that copy's extra columns (or None)."""
-    cached = df.persist()
-    try:
-        for target, extend in targets.items():
-            replace_table(extend(cached) if extend else cached, target, load_id, skip_empty=False)
-    finally:
-        cached.unpersist()
+
+def read_together(spark: SparkSession, target: str, name: str, load_id: str | None = None) -> DataFrame | None:
+    """Rows of table ``name`` from every load that :func:`publish_together` committed, or only from
+    ``load_id`` (None when there are none)."""
+    loads = committed_loads(spark, target) if load_id is None else [is_committed(spark, target, load_id)]
+    paths = [f"{target}/load_id={x}/{name}" for x in loads if x and exists(spark, f"{target}/load_id={x}/{name}")]
+    return spark.read.parquet(*paths) if paths else None
 
 
 def stamp(df: DataFrame, run_ts, columns=("dt_ult_atualiz",)) -> DataFrame:

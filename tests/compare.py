@@ -10,7 +10,7 @@ import pandas as pd
 
 TABLES = ["contratos", "itens_contratos", "regras_classificacao", "estabelecimentos", "leitos_estab",
           "equipamentos_estab", "dominios_cnes", "postos_cadastro", "precos_postos", "delitos", "grupos_delito",
-          "respostas_pesquisa"]
+          "respostas_pesquisa", "equipes_saude", "complementos_estab", "listas_cnes"]
 
 
 def norm(v):
