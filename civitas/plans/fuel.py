@@ -411,3 +411,14 @@ def archive_periods(messages: DataFrame, archives: DataFrame, sender: str, manif
     if manifest is not None:
         paired = paired.join(manifest.select("arquivo").distinct(), "arquivo", "left_anti")
     return paired
+
+
+def add_archive_periods(messages: DataFrame, archives: DataFrame, sender: str, target: str, run_ts: dt.datetime) -> DataFrame:
+    """Append the periods of archives that the manifest below ``target`` does not hold yet; returns the
+    whole manifest."""
+    from civitas.plans.procurement import new_load_id
+
+    spark = archives.sparkSession
+    new = archive_periods(messages, archives, sender, sink.read_all(spark, target))
+    sink.append_table(new, target, new_load_id(run_ts))
+    return sink.read_all(spark, target)

@@ -291,12 +291,28 @@ def registry_resolver(facilities: DataFrame, dominios: DataFrame) -> DataFrame:
                        F.col("address").alias("endereco_geocoder"), F.lit("OK").alias("status"))
 
 
+def numbered_copy(facilities: DataFrame, ids_target: str, load_id: str) -> DataFrame:
+    """All facility rows with a lasting ``id``.
+
+    The number given to a facility and month is stored below ``ids_target`` and kept when the month is
+    loaded again; new ones take the next free numbers, in order, so numbers have no gaps. Only rows
+    that a later load no longer delivers leave their number unused."""
+    key, spark = ["competencia", "co_unidade"], facilities.sparkSession
+    rows, stored = facilities.dropDuplicates(key), sink.read_all(spark, ids_target)
+    new, start = rows.select(*key), 0
+    if stored is not None:
+        new, start = new.join(stored, key, "left_anti"), stored.agg(F.coalesce(F.max("id") + 1, F.lit(0))).first()[0]
+    sink.append_table(with_sequence(new, key, "id", start=start), ids_target, load_id)
+    return rows.join(sink.read_all(spark, ids_target).withColumn("competencia", F.col("competencia").cast("string")), key)
+
+
 def health_registry_load(tables: dict, dominios: DataFrame, target: str, run_ts: dt.datetime,
                          required=tuple(TABLE_FILES.values())) -> dict:
     """Monthly load: check each period's manifest, then publish decoded facilities, beds,
     equipment and the public flag with one partition per period (a period replaces only its
-    own partition), a second facility copy with a gap-free id, and the public facilities still
-    without a location. Periods missing a required file are skipped and reported."""
+    own partition), a second copy of all stored facilities with a lasting, gap-free id, the status
+    of each period, and the public facilities still without a location. Periods missing a required
+    file are skipped; their status says which."""
     from civitas.plans.procurement import new_load_id
 
     load_id = new_load_id(run_ts)
@@ -325,8 +341,10 @@ def health_registry_load(tables: dict, dominios: DataFrame, target: str, run_ts:
         flags = flags.select(*outputs["estabelecimentos_sus"].columns)
     else:
         flags = outputs["estabelecimentos_sus"]
-    numbered = with_sequence(decoded, ["competencia", "co_unidade"], "id")
-    sink.replace_table(numbered.withColumn("dt_carga", ts), f"{target}/estabelecimentos_copia", load_id)
+    current = sink.read_current_partitions(spark, f"{target}/estabelecimentos", "competencia")
+    if current is not None:
+        sink.replace_table(numbered_copy(current, f"{target}/numeracao", load_id), f"{target}/estabelecimentos_copia", load_id)
+    sink.append_table(status.withColumn("dt_carga", ts), f"{target}/periodos", load_id)
     public = flags.where(F.col("tp_sus") == "Sim")
     located = sink.read_all(spark, f"{target}/localizacoes")
     pending = decoded.join(public, ["co_unidade", "competencia"], "left_semi").select("co_unidade").distinct()
@@ -388,9 +406,16 @@ def number_facility_rows_job(spark: SparkSession, base: str) -> DataFrame:
     return number_facility_rows(read_table(spark, base, "estabelecimentos"))
 
 
-def check_period_manifest_job(spark: SparkSession, base: str) -> DataFrame:
-    _, status = check_period_manifest(snapshot_manifest(_tables(spark, base)))
-    return status
+def check_period_manifest_job(spark: SparkSession, base: str, target: str | None = None,
+                              run_ts: dt.datetime | None = None) -> DataFrame:
+    """Status of each period. It is stored below ``target`` together with the required files kept."""
+    from civitas.plans.procurement import new_load_id
+
+    run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    target, load_id = target or new_run_dir(spark, "period_manifest"), new_load_id(run_ts)
+    kept, status = check_period_manifest(snapshot_manifest(_tables(spark, base)))
+    sink.publish_together({"arquivos": kept, "periodos": status}, target, load_id)
+    return sink.read_together(spark, target, "periodos", load_id)
 
 
 def facility_geocoding_job(spark: SparkSession, base: str, target: str | None = None,

@@ -6,14 +6,17 @@ city and the weekly distribution prices (spreadsheets with the header a few rows
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civitas.functions.dates import parse_dmy
-from civitas.functions.numbers import parse_decimal
 from civitas.functions.text import normalize_label
 from civitas.operators.incremental import rows_after_mark
 from civitas.operators.relational import filter_allowed
+from civitas.sinks import tables as sink
 
 # Filters of each dataset: state and products kept (as published).
 FILTERS = {
@@ -24,14 +27,6 @@ FILTERS = {
 # Date column that orders each dataset's weeks.
 WEEK_COLUMNS = {"station_history": "data_da_coleta", "weekly_city": "data_inicial", "distribution": "data_inicial"}
 
-WEEKLY_COLUMNS = [
-    "data_inicial", "data_final", "regiao", "estado", "municipio", "produto", "numero_de_postos_pesquisados",
-    "unidade_de_medida", "preco_medio_revenda", "desvio_padrao_revenda", "preco_minimo_revenda",
-    "preco_maximo_revenda", "margem_media_revenda", "coef_de_variacao_revenda",
-]
-WEEKLY_DECIMALS = ("preco_medio_revenda", "desvio_padrao_revenda", "preco_minimo_revenda", "preco_maximo_revenda",
-                   "margem_media_revenda", "coef_de_variacao_revenda")
-
 
 def _as_date(c):
     """Dates in either day-first text or ISO ``yyyy-mm-dd`` text."""
@@ -48,19 +43,6 @@ def filtered(df: DataFrame, dataset: str, filters: dict = FILTERS) -> DataFrame:
     return out.drop(*[f"_{c}" for c in allowed])
 
 
-def weekly_prices(sheet: DataFrame, stored: DataFrame | None = None, inclusive: bool = False) -> DataFrame:
-    """The weekly survey sheet typed to its fourteen columns, filtered, new weeks only: weeks
-    after the latest stored ``data_inicial`` (every week when nothing is stored). The margin is a
-    Brazilian decimal like the prices."""
-    typed = filtered(sheet, "weekly_city").select(
-        _as_date(F.col("data_inicial")).alias("data_inicial"), _as_date(F.col("data_final")).alias("data_final"),
-        "regiao", "estado", "municipio", "produto",
-        parse_decimal(F.col("numero_de_postos_pesquisados"), "bigint").alias("numero_de_postos_pesquisados"),
-        "unidade_de_medida",
-        *[parse_decimal(F.col(c), "decimal(12,4)", ("-", "NaN", "")).alias(c) for c in WEEKLY_DECIMALS])
-    return rows_after_mark(typed, "data_inicial", stored=stored, inclusive=inclusive)
-
-
 def load_price_surveys(datasets: dict, stored: dict | None = None, filters: dict = FILTERS) -> dict:
     """New rows of each dataset: filtered by state and product, and only weeks after the latest
     week already stored for that dataset. Week columns are parsed to dates; other values stay text."""
@@ -71,3 +53,18 @@ def load_price_surveys(datasets: dict, stored: dict | None = None, filters: dict
         rows = filtered(df, name, filters).withColumn(week, _as_date(F.col(week)))
         out[name] = rows_after_mark(rows, week, stored=stored.get(name))
     return out
+
+
+def add_price_surveys(datasets: dict, target: str, run_ts: dt.datetime, filters: dict = FILTERS) -> DataFrame:
+    """Append the new weeks of every dataset to its table below ``target``, in one commit.
+
+    The latest week stored of a dataset is its mark; datasets need not be equally far. Returns the
+    number of stored rows per dataset and week."""
+    from civitas.plans.procurement import new_load_id
+
+    spark = next(iter(datasets.values())).sparkSession
+    stored = {name: sink.read_together(spark, target, name) for name in datasets}
+    sink.publish_together(load_price_surveys(datasets, stored, filters), target, new_load_id(run_ts))
+    weeks = [sink.read_together(spark, target, name).groupBy(F.col(WEEK_COLUMNS[name]).alias("week")).count()
+             .select(F.lit(name).alias("dataset"), "week", F.col("count").alias("rows")) for name in datasets]
+    return reduce(DataFrame.union, weeks)

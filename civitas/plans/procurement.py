@@ -484,6 +484,18 @@ def merge_alerts(alerts: DataFrame, evaluations: DataFrame, history: DataFrame |
     }
 
 
+def add_alerts(alerts: DataFrame, evaluations: DataFrame, target: str, run_ts: dt.datetime) -> DataFrame:
+    """Add unseen alerts to the tables ``alertas`` and ``alertas_hist`` below ``target`` and unseen
+    evaluations to ``avaliacoes``, in one commit. Returns the alert history."""
+    spark, load_id = alerts.sparkSession, new_load_id(run_ts)
+    history, evaluated = (sink.read_together(spark, target, name) for name in ("alertas_hist", "avaliacoes"))
+    merged = merge_alerts(alerts, evaluations, history, evaluated, run_ts)
+    # both alert tables get the same rows, so these are worked out once
+    merged["alertas"] = merged["alertas_hist"] = cut_lineage(merged["alertas"])
+    sink.publish_together(merged, target, load_id)
+    return sink.read_together(spark, target, "alertas_hist")
+
+
 def alert_due(last_run: dt.datetime | None, now: dt.datetime, min_days: int = 15) -> bool:
     """Price alerts are scored at most every ``min_days`` days."""
     return last_run is None or (now - last_run) >= dt.timedelta(days=min_days)
@@ -552,17 +564,20 @@ def score_item_prices(items: DataFrame, scorer=None, schema: T.StructType = ALER
 
 def score_prices_when_due(items: DataFrame, ledger_target: str, now: dt.datetime, scorer=None,
                           min_days: int = 15) -> DataFrame:
-    """Score item prices at most every ``min_days`` days: the runs ledger below ``ledger_target``
-    holds the time of each scoring run; when the last one is recent no alerts are produced."""
+    """Score item prices at most every ``min_days`` days, and store the alerts.
+
+    Below ``ledger_target``, ``execucoes`` holds the time of each scoring run and ``alertas`` the alerts;
+    both appear in one commit, so a failed run is repeated. When the last run is recent, no alerts are
+    produced."""
     spark = items.sparkSession
-    runs = sink.read_all(spark, ledger_target)
+    runs = sink.read_together(spark, ledger_target, "execucoes")
     last = runs.agg(F.max("scored_at")).first()[0] if runs is not None else None
     if not alert_due(last, now, min_days):
         return spark.createDataFrame([], ALERT_SCHEMA)
-    # a run counts only once its alerts are there, so a failed one is repeated
-    alerts = cut_lineage(score_item_prices(items, scorer))
-    sink.append_table(spark.createDataFrame([(now,)], "scored_at timestamp"), ledger_target, new_load_id(now))
-    return alerts
+    load_id = new_load_id(now)
+    sink.publish_together({"alertas": score_item_prices(items, scorer),
+                           "execucoes": spark.createDataFrame([(now,)], "scored_at timestamp")}, ledger_target, load_id)
+    return sink.read_together(spark, ledger_target, "alertas", load_id)
 
 
 # ---------------------------------------------------------------- refresh
@@ -763,3 +778,18 @@ def stage_extracts(spark: SparkSession, files: dict, extracted_at: dt.datetime,
         df = with_sequence(df, ["_file_name", "_order"], "id", start=1).drop("_order", "_file_name")
         out[name] = df.select("id", *[c for c in df.columns if c != "id"])
     return out
+
+
+def load_extracts(spark: SparkSession, files: dict, extracted_at: dt.datetime, target: str, **options) -> dict:
+    """Store the staged extracts as one load below ``target``; returns its tables as stored."""
+    load_id = new_load_id(extracted_at)
+    sink.publish_together(stage_extracts(spark, files, extracted_at, **options), target, load_id)
+    return {name: sink.read_together(spark, target, name, load_id) for name in files}
+
+
+def load_catalogue(stage: DataFrame, target: str, run_ts: dt.datetime) -> dict:
+    """Store the item catalogue and its family, class and article dimensions as one load below
+    ``target``; returns the four tables as stored."""
+    load_id, tables = new_load_id(run_ts), build_catalogue(stage)
+    sink.publish_together(tables, target, load_id)
+    return {name: sink.read_together(stage.sparkSession, target, name, load_id) for name in tables}

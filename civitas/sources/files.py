@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def list_files(spark: SparkSession, path: str, pattern: str | None = None, recursive: bool = True) -> DataFrame:
-    """One row per file below ``path``: ``path``, ``file_name``, ``length``, ``modified_at``.
-    ``pattern`` is a regular expression on the file name. File contents are not read."""
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", recursive).load(path)
-             .select("path", "length", F.col("modificationTime").alias("modified_at")))
-    files = files.withColumn("file_name", F.regexp_extract("path", r"([^/]+)$", 1))
-    if pattern:
-        files = files.where(F.col("file_name").rlike(pattern))
-    return files.select("path", "file_name", "length", "modified_at")
+def list_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
+    """One row per file below ``path``: ``path``, ``file_name``, ``length``, ``modified_at``. File contents
+    are not read; empty files are left out."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader.load(path).select(F.col("_metadata.file_path").alias("path"), F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"), "length",
+                                    F.col("modificationTime").alias("modified_at"))

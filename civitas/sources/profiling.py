@@ -1,5 +1,8 @@
 """Profiling landed files: character set and delimiter of each file, read from its whole text
-(a prefix would miss accented bytes or a changed layout further down)."""
+(a prefix would miss accented bytes or a changed layout further down).
+
+Files are read line by line as raw bytes, so several tasks share a large file, and what each of them
+counts is merged into one verdict per file."""
 
 from __future__ import annotations
 
@@ -9,58 +12,53 @@ from pyspark.sql import functions as F
 DELIMITERS = (";", ",", "\t", "|")
 
 
-def file_heads(spark: SparkSession, path: str, glob: str | None = None, head_bytes: int | None = None) -> DataFrame:
-    """``(file_name, head)``: the bytes of each file, all of them by default, or the first
-    ``head_bytes`` cut at the last line break so no character is split."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+def file_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
+    """Lines of all files below ``path``: ``path``, ``file_name`` (with its folder), ``line`` (bytes without the
+    line feed), ``place``, which sorts the lines of a file in their order, and the file's ``size``."""
+    reader = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    name = F.regexp_extract("path", r"([^/]+/[^/]+)$", 1).alias("file_name")
-    if head_bytes is None:
-        return reader.load(path).select(name, F.col("content").alias("head"))
-    files = reader.load(path).select(name, F.substring("content", 1, head_bytes).alias("head"), "length")
-    text = F.col("head").cast("string")
-    cut = F.when((F.col("length") > head_bytes) & text.contains("\n"),
-                 F.substring_index(text, "\n", -1)).otherwise(F.lit(""))
-    trimmed = F.expr("substring(head, 1, octet_length(head) - octet_length(_cut))")
-    return files.withColumn("_cut", cut).select("file_name", trimmed.alias("head"))
+    return reader.text(path).select(
+        F.col("_metadata.file_path").alias("path"), F.regexp_extract("_metadata.file_path", r"([^/]+/[^/]+)$", 1).alias("file_name"),
+        F.col("value").cast("binary").alias("line"),
+        # a task reads its part of a file from front to back
+        F.struct(F.col("_metadata.file_block_start").alias("part"), F.monotonically_increasing_id().alias("n")).alias("place"),
+        F.col("_metadata.file_size").alias("size"))
 
 
-def profile_encoding(heads: DataFrame) -> DataFrame:
+def profile_encoding(lines: DataFrame) -> DataFrame:
     """Charset per file: byte-order mark first, then pure ASCII, then valid UTF-8, else Latin-1
     (``windows-1252`` when C1 control bytes appear, as that code page prints them)."""
-    text = F.col("head").cast("string")
-    hexed = F.hex(F.col("head"))
-    encoding = (F.when(hexed.startswith("EFBBBF"), F.lit("UTF-8-SIG"))
-                .when(hexed.startswith("FFFE") | hexed.startswith("FEFF"), F.lit("UTF-16"))
-                .when(~text.rlike(r"[^\x00-\x7F]"), F.lit("ascii"))
-                .when(F.is_valid_utf8(text), F.lit("utf-8"))
-                .when(F.decode("head", "ISO-8859-1").rlike(r"[\x{80}-\x{9F}]"), F.lit("windows-1252"))
+    text = F.col("line").cast("string")
+    seen = lines.groupBy("file_name").agg(
+        F.min_by(F.hex(F.substring("line", 1, 2)), F.col("place")).alias("start"),
+        # the reader leaves out the three bytes of a UTF-8 mark; a missing last line feed counts one too many
+        (F.max("size") - F.sum(F.octet_length("line") + 1) > 1).alias("mark"),
+        F.bool_or(text.rlike(r"[^\x00-\x7F]")).alias("beyond_ascii"), F.bool_and(F.is_valid_utf8(text)).alias("utf8"),
+        F.bool_or(F.decode("line", "ISO-8859-1").rlike(r"[\x{80}-\x{9F}]")).alias("controls"))
+    encoding = (F.when(F.col("mark"), F.lit("UTF-8-SIG"))
+                .when(F.col("start").isin("FFFE", "FEFF"), F.lit("UTF-16"))
+                .when(~F.col("beyond_ascii"), F.lit("ascii"))
+                .when(F.col("utf8"), F.lit("utf-8"))
+                .when(F.col("controls"), F.lit("windows-1252"))
                 .otherwise(F.lit("ISO-8859-1")))
-    return heads.select("file_name", encoding.alias("encoding"))
+    return seen.select("file_name", encoding.alias("encoding"))
 
 
-def profile_delimiter(heads: DataFrame, candidates=DELIMITERS, head_lines: int | None = None,
-                      default: str = ";") -> DataFrame:
+def profile_delimiter(lines: DataFrame, candidates=DELIMITERS, default: str = ";") -> DataFrame:
     """Separator per file: the candidate whose count outside quoted fields is the same, and
-    non-zero, on the most lines (the header line's count is the reference); ``default`` when no
-    candidate appears. Every line counts unless ``head_lines`` limits it to the first ones."""
-    text = F.decode("head", "ISO-8859-1")
-    lines = heads.select("file_name", F.posexplode(F.split(text, r"\r?\n")).alias("n", "line")) \
-        .where(F.col("line") != "")
-    if head_lines is not None:
-        lines = lines.where(F.col("n") < head_lines)
+    non-zero, on the most lines (the first line's count is the reference); ``default`` when no
+    candidate appears. Blank lines do not count."""
+    text = lines.select("file_name", "place", F.decode("line", "ISO-8859-1").alias("line")).where(~F.col("line").rlike(r"^\r?$"))
     unquoted = F.regexp_replace("line", r'"[^"]*"', "")
-    per_candidate = lines.select("file_name", "n", F.explode(F.array(*[
+    per_candidate = text.select("file_name", "place", F.explode(F.array(*[
         F.struct(F.lit(i).alias("priority"), F.lit(c).alias("sep"),
                  (F.size(F.split(unquoted, "\\" + c if c in "|" else c)) - 1).alias("count"))
-        for i, c in enumerate(candidates)])).alias("c")).select("file_name", "n", "c.*")
-    # one pass over the lines: how many lines show each count, and the first line showing it; the
-    # header's count is the one first seen on line 0
+        for i, c in enumerate(candidates)])).alias("c")).select("file_name", "place", "c.*")
+    # how many lines show each count, and the first line that does: the earliest of these is the header
     groups = per_candidate.groupBy("file_name", "sep", "priority", "count").agg(
-        F.count(F.lit(1)).alias("lines"), F.min("n").alias("first_n"))
-    header_count = F.min_by(F.when(F.col("first_n") == 0, F.col("count")), F.col("first_n")) \
-        .over(Window.partitionBy("file_name", "sep"))
+        F.count(F.lit(1)).alias("lines"), F.min("place").alias("first"))
+    header_count = F.min_by("count", "first").over(Window.partitionBy("file_name", "sep"))
     scored = groups.withColumn("header_count", header_count).groupBy("file_name", "sep", "priority").agg(
         F.sum(F.when((F.col("count") == F.col("header_count")) & (F.col("header_count") > 0), F.col("lines"))
               .otherwise(F.lit(0))).alias("score"))

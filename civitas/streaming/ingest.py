@@ -15,11 +15,16 @@ from pyspark.sql import functions as F
 from civitas.session import shared_dir
 from civitas.sinks import tables as sink
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 
 def file_stream(spark: SparkSession, folder: str, schema, glob: str | None = None,
-                max_files_per_trigger: int = 1) -> DataFrame:
-    """Parquet files arriving in ``folder`` (optionally only those matching ``glob``)."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files arriving in ``folder`` (optionally only those matching ``glob``), all new ones in
+    one micro-batch unless limited."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(folder)
@@ -90,15 +95,23 @@ def item_lines_result(spark: SparkSession, state: str) -> DataFrame:
 def price_stream_dedup(spark: SparkSession, folder: str, glob: str | None, schema, work: str | None = None,
                        key: str = "seq_preco_posto") -> DataFrame:
     """Streaming insert of price records into a keyed table: a record is inserted only when its
-    key is not stored yet (stored rows win and are never updated). A replayed batch finds its
+    key has not come before (stored rows win and are never updated).
+
+    The keys seen are kept in Spark's streaming state, on disk next to the tasks and saved with the
+    checkpoint, so a batch costs the same however large the table is. A replayed batch finds its
     committed load and inserts nothing."""
     work = work or f"{shared_dir(spark)}/price_stream/{uuid.uuid4().hex}"
     target = f"{work}/target"
 
     def handle(batch: DataFrame, batch_id: int):
-        sink.insert_missing_into(batch, target, [key], f"batch-{batch_id:012d}")
-
-    ingest_once(file_stream(spark, folder, schema, glob), f"{work}/checkpoint", handle)
+        sink.append_table(batch, target, f"batch-{batch_id:012d}")
+
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        ingest_once(file_stream(spark, folder, schema, glob).dropDuplicates([key]), f"{work}/checkpoint", handle)
+    finally:
+        spark.conf.set(STATE_STORE, before)
     stored = sink.read_all(spark, target)
     return stored if stored is not None else spark.createDataFrame([], schema)
 

@@ -5,14 +5,16 @@ import json
 import os
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from civitas.operators.extensions import compare_contents, file_digests
 from civitas.sinks import tables as sink
 from civitas.sources.archives import expand_archives
 from civitas.sources.delimited import header_style_1, header_style_2, read_delimited
 from civitas.sources.features import read_features
 from civitas.sources.fixed_width import read_fixed_width
-from civitas.sources.profiling import file_heads, profile_delimiter, profile_encoding
+from civitas.sources.profiling import file_lines, profile_delimiter, profile_encoding
 from civitas.sources.workbooks import read_workbooks
 
 
@@ -73,11 +75,45 @@ def test_profiles_read_the_whole_file(spark, tmp_path):
     # made-up rows: plain ASCII for the first hundred kilobytes, one accented Latin-1 name at the end
     body = "nome|valor\n" + "Rio|1\n" * 20_000 + "Niterói|2\n"
     (tmp_path / "late.csv").write_bytes(body.encode("latin-1"))
-    heads = file_heads(spark, str(tmp_path))
+    heads = file_lines(spark, str(tmp_path))
     assert [r.encoding for r in profile_encoding(heads).collect()] == ["ISO-8859-1"]
     assert [r.delimiter for r in profile_delimiter(heads).collect()] == ["|"]
-    first_lines = file_heads(spark, str(tmp_path), head_bytes=4096)
-    assert [r.encoding for r in profile_encoding(first_lines).collect()] == ["ascii"]
+
+
+@pytest.fixture
+def small_parts(spark):
+    """Files are read in parts of 64 bytes."""
+    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    before = [spark.conf.get(name) for name in names]
+    for name, value in zip(names, ("64", "1")):
+        spark.conf.set(name, value)
+    yield
+    for name, value in zip(names, before):
+        spark.conf.set(name, value)
+
+
+def test_files_read_in_parts_give_one_verdict(spark, tmp_path, small_parts):
+    # made-up rows; the header has fewer separators than most lines
+    (tmp_path / "a.csv").write_bytes(("x;y\n" + "1;2\r\n" * 40 + "1,2,3,4\n" * 30).encode())
+    (tmp_path / "b.csv").write_bytes("\ufeffx|y\n".encode() + "Niterói|2\n".encode() * 50)
+    lines = file_lines(spark, str(tmp_path))
+    assert lines.select("place.part").distinct().count() > 4
+    assert sorted(r.encoding for r in profile_encoding(lines).collect()) == ["UTF-8-SIG", "ascii"]
+    assert sorted(r.delimiter for r in profile_delimiter(lines).collect()) == [";", "|"]
+
+
+def test_changed_moved_and_missing_bytes_are_found(spark, tmp_path, small_parts):
+    body = b"".join(b"line %d\n" % n for n in range(100))
+    versions = {"same": body, "byte": body.replace(b"line 50", b"line 5x"), "order": b"line 1\nline 0\n" + body[14:], "end": body[:-1] + b" ",
+                "cut": body[:-1], "ends": body.replace(b"9\nline", b"9\r\nline"), "new": b"x"}
+    for folder, files in (("old", {name: body for name in versions if name != "new"} | {"gone": b"y"}), ("new", versions)):
+        (tmp_path / folder).mkdir()
+        for name, content in files.items():
+            (tmp_path / folder / name).write_bytes(content)
+    old = file_digests(spark, str(tmp_path / "old"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    found = {r.file_name: r.status for r in compare_contents(file_digests(spark, str(tmp_path / "new")), old).collect()}
+    assert found == dict.fromkeys(versions, "changed") | {"same": "identical", "new": "new", "gone": "removed"}
 
 
 def test_fixed_width_latin1(spark, tmp_path):
@@ -92,7 +128,7 @@ def test_profiles(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes("a;b;c\n1;2;3\n".encode("ascii"))
     (tmp_path / "b.csv").write_bytes("nome,valor\nSão,\"1,5\"\n".encode("utf-8"))
     (tmp_path / "c.csv").write_bytes("nome|valor\nSão|1\n".encode("latin-1"))
-    heads = file_heads(spark, str(tmp_path))
+    heads = file_lines(spark, str(tmp_path))
     enc = {r.file_name.split("/")[-1]: r.encoding for r in profile_encoding(heads).collect()}
     sep = {r.file_name.split("/")[-1]: r.delimiter for r in profile_delimiter(heads).collect()}
     assert enc == {"a.csv": "ascii", "b.csv": "utf-8", "c.csv": "ISO-8859-1"}
@@ -132,6 +168,24 @@ def test_workbooks_with_header_offset(spark, tmp_path):
     assert "Unnamed: 2" not in rows[0].asDict()
 
 
+def test_workbook_dates_and_repeated_headers(spark, tmp_path):
+    # made-up sheet: date cells by a built-in format, a written-out one with time, and a plain number
+    book = tmp_path / "dates.xlsx"
+    book.write_bytes(_xlsx([["DIA", "TOTAL", "TOTAL", "HORA", " "]]))
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    with zipfile.ZipFile(book) as zf:
+        parts = {name: zf.read(name).decode() for name in zf.namelist()}
+    row = '<row r="2"><c r="A2" s="1"><v>44197</v></c><c r="B2"><v>44197</v></c><c r="C2" s="3"><v>2</v></c><c r="D2" s="2"><v>44197.75</v></c></row>'
+    parts["xl/worksheets/sheet1.xml"] = parts["xl/worksheets/sheet1.xml"].replace("</sheetData>", row + "</sheetData>")
+    parts["xl/styles.xml"] = (f'<styleSheet xmlns="{main}"><numFmts><numFmt numFmtId="164" formatCode="dd/mm/yyyy hh:mm"/><numFmt numFmtId="165" formatCode="0.00&quot; days&quot;"/></numFmts>'
+                              '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>')
+    with zipfile.ZipFile(book, "w") as zf:
+        for name, text in parts.items():
+            zf.writestr(name, text)
+    assert [r.asDict() for r in read_workbooks(spark, str(tmp_path)).collect()] == [
+        {"file_name": "dates.xlsx", "DIA": "2021-01-01", "TOTAL": "44197", "TOTAL_2": "2", "HORA": "2021-01-01 18:00:00"}]
+
+
 def test_features(spark, tmp_path):
     features = [{"attributes": {"objectid": 1, "data": 1609459200000, "p1": "Sim", "nota": "x", "extra": 1}},
                 {"attributes": {"objectid": 2, "data": None, "p1": "NAO", "nota": None}}]
