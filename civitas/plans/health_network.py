@@ -70,6 +70,25 @@ def concurrent_staff(teams: DataFrame, lists: DataFrame) -> DataFrame:
         "competencia", "co_profissional_sus", "no_profissional", "facilities", "cities", "teams", "links")
 
 
+def staff_history(teams: DataFrame, lists: DataFrame) -> DataFrame:
+    """Unbroken stays of people at facilities, with the occupations they had there.
+
+    A stay lasts as long as the person is listed in every month that the teams were delivered for."""
+    months = teams.select("competencia").distinct()
+    # one row for each month: numbering them in one task is bounded
+    months = months.withColumn("month", F.row_number().over(Window.orderBy("competencia")))
+    listed = (team_members(teams).where("co_profissional_sus <> ''")
+              .groupBy("co_profissional_sus", "co_unidade", "competencia").agg(F.collect_set("co_cbo").alias("occupations")))
+    at_facility = Window.partitionBy("co_profissional_sus", "co_unidade").orderBy("month")
+    # within a stay, months and rows advance together
+    stays = listed.join(months, "competencia").withColumn("stay", F.col("month") - F.row_number().over(at_facility))
+    stays = stays.groupBy("co_profissional_sus", "co_unidade", "stay").agg(
+        F.min("competencia").alias("first_month"), F.max("competencia").alias("last_month"), F.count("month").alias("months"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("occupations")))).alias("occupations"))
+    return described(stays, lists, "profissionais", F.col("co_profissional_sus"), "no_profissional").select(
+        "co_profissional_sus", "no_profissional", "co_unidade", "first_month", "last_month", "months", "occupations")
+
+
 # ---------------------------------------------------------------- health network by city
 
 
@@ -144,6 +163,10 @@ def concurrent_staff_job(spark: SparkSession, base: str) -> DataFrame:
     return concurrent_staff(read_table(spark, base, "equipes_saude"), read_table(spark, base, "listas_cnes"))
 
 
+def staff_history_job(spark: SparkSession, base: str) -> DataFrame:
+    return staff_history(read_table(spark, base, "equipes_saude"), read_table(spark, base, "listas_cnes"))
+
+
 def city_health_network_job(spark: SparkSession, base: str, target: str | None = None, run_ts: dt.datetime | None = None) -> DataFrame:
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     return refresh_city_network({t: read_table(spark, base, t) for t in MONTHLY}, read_table(spark, base, "dominios_cnes"),

@@ -299,10 +299,8 @@ QUALITY_CHECKS = ("bad_date", "missing_date", "end_before_start", "paid_over_exe
                   "executed_over_committed", "missing_supplier")
 
 
-def contract_quality_checks(stage: DataFrame) -> DataFrame:
-    """Contract lines failing at least one validity check, with the failed check names in order:
-    bad_date, missing_date, end_before_start, paid_over_executed, executed_over_committed,
-    missing_supplier."""
+def failed_quality_checks() -> Column:
+    """Names of the validity checks that a staged contract line fails, in order."""
     start, end = parse_dmy(F.col("data_inicio_vigencia")), parse_dmy(F.col("data_fim_vigencia"))
     paid, executed = parse_amount(F.col("valor_total_pago_r")), parse_amount(F.col("valor_total_liquidado_r"))
     committed = parse_amount(F.col("valor_total_empenhado_r"))
@@ -315,8 +313,14 @@ def contract_quality_checks(stage: DataFrame) -> DataFrame:
         ("executed_over_committed", executed > committed),
         ("missing_supplier", is_blank(F.col("fornecedor"))),
     ]
-    return stage.select("id", "contratacao", failed_checks(checks).alias("failed")) \
-        .where(F.size("failed") > 0)
+    return failed_checks(checks)
+
+
+def contract_quality_checks(stage: DataFrame) -> DataFrame:
+    """Contract lines failing at least one validity check, with the failed check names in order:
+    bad_date, missing_date, end_before_start, paid_over_executed, executed_over_committed,
+    missing_supplier."""
+    return stage.select("id", "contratacao", failed_quality_checks().alias("failed")).where(F.size("failed") > 0)
 
 
 def duplicate_contract_lines(stage: DataFrame) -> DataFrame:

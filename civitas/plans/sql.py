@@ -641,6 +641,91 @@ SELECT contratacao, CAST(x.v AS DECIMAL(30,4)) AS vl_estimado, {", ".join(f"CAST
 FROM estimates x FULL JOIN every USING (contratacao) LEFT JOIN sums s USING (contratacao)
 """
 
+STAFF_HISTORY_SQL = f"""
+WITH {_MEMBERS}, months AS (SELECT competencia, row_number() OVER (ORDER BY competencia) AS n FROM (SELECT DISTINCT competencia FROM equipes_saude)),
+present AS (SELECT DISTINCT m.co_profissional_sus AS person, co_unidade, competencia, n FROM members JOIN months USING (competencia) WHERE m.co_profissional_sus <> ''),
+stays AS (SELECT *, n - row_number() OVER (PARTITION BY person, co_unidade ORDER BY n) AS stay FROM present),
+jobs AS (SELECT DISTINCT m.co_profissional_sus AS person, co_unidade, competencia, m.co_cbo AS cbo FROM members)
+SELECT s.person AS co_profissional_sus, {_listed('profissionais', 's.person')} AS no_profissional, s.co_unidade, min(s.competencia) AS first_month,
+       max(s.competencia) AS last_month, count(DISTINCT n) AS months, coalesce(list_sort(list(DISTINCT cbo) FILTER (cbo IS NOT NULL)), []) AS occupations
+FROM stays s JOIN jobs j ON j.person = s.person AND j.co_unidade = s.co_unidade AND j.competencia = s.competencia
+GROUP BY s.person, s.co_unidade, s.stay
+"""
+
+SURVEY_RESULTS_SQL = f"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY globalid ORDER BY data_resp DESC NULLS LAST, tp_form DESC, {", ".join(f"{q} DESC NULLS LAST" for q in _ANSWERS)}) AS r
+  FROM respostas_pesquisa),
+latest AS (SELECT * FROM ranked WHERE r = 1 AND ({' + '.join(_negative(q) for q in _ANSWERS)}) = 0),
+answers AS ({" UNION ALL ".join(f"SELECT tp_form, '{q}' AS question, {q} AS answer FROM latest" for q in _ANSWERS)}),
+coded AS (SELECT tp_form, question, CAST({_CODE} AS BIGINT) AS code FROM answers WHERE NOT {_blank('answer')})
+SELECT tp_form, question, code, count(*) AS responses, CAST(sum(count(*)) OVER (PARTITION BY tp_form, question) AS BIGINT) AS answered,
+       100.0 * count(*) / sum(count(*)) OVER (PARTITION BY tp_form, question) AS percent
+FROM coded GROUP BY 1, 2, 3
+"""
+
+_DISTINCT_LINES = f"""distinct_lines AS (
+  SELECT min(id) AS id, count(*) AS copies FROM contratos
+  GROUP BY {", ".join(["contratacao", "status_contratacao", "unidade", "processo", "objeto", "tipo_de_aquisicao", "criterio_de_julgamento",
+                       "fornecedor", "cpfcnpj", *_DATES, *AMOUNT_COLUMNS.values()])}),
+lines AS (
+  SELECT c.*, d.copies, NULLIF(regexp_replace(cpfcnpj, '[^0-9]', '', 'g'), '') AS tax_id, NULLIF(upper(trim(unidade)), '') AS agency,
+         upper(trim(tipo_de_aquisicao)) AS kind
+  FROM contratos c JOIN distinct_lines d USING (id) WHERE NULLIF(regexp_replace(cpfcnpj, '[^0-9]', '', 'g'), '') IS NOT NULL)"""
+
+SPLIT_PURCHASES_SQL = f"""
+WITH {_DISTINCT_LINES},
+purchases AS (
+  SELECT agency, tax_id, contratacao, min({_dmy('data_contratacao')}) AS day, sum({_amount(AMOUNT_COLUMNS['vl_estimado'])}) AS v
+  FROM lines WHERE kind = 'DISPENSA' AND agency IS NOT NULL AND {_dmy('data_contratacao')} IS NOT NULL AND NOT ({' OR '.join(_dmy_bad(d) for d in _DATES)})
+  GROUP BY 1, 2, 3 HAVING v > 0 AND v <= 50000),
+steps AS (SELECT *, CASE WHEN day - lag(day) OVER w <= 30 THEN 0 ELSE 1 END AS starts FROM purchases WINDOW w AS (PARTITION BY agency, tax_id ORDER BY day, contratacao)),
+runs AS (SELECT *, sum(starts) OVER (PARTITION BY agency, tax_id ORDER BY day, contratacao) AS run FROM steps)
+SELECT agency AS orgao, tax_id AS cpf_cnpj, min(day) AS dt_primeira, max(day) AS dt_ultima, count(*) AS purchases, CAST(sum(v) AS DECIMAL(30,4)) AS vl_total
+FROM runs GROUP BY agency, tax_id, run HAVING sum(v) > 50000
+"""
+
+SUPPLIER_AUDIT_PROFILE_SQL = f"""
+WITH {_DISTINCT_LINES}, faulty AS ({CONTRACT_QUALITY_CHECKS_SQL}), names AS ({SUPPLIER_DIMENSION_SQL}), split AS ({SPLIT_PURCHASES_SQL}),
+per_id AS (SELECT cpf_cnpj, count(*) AS n, sum(vl_total) AS v FROM split GROUP BY 1),
+sums AS (
+  SELECT tax_id AS cpf_cnpj, count(DISTINCT contratacao) AS contracts, count(DISTINCT agency) AS agencies, sum({_amount('valor_total_pago_r')}) AS paid,
+         coalesce(sum({_amount('valor_total_pago_r')}) FILTER (kind IN ('DISPENSA', 'INEXIGIBILIDADE')), 0) AS direct,
+         sum(copies - 1) AS duplicates, count(*) FILTER (id IN (SELECT id FROM faulty)) AS failed
+  FROM lines GROUP BY 1)
+SELECT s.cpf_cnpj, n.fornecedor, contracts, agencies, CAST(paid AS DECIMAL(30,4)) AS vl_pago, CAST(direct AS DECIMAL(30,4)) AS vl_sem_licitacao,
+       CAST(duplicates AS BIGINT) AS duplicate_lines, failed AS failed_lines, coalesce(p.n, 0) AS split_runs, CAST(coalesce(p.v, 0) AS DECIMAL(30,4)) AS vl_split
+FROM sums s LEFT JOIN names n USING (cpf_cnpj) LEFT JOIN per_id p USING (cpf_cnpj)
+"""
+
+NEAREST_MATERNITY_SQL = f"""
+WITH places AS (SELECT * FROM ({FACILITY_LAST_KNOWN_LOCATION_SQL}) WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+rows_ AS (SELECT row_number() OVER () AS n, e.co_unidade, e.competencia, radians(p.latitude) AS y, radians(p.longitude) AS x
+          FROM estabelecimentos e LEFT JOIN places p USING (co_unidade) WHERE e.co_estado_gestor = 33),
+maternities AS (SELECT DISTINCT co_unidade, competencia, y, x FROM rows_ r WHERE y IS NOT NULL AND EXISTS (
+  SELECT 1 FROM leitos_estab b JOIN dominios_cnes d ON d.tabela = 'tbLeito' AND d.codigo = b.co_leito AND d.codigo_tipo = 4
+  WHERE b.co_unidade = r.co_unidade AND b.competencia = r.competencia AND b.qt_sus > 0)),
+pairs AS (SELECT r.n, m.co_unidade AS id, 2 * 6371 * asin(sqrt(least(1, pow(sin((r.y - m.y) / 2), 2) + cos(r.y) * cos(m.y) * pow(sin((r.x - m.x) / 2), 2)))) AS km
+          FROM rows_ r JOIN maternities m ON m.competencia = r.competencia WHERE r.y IS NOT NULL),
+best AS (SELECT n, arg_min(id, (km, id)) AS id, min(km) AS km FROM pairs GROUP BY n)
+SELECT r.co_unidade, r.competencia, b.id AS co_maternidade, b.km AS distancia_km FROM rows_ r LEFT JOIN best b USING (n)
+"""
+
+PARALLEL_PRICING_SQL = f"""
+WITH {_TYPED_PRICES}, {_CUT_CTE},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY num_cnpj ORDER BY arquivo DESC, linha ASC) AS r FROM cut WHERE sig_uf = 'RJ'),
+weekly AS (
+  SELECT c.nom_municipio AS city, {_label('t.nom_produto')} AS product, t.num_cnpj AS station, CAST(date_trunc('week', t.dat_coleta) AS DATE) AS week,
+         CAST(arg_max(t.val_coleta, (t.dat_coleta, t.seq_preco_posto)) AS DOUBLE) AS price
+  FROM typed t JOIN ranked c ON c.num_cnpj = t.num_cnpj AND c.r = 1
+  WHERE upper(t.nom_tipo_operacao) = 'VENDA' AND t.dat_coleta IS NOT NULL AND t.val_coleta > 0 GROUP BY 1, 2, 3, 4),
+moves AS (SELECT *, price - avg(price) OVER (PARTITION BY product, week) AS d FROM weekly)
+SELECT a.city AS municipio, a.product AS produto, a.station AS posto_a, b.station AS posto_b, count(*) AS weeks, count(*) FILTER (a.price = b.price) AS same_price_weeks,
+       CASE WHEN max(a.d) - min(a.d) > 0.000001 AND max(b.d) - min(b.d) > 0.000001 THEN corr(a.d, b.d) END AS correlation
+FROM moves a JOIN moves b ON a.city = b.city AND a.product = b.product AND a.week = b.week AND a.station < b.station
+GROUP BY 1, 2, 3, 4 HAVING count(*) >= 8
+"""
+
 
 def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL."""
@@ -687,6 +772,12 @@ def reference_sql() -> dict[str, str]:
         "concurrent_staff": CONCURRENT_STAFF_SQL,
         "city_health_network": CITY_HEALTH_NETWORK_SQL,
         "contract_item_values": CONTRACT_ITEM_VALUES_SQL,
+        "staff_history": STAFF_HISTORY_SQL,
+        "nearest_maternity": NEAREST_MATERNITY_SQL,
+        "split_purchases": SPLIT_PURCHASES_SQL,
+        "supplier_audit_profile": SUPPLIER_AUDIT_PROFILE_SQL,
+        "survey_results": SURVEY_RESULTS_SQL,
+        "parallel_pricing": PARALLEL_PRICING_SQL,
         "crime_matrix": CRIME_MATRIX_SQL,
         "offence_quarter_totals": OFFENCE_QUARTER_TOTALS_SQL,
         "survey_ingest": SURVEY_INGEST_SQL,

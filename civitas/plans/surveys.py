@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civitas.functions.dates import from_epoch_millis
@@ -78,6 +78,21 @@ def survey_rejections(responses: DataFrame) -> DataFrame:
                            negatives.cast("int").alias("negative_answers"))
 
 
+def survey_results(responses: DataFrame) -> DataFrame:
+    """How often each answer was given to each question, per form.
+
+    Each feature counts once, with its latest version, and not at all if that one is rejected. Answers
+    that cannot be read share one row without a code."""
+    order = ["data_resp", "tp_form", *ANSWERS]
+    latest = responses.groupBy("globalid").agg(F.max(F.struct(*order)).alias("last")).select("globalid", "last.*")
+    rejected = F.exists(F.array(*[F.coalesce(is_negative_number(F.col(q)), F.lit(False)) for q in ANSWERS]), lambda answer: answer)
+    answers = latest.where(~rejected).select("tp_form", F.inline(F.array(*[
+        F.struct(F.lit(q).alias("question"), F.col(q).cast("string").alias("answer")) for q in ANSWERS]))).where(~is_blank(F.col("answer")))
+    counts = answers.groupBy("tp_form", "question", parse_answer(F.col("answer")).cast("long").alias("code")).agg(F.count("answer").alias("responses"))
+    answered = F.sum("responses").over(Window.partitionBy("tp_form", "question"))
+    return counts.withColumn("answered", answered).withColumn("percent", 100 * F.col("responses") / F.col("answered"))
+
+
 LATEST_COLUMNS = ["globalid", "objectid", "tp_form", "cod_estab", "data_resp", *ANSWERS]
 
 
@@ -228,3 +243,7 @@ def survey_latest_version_job(spark: SparkSession, base: str) -> DataFrame:
 def survey_facility_responses_job(spark: SparkSession, base: str) -> DataFrame:
     return survey_facility_responses(read_table(spark, base, "respostas_pesquisa"),
                                      read_table(spark, base, "estabelecimentos"))
+
+
+def survey_results_job(spark: SparkSession, base: str) -> DataFrame:
+    return survey_results(read_table(spark, base, "respostas_pesquisa"))
