@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civitas.operators.relational import first_per_key
 from civitas.session import new_run_dir
 
 
@@ -27,6 +28,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def one_per_id(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row for each ``doc_id``: the one whose text sorts last, so one with text if there is
+    any. Rows without id are left out. Tables without repeated ids, the usual case, are only looked
+    through for them."""
+    docs = docs.where("doc_id IS NOT NULL")
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return docs
+    return stored(first_per_key(docs, "doc_id", "text", descending=True), "documents")
+
+
 def documents(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/documents.parquet")
 

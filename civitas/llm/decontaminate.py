@@ -5,7 +5,8 @@ score is taken as a share of the score that the whole item would get, so one thr
 Upper bounds skip most of the work, without changing results: a passage whose words could not reach
 the threshold with any item is dropped at once, and for the others only blocks of items whose best
 possible score reaches it are scored (block-max WAND). Items found are then verified: the passage
-must hold enough of the word triples of both the item's question and its answer."""
+must hold enough of the word triples of both the item's question and its answer. Very short items must
+make up a line of the document."""
 
 from __future__ import annotations
 
@@ -24,6 +25,8 @@ from civitas.llm.corpus import documents, stored, texts
 K1, B = 1.2, 0.75
 #: Share of an item's own score from which it is retrieved, and of its triples or words to be found.
 LEAST_SCORE, LEAST_OVERLAP = 0.6, 0.6
+#: Items of fewer words say too little within a text: they count where they make up a whole line.
+SHORT = 8
 #: Items in a block, and in one index; more items take several indexes, used one after another.
 BLOCK, INDEX_ITEMS = 32, 50_000
 #: Scores held at a time, for as many passages as that makes.
@@ -141,6 +144,8 @@ class Index:
                 if n not in there:
                     there[n] = triples(words[start : start + self.passage])
                 own_words = self.words[item]
+                if len(own_words) < SHORT and own_words not in map(words_of, text.splitlines()):
+                    continue
                 middle = (len(own_words) + 1) // 2
                 overlaps = []
                 for part in own_words[:middle], own_words[middle:]:

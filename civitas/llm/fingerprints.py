@@ -14,7 +14,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civitas.llm.corpus import documents, stored, texts
+from civitas.llm.corpus import documents, one_per_id, stored, texts
 
 BITS = 128
 HALVES = (0, 1)  # each of 64 bits, from its own hash
@@ -118,10 +118,11 @@ def edited_likeness(docs: DataFrame) -> DataFrame:
     """Fingerprints of every text and of the text with its second half taken from the next document.
 
     Shows how fingerprints follow an edit: ``near_edited`` should exceed ``near_next``, the likeness to
-    the next document itself. Null texts are empty."""
+    the next document itself. Null texts are empty; of rows with one id the one whose text sorts last
+    counts."""
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.expr("substring(text, 1, length(text) - int(floor(length(text) / 2)))"), F.substring("next_text", F.lit(1), half))
-    rows = with_next(texts(docs)).select("doc_id", "next_id", "text", edited.alias("edited"), F.length("text").cast("long").alias("n_chars"))
+    rows = with_next(texts(one_per_id(docs))).select("doc_id", "next_id", "text", edited.alias("edited"), F.length("text").cast("long").alias("n_chars"))
     digest = F.sha2(F.col("edited").cast("binary"), 256)
     # the digest travels as four numbers, which can be aggregated without sorting
     parts = [F.conv(F.substring(digest, 1 + 16 * n, 16), 16, -10).cast("long").alias(f"d{n}") for n in range(4)]

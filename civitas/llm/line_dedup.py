@@ -47,15 +47,18 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFram
         "doc_id", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"), F.explode(F.split(text, "\n")).alias("line"))
         .where(F.trim("line") != "").select("doc_id", "source", line_key(F.col("line")).alias("line")), "lines")
     repeated = (lines.join(shared_lines(lines, min_sites), "line").where(F.col("doc_id") > F.col("first_doc"))
-                .groupBy("doc_id").agg(F.collect_set("line").alias("_repeated")))
-    every = F.split(text, "\n")
-    kept = F.filter(every, lambda line: ~F.array_contains("_repeated", line_key(line)))
-    found = docs.drop("removed_lines").join(repeated, "doc_id", "left").withColumn("_kept", F.when(F.col("_repeated").isNotNull(), kept))
-    new = {"text": F.when(F.col("_kept").isNull(), F.col("text")).otherwise(F.array_join("_kept", "\n"))}
-    columns = [new[c].alias(c) if c in new else F.col(f"`{c}`") for c in docs.columns if c != "removed_lines"]
-    removed = F.coalesce(F.size(every) - F.when(F.col("_kept").isNotNull(), F.size("_kept")), F.lit(0))
-    out = found.select(*columns, removed.alias("removed_lines"))
-    return out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else out
+                .groupBy("doc_id").agg(F.collect_set("line").alias("repeated")))
+    # the columns of docs travel in one, so their names cannot clash with others
+    rows = docs.drop("removed_lines").select(F.col("doc_id").alias("id"), F.struct("*").alias("row"))
+    found = rows.join(repeated.withColumnRenamed("doc_id", "id"), "id", "left")
+    every = F.split(F.col("row.text").cast("string"), "\n")
+    kept = F.when(F.col("repeated").isNotNull(), F.filter(every, lambda line: ~F.array_contains("repeated", line_key(line))))
+    found = found.withColumn("kept", kept)
+    new = {"text": F.coalesce(F.array_join("kept", "\n"), F.col("row.text"))}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.length(new["text"]).cast("long")
+    columns = [new.get(c, F.col("row")[c]).alias(c) for c in docs.columns if c != "removed_lines"]
+    return found.select(*columns, F.coalesce(F.size(every) - F.size("kept"), F.lit(0)).alias("removed_lines"))
 
 
 def line_dedup_job(spark: SparkSession, base: str) -> DataFrame:

@@ -14,7 +14,7 @@ from math import exp, log
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.llm.corpus import documents, stored, texts
+from civitas.llm.corpus import documents, one_per_id, stored, texts
 from civitas.llm.spans import find_spans
 
 #: Possessive quantifiers and look-behinds only save steps: they match what the plain patterns do.
@@ -124,8 +124,9 @@ def personal_data(docs: DataFrame) -> DataFrame:
 
     ``base`` marks spans of the exact patterns; e-mail addresses, IP addresses with parts up to 255,
     card numbers of 14 to 19 digits that pass the Luhn check and international phone numbers of 10 to
-    15 digits. Null and empty texts have none; repeated rows should be removed beforehand."""
-    docs = texts(docs)
+    15 digits. Null and empty texts have none; of rows with one id the one whose text sorts last
+    counts."""
+    docs = texts(one_per_id(docs))
     base = stored(find_spans(docs, BASE).where(passes()).select("doc_id", "kind", "start", "end"), "spans")
     return base.withColumn("base", F.lit(True)).union(further_spans(docs, base).withColumn("base", F.lit(False)))
 
@@ -143,6 +144,6 @@ def personal_data_job(spark: SparkSession, base: str) -> DataFrame:
     by_doc = spans.groupBy("doc_id").agg(
         *[F.count(F.when(F.col("base") & (F.col("kind") == k), 1)).alias(f"n_{k}") for k in kinds],
         listed(F.collect_list(F.when(F.col("base"), span))).alias("base_spans"), listed(F.collect_list(span)).alias("spans"))
-    out = texts(docs).select("doc_id").join(by_doc, "doc_id", "left")
+    out = texts(docs).select("doc_id").distinct().join(by_doc, "doc_id", "left")
     return out.select("doc_id", *[F.coalesce(f"n_{k}", F.lit(0)).cast("long").alias(f"n_{k}") for k in kinds],
                       F.sha2(F.coalesce("base_spans", F.lit("")).cast("binary"), 256).alias("base_sha256"), F.coalesce("spans", F.lit("")).alias("spans"))

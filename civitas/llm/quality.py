@@ -40,16 +40,15 @@ def statistics_of(text: str) -> tuple[float, ...]:
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:
-    """``docs`` with a double column ``stat_<name>`` for each of ``STATISTICS``."""
+    """``row`` with all columns of ``docs``, whatever their names, and a double column ``stat_<name>`` for each
+    of ``STATISTICS``."""
+    names = [f"stat_{name}" for name in STATISTICS]
 
-    @F.pandas_udf(", ".join(f"{name} double" for name in STATISTICS))
+    @F.pandas_udf(", ".join(f"{name} double" for name in names))
     def describe(text: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([statistics_of(t or "") for t in text], columns=list(STATISTICS))
+        return pd.DataFrame([statistics_of(t or "") for t in text], columns=names)
 
-    docs = docs.drop(*[f"stat_{name}" for name in STATISTICS])
-    found = docs.withColumn("_stats", describe(F.col("text").cast("string")))
-    return found.select(*[F.col(f"`{c}`") for c in docs.columns],
-                        *[F.col("_stats")[name].alias(f"stat_{name}") for name in STATISTICS])
+    return docs.select(F.struct("*").alias("row"), describe(F.col("text").cast("string")).alias("stats")).select("row", "stats.*")
 
 
 #: A rule is a set of conditions (statistic, whether above the threshold, threshold).
@@ -91,7 +90,7 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = MOST_TRAINED) -> Quality
     rule and scores everything alike: the label's side, or 0.5."""
     chosen = (labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").select("doc_id", F.col("quality").cast("double").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    rows = stored(with_statistics(texts(docs).join(F.broadcast(chosen), "doc_id")).drop("text"), "quality-training")
+    rows = stored(with_statistics(texts(docs).join(F.broadcast(chosen), "doc_id")).withColumn("label", F.col("row.label")).drop("row"), "quality-training")
     seen = {r.label for r in rows.select("label").distinct().collect()}
     if len(seen) < 2:
         return QualityModel({0.0: -4.0, 1.0: 4.0}.get(next(iter(seen), None), 0.0), {})
@@ -112,7 +111,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``docs`` with ``score``, in place of such a column; null and empty texts are scored by statistics that are all 0."""
-    return with_statistics(docs).withColumn("score", model.score()).drop(*[f"stat_{name}" for name in STATISTICS])
+    return with_statistics(docs.drop("score")).select("row.*", model.score().alias("score"))
 
 
 def quality_job(spark: SparkSession, base: str) -> DataFrame:

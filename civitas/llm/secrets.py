@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civitas.llm.corpus import stored, texts
+from civitas.llm.corpus import one_per_id, stored, texts
 from civitas.llm.spans import find_spans
 
 CANDIDATE = "[A-Za-z0-9+/_-]{16}", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}"
@@ -72,9 +72,9 @@ def train(rows: DataFrame, findings: DataFrame, most: int = MOST_TRAINED) -> Ran
 def scan(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """doc_id, start, end, score of every secret found in ``docs``; start and end in characters.
 
-    Null and empty texts have none; repeated rows should be removed beforehand. Without labelled
+    Null and empty texts have none; of rows with one id the one whose text sorts last counts. Without labelled
     findings of both kinds nothing can be told apart, and all candidates are returned with 0.5."""
-    rows = stored(candidates(docs), "candidates")
+    rows = stored(candidates(one_per_id(docs)), "candidates")
     forest = train(rows, findings)
     if forest is None:
         return rows.select("doc_id", "start", "end", F.lit(0.5).alias("score"))
