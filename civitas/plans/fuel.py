@@ -5,8 +5,8 @@ Inputs:
 - ``postos_cadastro``: register lines as received (``arquivo``, fixed-width ``linha``).
 - ``precos_postos``: price collections, fields already cut from their fixed-width file.
 
-The register is small next to the prices; it is broadcast only behind a row-count check. One
-station can hold a large share of all price rows, so nothing here groups a whole station into
+The register is small next to the prices; adaptive execution broadcasts it where its measured size
+allows. One station can hold a large share of all price rows, so nothing here groups a whole station into
 one task: per-station results are aggregates with map-side combine, and the previous-price
 computation works in (station, product, day) buckets.
 """
@@ -22,7 +22,7 @@ from civitas.functions.dates import parse_yyyymmdd, week_start
 from civitas.functions.numbers import parse_decimal
 from civitas.functions.text import normalize_label
 from civitas.operators.incremental import rows_after_mark
-from civitas.operators.relational import first_per_key, maybe_broadcast
+from civitas.operators.relational import first_per_key
 from civitas.session import new_run_dir, read_table
 from civitas.sinks import tables as sink
 from civitas.sources.fixed_width import cut_fixed_width
@@ -127,13 +127,12 @@ def station_prices(prices: DataFrame, raw_register: DataFrame, stations: DataFra
                    columns=PRICE_OUT):
     """(typed prices of known stations, rejected prices of unknown stations).
 
-    Known stations are those of the register (plus ``stations``, e.g. stored ones). The station
-    list is broadcast when its size is checked to be small; otherwise it is a shuffled semi join,
-    which AQE splits when one station is hot."""
+    Known stations are those of the register (plus ``stations``, e.g. stored ones). A
+    station list that turns out small is broadcast at run time; otherwise the join is shuffled, and
+    split where one station is hot."""
     known = known_stations(raw_register)
     if stations is not None:
         known = known.unionByName(stations.select("num_cnpj")).distinct()
-    known = maybe_broadcast(known)
     typed = typed_prices(prices, columns)
     accepted = typed.join(known, "num_cnpj", "left_semi").select(*typed.columns)
     rejected = typed.join(known, "num_cnpj", "left_anti").select(*typed.columns) \
@@ -158,7 +157,7 @@ def weekly_city_price_survey(prices: DataFrame, raw_register: DataFrame) -> Data
                                  columns=("num_cnpj", "nom_tipo_operacao", "dat_coleta", "nom_produto", "val_coleta"))
     sales = accepted.where((F.upper(F.col("nom_tipo_operacao")) == "VENDA") & F.col("dat_coleta").isNotNull()
                            & (F.col("val_coleta") > 0))
-    cities = maybe_broadcast(current_station_register(raw_register).select("num_cnpj", F.col("nom_municipio").alias("municipio")))
+    cities = current_station_register(raw_register).select("num_cnpj", F.col("nom_municipio").alias("municipio"))
     rows = sales.join(cities, "num_cnpj", "inner").select(
         week_start(F.col("dat_coleta")).alias("data_inicial"), "municipio",
         normalize_label(F.col("nom_produto")).alias("produto"), "num_cnpj",
@@ -242,13 +241,13 @@ def approx_price_quantiles(prices: DataFrame, accuracy: int = 10_000) -> DataFra
 def station_products(raw_lines: DataFrame, stations: DataFrame) -> DataFrame:
     """Products of stations known so far (stored plus this batch), cut from the 134-wide file."""
     cut = cut_fixed_width(raw_lines, "linha", PRODUCT_LAYOUT, keep=["arquivo"])
-    return cut.join(maybe_broadcast(stations.select("num_cnpj").distinct()), "num_cnpj", "left_semi")
+    return cut.join(stations.select("num_cnpj").distinct(), "num_cnpj", "left_semi")
 
 
 def station_sanctions(raw_lines: DataFrame, stations: DataFrame) -> DataFrame:
     """Proceedings against known stations, cut from the 4520-wide file; fines and dates stay text."""
     cut = cut_fixed_width(raw_lines, "linha", SANCTION_LAYOUT, keep=["arquivo"])
-    return cut.join(maybe_broadcast(stations.select("num_cnpj").distinct()), "num_cnpj", "left_semi")
+    return cut.join(stations.select("num_cnpj").distinct(), "num_cnpj", "left_semi")
 
 
 def with_line_key(lines: DataFrame, fields: list[str] | None = None) -> DataFrame:
@@ -272,7 +271,7 @@ def product_writes(raw_lines: DataFrame, stations: DataFrame, target: str, run_t
     key = ["arquivo", *[name for name, _ in PRODUCT_LAYOUT]]
     accepted = with_line_key(station_products(raw_lines, stations), key)
     rejected = cut_fixed_width(raw_lines, "linha", PRODUCT_LAYOUT, keep=["arquivo"]) \
-        .join(maybe_broadcast(stations.select("num_cnpj").distinct()), "num_cnpj", "left_anti") \
+        .join(stations.select("num_cnpj").distinct(), "num_cnpj", "left_anti") \
         .withColumn("reason", F.when(F.col("num_cnpj").isNull(), "unparsed_line").otherwise("unknown_station"))
     return [
         lambda: sink.insert_missing_into(with_load_period(accepted, run_ts, period), f"{target}/produtos",

@@ -14,7 +14,8 @@ from civitas.operators.relational import first_per_key
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects; a null text is scored as an empty one, and
+    repeated rows are treated alike."""
     labels = spark.read.parquet(f"{base}/labels.parquet").where(~quality.held_out())
     scored = quality.score_quality(docs, quality.fit(docs, labels))
     return scored.where("score >= 0.5").select(*docs.columns)
@@ -39,13 +40,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
+    """Drop documents that contain a benchmark item. Empty and null texts contain none; repeated rows go
+    together, and rows without id stay."""
     leaks = decontaminate.find_items(docs, spark.read.parquet(f"{base}/benchmark.parquet"))
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Token ids of all documents, cut and placed into sequences."""
+    """Token ids of all documents, cut and placed into sequences. A null or empty text is a document of its
+    end mark alone; rows without id are left out, as pieces are keyed by it."""
     return packing.pack(docs, tokenizer_json())
 
 
