@@ -72,17 +72,3 @@ def facility_services(rows: DataFrame, services: DataFrame, classifications: Dat
         "co_classificacao", F.upper("ds_classificacao_servico").alias("ds_classificacao_servico"),
         F.upper(replace_text(F.col("tp_caracteristica"), SERVICE_CHARACTERISTIC_RULES)).alias("tp_caracteristica"),
         "co_cnpjcpf", *[F.upper(replace_text(F.upper(F.col(c)), YES_NO_RULES)).alias(c) for c in flags])
-
-
-def facility_staff(rows: DataFrame, occupations: DataFrame, professionals: DataFrame, links: DataFrame) -> DataFrame:
-    """Team members of the state's cities with occupation, name and employment link. The
-    professional table is national, so its join is left to the planner (no forced broadcast)."""
-    df = filter_prefix(rows, "co_municipio", STATE_PREFIX)
-    df = lookup(df, occupations, "co_cbo", ["ds_atividade_profissional"])
-    df = lookup(df, professionals, "co_profissional_sus", ["no_profissional"])
-    df = lookup(df, links.select("ind_vinculacao", F.col("vinculo").alias("ds_vinculo"), F.col("cargo").alias("ds_cargo"),
-                                 F.col("contrato").alias("ds_contrato")),
-                "ind_vinculacao", ["ds_vinculo", "ds_cargo", "ds_contrato"])
-    return df.select("co_municipio", "co_unidade", "co_area", "seq_equipe", "co_profissional_sus", "no_profissional",
-                     "co_cbo", "ds_atividade_profissional", "ds_vinculo", "ds_cargo", "ds_contrato", "ind_vinculacao",
-                     "tp_sus_nao_sus")

@@ -39,17 +39,3 @@ def test_services_use_both_codes(spark):
     r = hf.facility_services(rows, services, classes).first()
     assert (r.ds_servico_especializado, r.ds_classificacao_servico, r.tp_caracteristica) == ("DIAGNÓSTICO", "CLASSE CERTA", "PROPRIO")
     assert (r.co_ambulatorial, r.co_ambulatorial_sus, r.co_hospitalar, r.co_hospitalar_sus) == ("SIM", "NAO", "SIM", None)
-
-
-def test_staff(spark):
-    # made-up professional for the test
-    rows = spark.createDataFrame([("330010", "3300100000001", "1", "7", "P1", "225125", "10101", "S"),
-                                  ("350010", "3500100000001", "1", "7", "P2", "225125", "10101", "S")],
-                                 "co_municipio string, co_unidade string, co_area string, seq_equipe string, "
-                                 "co_profissional_sus string, co_cbo string, ind_vinculacao string, tp_sus_nao_sus string")
-    occ = spark.createDataFrame([("225125", "MEDICO CLINICO")], "co_cbo string, ds_atividade_profissional string")
-    prof = spark.createDataFrame([("P1", "Fulano de Tal")], "co_profissional_sus string, no_profissional string")
-    links = spark.createDataFrame([("10101", "EMPREGATICIO", "CLT", "CONTRATO")], "ind_vinculacao string, vinculo string, cargo string, contrato string")
-    out = [(r.co_unidade, r.no_profissional, r.ds_atividade_profissional, r.ds_cargo)
-           for r in hf.facility_staff(rows, occ, prof, links).collect()]
-    assert out == [("3300100000001", "Fulano de Tal", "MEDICO CLINICO", "CLT")]
