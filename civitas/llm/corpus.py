@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from civitas.operators.relational import first_per_key
 from civitas.session import new_run_dir
 
+#: Keys that a join treats as frequent, at most.
+MOST_FREQUENT = 1000
+
 
 def texts(docs: DataFrame, *more: str) -> DataFrame:
     """``doc_id`` and ``text`` (null: empty) of the documents that have an id, plus columns ``more``."""
@@ -28,6 +31,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def join_counted(rows: DataFrame, keyed: DataFrame, key: str) -> DataFrame:
+    """Inner join of ``rows`` with ``keyed``, which has one row for each ``key`` and in ``uses`` how many of
+    ``rows`` have it; ``uses`` is left out of the result.
+
+    Rows of a key that makes up a thousandth of them or more stay where they are, and its row is sent to
+    them: there are a thousand such keys at most. All others meet by a shuffle, in which no key is large.
+    Both tables are read twice, so they should be stored."""
+    total = rows.count()
+    often = F.col("uses") * MOST_FREQUENT >= total
+    frequent = F.broadcast(keyed.where(often).drop("uses"))
+    others = rows.join(frequent.select(key), key, "left_anti").join(keyed.where(~often).drop("uses"), key)
+    return rows.join(frequent, key).unionByName(others)
+
+
 def one_per_id(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each ``doc_id``: the one whose text sorts last, so one with text if there is
     any. Rows without id are left out. Tables without repeated ids, the usual case, are only looked

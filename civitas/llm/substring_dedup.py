@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.llm.corpus import documents, stored, texts
+from civitas.llm.corpus import documents, join_counted, stored, texts
 from civitas.llm.words import word_hashes
 
 WINDOW = 50
@@ -117,15 +117,17 @@ def windows_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, first, words): stretches made of windows that also start in an earlier document."""
     every = stored(anchors(docs), "anchors")
-    shared = (every.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
-                                          (F.min("block") < F.max("block")).alias("mixed")).where("low < high"))
-    candidates = stored(every.join(shared.select("anchor", "mixed"), "anchor"), "shared-anchors")
-    origin = candidates.groupBy("block").agg(F.min("doc_id").alias("origin"))
-    placed = candidates.join(origin, "block")
+    shared = stored(every.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("uses"),
+                                                (F.min("block") < F.max("block")).alias("mixed"))
+                    .where("low < high").select("anchor", "mixed", "uses"), "shared-anchors")
+    candidates = stored(join_counted(every, shared, "anchor"), "candidates")
+    origins = stored(candidates.groupBy("block").agg(F.min("doc_id").alias("origin"), F.count("*").alias("uses")), "blocks")
+    placed = join_counted(candidates, origins, "block")
     whole = placed.where("doc_id > origin").select("doc_id", "first", (F.col("windows") + WINDOW - 1).alias("words"))
-    single = windows_of(docs, placed.where("doc_id = origin AND mixed"))
-    earliest = single.groupBy("window").agg(F.min("doc_id").alias("origin"), F.max("doc_id").alias("last")).where("origin < last")
-    found = single.join(earliest, "window").where("doc_id > origin").select("doc_id", "first", F.lit(WINDOW).alias("words"))
+    single = stored(windows_of(docs, placed.where("doc_id = origin AND mixed")), "windows")
+    earliest = stored(single.groupBy("window").agg(F.min("doc_id").alias("origin"), F.max("doc_id").alias("last"), F.count("*").alias("uses"))
+                      .where("origin < last").select("window", "origin", "uses"), "shared-windows")
+    found = join_counted(single, earliest, "window").where("doc_id > origin").select("doc_id", "first", F.lit(WINDOW).alias("words"))
     return whole.union(found)
 
 
