@@ -20,8 +20,9 @@ BITS = 128
 HALVES = (0, 1)  # each of 64 bits, from its own hash
 TWO_VOTES = (1 << 32) | 1
 HEAVIEST = 12
-#: Documents between two borders of the id order, and the most borders there are.
-STRETCH, MOST_STRETCHES = 2_000, 5_000
+#: Documents between two borders of the id order, and the most borders there are: under 1 MB of numbers,
+#: with which a stretch of 100 TB of texts holds 1 GB.
+STRETCH, MOST_STRETCHES = 500, 100_000
 
 
 def votes(weight: str, term: str) -> list[Column]:
