@@ -1,7 +1,7 @@
 """Scan for secrets: long tokens in texts, with false positives removed by a random forest.
 
-Any long run of letters, digits and key characters is a candidate. Most are harmless long words. The
-forest learns from labelled findings what sets secrets apart: the length, how often the kind of
+Any long run of letters, digits and key characters is a candidate, and a shorter one right after
+"password=", "token: " or the like. Most are harmless words. The forest learns from labelled findings what sets secrets apart: the length, how often the kind of
 character changes, how much of the token consists of dictionary words, whether the place it comes from
 and the words before it speak of keys."""
 
@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from civitas.llm.corpus import one_per_id, stored, texts
 from civitas.llm.spans import find_spans
 
-CANDIDATE = "[A-Za-z0-9+/_-]{16}", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}"
+#: The look-behind for key words comes last, as it is slow and few words get that far.
+CANDIDATE = (r"[A-Za-z0-9+/_-]{16}|[=:][ \"']{0,2}[A-Za-z0-9+/_-]{8}",
+             r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{16,}+={0,2}"
+             r"|(?<=[=: \"'])(?=[A-Za-z0-9+/_-]{8})(?<=(?i:passwd|password|secret|token|key)[\"']{0,1}[=:][ \"']{0,2})[A-Za-z0-9+/_-]{8,15}+)")
 FEATURES = ("length", "changes", "digits", "dictionary", "path", "announced")
 #: The forest is fitted on at most so many labelled findings of each kind, taken by a hash.
 MOST_TRAINED = 10_000
