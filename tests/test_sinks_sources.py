@@ -102,6 +102,22 @@ def test_files_read_in_parts_give_one_verdict(spark, tmp_path, small_parts):
     assert sorted(r.delimiter for r in profile_delimiter(lines).collect()) == [";", "|"]
 
 
+def test_profiles_count_lines_without_sorting_them(spark, tmp_path, capsys):
+    (tmp_path / "a.csv").write_bytes(b"x;y\n1;2\n")
+    for profile in (profile_encoding, profile_delimiter):
+        profile(file_lines(spark, str(tmp_path))).explain()
+        above_lines = capsys.readouterr().out.split("FileScan text")[0].splitlines()
+        assert "HashAggregate" in next(step for step in reversed(above_lines) if "Aggregate" in step)
+
+
+def test_utf16_mark_counts_only_at_the_start(spark, tmp_path):
+    # made-up texts; the second only has the bytes of the mark further down
+    (tmp_path / "a.csv").write_bytes("x;y\n1;2\n".encode("utf-16"))
+    (tmp_path / "b.csv").write_bytes(b"x;y\n\xff\xfe;2\n")
+    found = {r.file_name.split("/")[-1]: r.encoding for r in profile_encoding(file_lines(spark, str(tmp_path))).collect()}
+    assert found == {"a.csv": "UTF-16", "b.csv": "ISO-8859-1"}
+
+
 def test_changed_moved_and_missing_bytes_are_found(spark, tmp_path, small_parts):
     body = b"".join(b"line %d\n" % n for n in range(100))
     versions = {"same": body, "byte": body.replace(b"line 50", b"line 5x"), "order": b"line 1\nline 0\n" + body[14:], "end": body[:-1] + b" ",
