@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 DELIMITERS = (";", ",", "\t", "|")
 
 
-def file_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """Lines of all files below ``path``: ``path``, ``file_name`` (with its folder), ``line`` (bytes without the
+def file_lines(spark: SparkSession, path: str, glob: str | None = None, recursive: bool = True) -> DataFrame:
+    """Lines of all files below ``path`` (or only directly in it): ``path``, ``file_name`` (with its folder), ``line`` (bytes without the
     line feed), ``place``, which sorts the lines of a file in their order, and the file's ``size``."""
-    reader = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n")
+    reader = spark.read.option("recursiveFileLookup", recursive).option("lineSep", "\n")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.text(path).select(

@@ -118,6 +118,22 @@ def test_utf16_mark_counts_only_at_the_start(spark, tmp_path):
     assert found == {"a.csv": "UTF-16", "b.csv": "ISO-8859-1"}
 
 
+def test_delimited_files_are_shared_unless_lines_are_open(spark, tmp_path, small_parts):
+    # made-up rows: whole records with quotes and separators inside, and a field that holds a line break
+    (tmp_path / "plain.csv").write_bytes(b'id;texto\r\n' + b'"1";"a ""b"";c"\r\n' * 40 + b'2;x')
+    whole = read_delimited(spark, str(tmp_path), with_file_name=True)
+    assert whole.rdd.getNumPartitions() > 4
+    assert sorted(map(tuple, whole.collect())) == [("1", 'a "b";c', "plain.csv")] * 40 + [("2", "x", "plain.csv")]
+    (tmp_path / "broken lines.csv").write_bytes(b'id;texto\n' + b'3;"one\ntwo;"\n' * 20)
+    both = read_delimited(spark, str(tmp_path), with_file_name=True)
+    assert both.rdd.getNumPartitions() > 4
+    assert sorted((r.id, r.texto) for r in both.collect()) == [("1", 'a "b";c')] * 40 + [("2", "x")] + [("3", "one\ntwo;")] * 20
+    (tmp_path / "returns.csv").write_bytes(b'id;texto\n4;"one\rtwo"\n')
+    assert [r.texto for r in read_delimited(spark, str(tmp_path), pattern="ret*").collect()] == ["one\rtwo"]
+    (tmp_path / "dots.csv").write_bytes(b'Vl Unit.Original\n"1,50"\n')
+    assert [tuple(r) for r in read_delimited(spark, str(tmp_path), pattern="dots*", with_file_name=True).collect()] == [("1,50", "dots.csv")]
+
+
 def test_changed_moved_and_missing_bytes_are_found(spark, tmp_path, small_parts):
     body = b"".join(b"line %d\n" % n for n in range(100))
     versions = {"same": body, "byte": body.replace(b"line 50", b"line 5x"), "order": b"line 1\nline 0\n" + body[14:], "end": body[:-1] + b" ",
