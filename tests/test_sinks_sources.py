@@ -1,15 +1,18 @@
 """Round trips through the writers and readers, in a fresh folder per test."""
 
+import hashlib
 import io
 import json
 import os
 import zipfile
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from civitas.operators.extensions import compare_contents, file_digests
 from civitas.sinks import tables as sink
+from civitas.sources import archives
 from civitas.sources.archives import expand_archives
 from civitas.sources.delimited import header_style_1, header_style_2, read_delimited
 from civitas.sources.features import read_features
@@ -175,6 +178,70 @@ def test_archives(spark, tmp_path):
     assert [(m.archive, m.member, bytes(m.content)) for m in members] == [("x.zip", "tbLeito202101.csv", b"a;b\n1;2\n")]
 
 
+@pytest.fixture
+def small_shuffles(spark):
+    """Small partitions after a shuffle stay apart."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_archives_are_shared_by_tasks(spark, tmp_path, small_parts, small_shuffles, monkeypatch):
+    monkeypatch.setattr(archives, "PIECE", 50)
+    # made-up members: every way of packing, one without bytes, a name that comes twice, and one archive within another
+    inner = io.BytesIO()
+    with zipfile.ZipFile(inner, "w") as zf:
+        zf.writestr("deep.csv", "x")
+    noise = b"".join(hashlib.sha256(b"%d" % n).digest() for n in range(12))
+    methods = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA)
+    files = [(f"Saúde {n}.csv", noise + b"\n" * n, method) for n, method in enumerate(methods)]
+    files += [("none.csv", b"", methods[0]), ("twice.csv", b"1", methods[0]), ("inner.zip", inner.getvalue(), methods[0])]
+
+    def pack():
+        packed = io.BytesIO()
+        with zipfile.ZipFile(packed, "w") as zf:
+            zf.mkdir("folder")
+            for name, content, method in files:
+                zf.writestr(name, content, method)
+            with pytest.warns(UserWarning, match="Duplicate name"):
+                zf.writestr("twice.csv", b"2")
+            zf.comment = b"ends with a line feed\n"
+        return packed.getvalue()
+
+    (tmp_path / "a b+c.zip").write_bytes(pack())
+    (tmp_path / "program.zip").write_bytes("\ufeff#!run\n".encode() + pack())
+    (tmp_path / "below").mkdir()
+    (tmp_path / "below" / "other.zip").write_bytes(pack())
+    with zipfile.ZipFile(tmp_path / "empty.zip", "w"):
+        pass
+    # written with the records of archives beyond 4 GB
+    monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 600)
+    (tmp_path / "large.zip").write_bytes(pack())
+    assert b"PK\x06\x06" in (tmp_path / "large.zip").read_bytes()
+    expected = sorted((name, len(content), content) for name, content, _ in files + [("twice.csv", b"2", 0)])
+    expanded = expand_archives(spark, str(tmp_path)).withColumn("task", F.spark_partition_id())
+    # from now on files are cut elsewhere, as when executors come or go
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    members = expanded.collect()
+    for archive in ("a b+c.zip", "program.zip", "large.zip"):
+        assert sorted((m.member, m.size, bytes(m.content)) for m in members if m.archive == archive) == expected
+    assert len(members) == 3 * len(expected)
+    assert len({m.task for m in members if m.archive == "a b+c.zip"}) > 1
+
+
+@pytest.mark.parametrize("damage", [lambda b: b[:-30], lambda b: b.replace(b"1;2", b"1;3"), lambda b: b[20:]])
+def test_damaged_archives_fail(spark, tmp_path, damage):
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as zf:
+        zf.writestr("a.csv", "a;b\n1;2\n")
+    # deliberately damaged for the test: cut at the end, a changed byte, cut at the start
+    (tmp_path / "x.zip").write_bytes(damage(packed.getvalue()))
+    with pytest.raises(PythonException, match="BadZipFile"):
+        expand_archives(spark, str(tmp_path)).collect()
+
+
 def _xlsx(rows):
     buf = io.BytesIO()
     cells = []
