fuel_station_load: drop repeated rows only once, and shuffle each row once

Symptom: fuel_station_load wrote and read 874 MB of shuffle data each for an input of 0.03 GB.
Evidence: Both price writes first shuffled all records to drop repeats, though the insert keeps one row per key anyway. The insert then carried each row three times: as the value, as its order and as the tie-break.
Fix: The load no longer drops repeats before the insert. An insert without its own order keeps the smallest row as a whole, so the row is its own order; this also holds for the other loads that insert missing rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 925 -> 744 s, shuffle 6.32 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 503 -> 440 MB; at 6 GB of input CPU 6786 -> 3391 s, shuffle 51.90 -> 25.51 GB, spill 14.05 -> 1.98 GB, read 3.45 -> 3.45 GB, longest task 94 -> 50 s, peak JVM execution memory of a task 1745 -> 1745 MB; with hot keys, at 1 GB of input CPU 978 -> 791 s, shuffle 6.25 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 503 -> 474 MB.

@@ -104,19 +104,24 @@ def lookup_fallback(df: DataFrame, sources, key: str, values, probe: str) -> Dat
     return df.join(best, df[key] == best["_key"], "left").drop("_key")
 
 
-def first_per_key(df: DataFrame, keys, order, descending: bool = False) -> DataFrame:
-    """One row per key: the row with the smallest (or largest) ``order`` tuple.
+def first_per_key(df: DataFrame, keys, order=None, descending: bool = False) -> DataFrame:
+    """One row per key: the row with the smallest (or largest) ``order`` tuple, without ``order`` the
+    row that is smallest (or largest) as a whole.
 
     Written as an aggregate (``min_by``/``max_by`` of the whole row) so partial aggregation keeps
     one candidate per key and partition before the shuffle: a hot key never lands whole in one
     task. Ties on ``order`` pick the row that is smallest as a whole, so the result is
     deterministic."""
     keys = [keys] if isinstance(keys, str) else list(keys)
-    order = [order] if isinstance(order, str) else list(order)
     others = [c for c in df.columns if c not in keys]
     row = F.struct(*[F.col(c) for c in others])
-    rank = F.struct(*[F.col(o) for o in order], row)
-    pick = F.max_by(row, rank) if descending else F.min_by(row, rank)
+    if order is None:
+        # the row is its own rank, so the shuffle carries it once
+        pick = F.max(row) if descending else F.min(row)
+    else:
+        order = [order] if isinstance(order, str) else list(order)
+        rank = F.struct(*[F.col(o) for o in order], row)
+        pick = F.max_by(row, rank) if descending else F.min_by(row, rank)
     out = df.groupBy(*keys).agg(pick.alias("_row"))
     return out.select(*keys, *[F.col("_row")[c].alias(c) for c in others]).select(df.columns)
 

@@ -124,16 +124,16 @@ def typed_prices(prices: DataFrame, columns=PRICE_OUT, dedup: bool = True) -> Da
 
 
 def station_prices(prices: DataFrame, raw_register: DataFrame, stations: DataFrame | None = None,
-                   columns=PRICE_OUT):
+                   columns=PRICE_OUT, dedup: bool = True):
     """(typed prices of known stations, rejected prices of unknown stations).
 
     Known stations are those of the register (plus ``stations``, e.g. stored ones). A
     station list that turns out small is broadcast at run time; otherwise the join is shuffled, and
-    split where one station is hot."""
+    split where one station is hot. ``dedup`` as in :func:`typed_prices`."""
     known = known_stations(raw_register)
     if stations is not None:
         known = known.unionByName(stations.select("num_cnpj")).distinct()
-    typed = typed_prices(prices, columns)
+    typed = typed_prices(prices, columns, dedup)
     accepted = typed.join(known, "num_cnpj", "left_semi").select(*typed.columns)
     rejected = typed.join(known, "num_cnpj", "left_anti").select(*typed.columns) \
         .withColumn("reason", F.lit("unknown_station"))
@@ -314,7 +314,8 @@ def fuel_station_load(raw_register: DataFrame, prices: DataFrame, target: str, r
         lambda: sink.insert_missing_into(with_line_key(unparsed.withColumn("reason", F.lit("unparsed_line"))),
                                          f"{target}/postos_rejeitados", ["_line_key"], load_id)])
     stored = sink.read_all(spark, f"{target}/postos")
-    accepted, rejected = station_prices(prices, raw_register, stored)
+    # the inserts below keep one row per key, so repeated records need not be dropped before
+    accepted, rejected = station_prices(prices, raw_register, stored, dedup=False)
     writes = [
         lambda: sink.insert_missing_into(accepted.withColumn("dt_carga", F.lit(run_ts).cast("timestamp")),
                                          f"{target}/precos", ["seq_preco_posto"], load_id),

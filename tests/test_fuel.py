@@ -5,7 +5,8 @@ import re
 
 import pytest
 
-from civitas.plans import fuel_markets
+from civitas.plans import fuel, fuel_markets
+from civitas.sinks import tables as sink
 
 PRICES = ("seq_preco_posto long, num_cnpj string, nom_tipo_operacao string, nom_tipo_modalidade string, dat_coleta string, "
           "nom_produto string, val_coleta string, nom_fornecedor string, arquivo string")
@@ -69,3 +70,21 @@ def test_parallel_prices_for_any_size_of_block(market, monkeypatch, block):
 def test_prices_of_products_are_moved_once_before_they_lie_by_station(market, shuffles):
     moved = [keys for keys in shuffles(fuel_markets.weekly_deviations(*market)) if {"produto", "nom_produto"} & {*keys}]
     assert [len(keys) for keys in moved] == [3, 2]  # by station, product and week; then only the means of each product and week
+
+
+def test_load_stores_each_record_once_without_dropping_repeats_before(market, shuffles, tmp_path, monkeypatch):
+    prices, register = market
+    insert, moved = sink.insert_missing_into, {}
+
+    def watched(df, target, *args):
+        moved[target.rsplit("/", 1)[1]] = shuffles(df)
+        return insert(df, target, *args)
+
+    monkeypatch.setattr(sink, "insert_missing_into", watched)
+    for days in (0, 7):  # the second run adds nothing
+        fuel.fuel_station_load(register, prices, str(tmp_path), dt.datetime(2024, 3, 10) + dt.timedelta(days=days))
+        stored, rejected = (sink.read_all(prices.sparkSession, f"{tmp_path}/{t}").collect() for t in ("precos", "precos_rejeitados"))
+        assert len({r.seq_preco_posto for r in stored}) == len(stored) == 56
+        assert sorted((r.num_cnpj or "", r.reason) for r in rejected) == [("", "unknown_station")] + 9 * [("f", "unknown_station")]
+    # records are only moved to their station before the insert
+    assert not [keys for t in ("precos", "precos_rejeitados") for keys in moved[t] if "seq_preco_posto" in keys]

@@ -35,6 +35,14 @@ def test_first_per_key_is_deterministic_on_ties(spark):
     assert first == {"a": (0, "z"), "b": (3, "q")}
 
 
+def test_first_per_key_without_order_takes_the_smallest_row(spark):
+    rows = [("a", 1, "x"), ("a", 1, None), ("a", 1, None), ("a", 2, "a"), (None, 5, "y"), (None, 5, "w"), ("b", None, None)]
+    df = spark.createDataFrame(rows, "k string, t int, v string")
+    assert {tuple(r) for r in first_per_key(df, "k").collect()} == {("a", 1, None), (None, 5, "w"), ("b", None, None)}
+    assert {tuple(r) for r in first_per_key(df, "k", descending=True).collect()} == {("a", 2, "a"), (None, 5, "y"), ("b", None, None)}
+    assert insert_missing(df.select("k"), None, ["k"]).count() == 3
+
+
 def test_with_sequence_is_gap_free_and_ordered(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k")).repartition(7)
     out = with_sequence(df, ["k"], "seq").collect()
