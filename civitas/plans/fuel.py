price_changes: order the prices of a station together, split only busy stations by day

Symptom: price_changes wrote 133 MB of shuffle data and read 200 MB for an input of 0.02 GB.
Evidence: Prices were grouped by station, product and day, and the last price of each day was shuffled twice more to link the days. Most days have a single price, so this table had 2056358 rows for 2298517 prices.
Fix: Prices of a station and product are put in order together. Only stations with more than 10,000 records, found by a count over the station ids, are still split by day.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 580 -> 514 s, shuffle 1.48 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.24 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 302 -> 303 MB; at 6 GB of input CPU 2468 -> 2220 s, shuffle 9.57 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.41 GB, longest task 49 -> 46 s, peak JVM execution memory of a task 268 -> 303 MB; with hot keys, at 1 GB of input CPU 546 -> 512 s, shuffle 1.35 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.23 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 336 -> 303 MB.

@@ -8,7 +8,7 @@ Inputs:
 The register is small next to the prices; adaptive execution broadcasts it where its measured size
 allows. One station can hold a large share of all price rows, so nothing here groups a whole station into
 one task: per-station results are aggregates with map-side combine, and the previous-price
-computation works in (station, product, day) buckets.
+computation splits stations with very many records by day.
 """
 
 from __future__ import annotations
@@ -53,6 +53,9 @@ SANCTION_LAYOUT = [
 
 PRICE = "decimal(12,3)"
 PRICE_NULL_TOKENS = ("N/D",)
+#: A station with up to so many records has them put in order together, any other day by day. Those of one
+#: of its products then about fit the 4096 rows that a window keeps in memory.
+TOGETHER = 10_000
 
 REGISTER_OUT = ["num_cnpj", "arquivo", "nom_razao_social", "nom_fantasia", "nom_municipio", "sig_uf",
                 "dsc_situacao", "nom_bandeira", "dat_publicacao"]
@@ -184,30 +187,30 @@ def latest_price_per_station(prices: DataFrame) -> DataFrame:
 def price_changes(prices: DataFrame) -> DataFrame:
     """Each valid price with the previous price of the same station and product and the change.
 
-    A station can hold a large share of all rows, so the previous record is found in two bounded
-    steps: within each (station, product, day) by record number, and for the first record of a
-    day from the last record of the previous day, over a table of one row per
-    (station, product, day), taken from the last record of each day. Repeated records are
-    identical copies; they sit next to each other in the per-day order and are dropped there, so
-    the only full shuffle is the one by (station, product, day)."""
+    The records of a station and product are put in order together. A station can hold a large share of
+    all rows, so those of a station with more than ``TOGETHER`` records are split by day; the first
+    record of a day then finds its previous one in a table of the last records of all parts.
+    Repeated records are identical copies; they sit next to each other in the order and are dropped
+    there, so the only full shuffle is the one by station, product and part."""
     group = ["num_cnpj", "produto"]
-    keys = group + ["dat_coleta"]
+    # at most one row for every TOGETHER records
+    busy = F.broadcast(prices.groupBy("num_cnpj").count().where(F.col("count") > TOGETHER).select("num_cnpj", F.lit(True).alias("_busy")))
     # the keys are never null; saying so up front means the join below infers no new filters, so
     # both branches share the one full shuffle
-    sales = valid_sales(prices, dedup=False).select("seq_preco_posto", "num_cnpj", "produto", "dat_coleta",
-                                                    "val_coleta") \
-        .where(F.col("num_cnpj").isNotNull() & F.col("produto").isNotNull())
-    in_day = Window.partitionBy(*group, "dat_coleta").orderBy("seq_preco_posto")
-    unique = sales.withColumn("_seen", F.lag("seq_preco_posto").over(in_day) == F.col("seq_preco_posto")) \
-        .where(~F.coalesce(F.col("_seen"), F.lit(False))).drop("_seen")
-    rows = unique.withColumn("_prev", F.lag("val_coleta").over(in_day)) \
-        .withColumn("_first", F.row_number().over(in_day) == 1) \
-        .withColumn("_last", F.lead("seq_preco_posto").over(in_day).isNull())
-    # the day table comes from the same windowed rows, so the full shuffle above is shared
-    by_day = Window.partitionBy(*group).orderBy("dat_coleta")
-    days = rows.where("_last").select(*keys, F.lag("val_coleta").over(by_day).alias("_prev_day"))
-    out = rows.join(days, keys, "left")
-    prev = F.when(F.col("_first"), F.col("_prev_day")).otherwise(F.col("_prev"))
+    sales = valid_sales(prices, dedup=False).where(F.col("num_cnpj").isNotNull() & F.col("produto").isNotNull()) \
+        .join(busy, "num_cnpj", "left") \
+        .select("seq_preco_posto", *group, "dat_coleta", "val_coleta", F.when(F.col("_busy"), F.col("dat_coleta")).alias("_part"))
+    in_part = Window.partitionBy(*group, "_part").orderBy("dat_coleta", "seq_preco_posto")
+    seen = [F.lag(c).over(in_part) == F.col(c) for c in ("dat_coleta", "seq_preco_posto")]
+    unique = sales.withColumn("_seen", seen[0] & seen[1]).where(~F.coalesce(F.col("_seen"), F.lit(False))).drop("_seen")
+    rows = unique.withColumn("_prev", F.lag("val_coleta").over(in_part)) \
+        .withColumn("_first", F.row_number().over(in_part) == 1) \
+        .withColumn("_last", F.lead("dat_coleta").over(in_part).isNull())
+    # the last records come from the same windowed rows, so the full shuffle above is shared
+    by_part = Window.partitionBy(*group).orderBy("_part")
+    parts = rows.where("_last").select(*group, "_part", F.lag("val_coleta").over(by_part).alias("_prev_part"))
+    out = rows.join(parts, [*group, "_part"], "left")
+    prev = F.when(F.col("_first"), F.col("_prev_part")).otherwise(F.col("_prev"))
     return out.select("seq_preco_posto", "num_cnpj", "produto", "dat_coleta", "val_coleta",
                       prev.cast(PRICE).alias("prev_val"),
                       (F.col("val_coleta") - prev).cast("decimal(13,3)").alias("change"))

@@ -88,3 +88,27 @@ def test_load_stores_each_record_once_without_dropping_repeats_before(market, sh
         assert sorted((r.num_cnpj or "", r.reason) for r in rejected) == [("", "unknown_station")] + 9 * [("f", "unknown_station")]
     # records are only moved to their station before the insert
     assert not [keys for t in ("precos", "precos_rejeitados") for keys in moved[t] if "seq_preco_posto" in keys]
+
+
+@pytest.mark.parametrize("together", [10_000, 3, 0])
+def test_previous_prices_with_and_without_busy_stations(spark, monkeypatch, together):
+    monkeypatch.setattr(fuel, "TOGETHER", together)
+    # several records a day, in any order; one number on two days; one station with few records
+    sold = [(n * 7 % 24, "a", 1 + n * 7 % 24 // 5 * 3, n + 1) for n in range(24)] + [(5, "a", 40, 50), (30, "b", 2, 9), (31, "b", 1, 8)]
+    rows = [price_row(seq, station, day, f"{value},000", product) for seq, station, day, value in sold for product in ("GASOLINA", "GNV")]
+    odd = [price_row(90, "a", 2, "5,000", product=None), price_row(91, None, 2, "5,000", "GNV"), price_row(92, "a", None, "5,000"),
+           price_row(93, "a", 2, None), price_row(94, "a", 2, "0,000")]
+    expected, last = [], {}
+    for station, day, seq, value in sorted((station, day, seq, value) for seq, station, day, value in sold):
+        before = last.get(station)
+        expected += 2 * [(station, day, seq, value, before, before and value - before)]
+        last[station] = value
+    found = fuel.price_changes(spark.createDataFrame(rows + odd + rows[:15], PRICES)).collect()
+    whole = lambda v: None if v is None else int(v)
+    assert sorted((r.num_cnpj, (r.dat_coleta - dt.date(2023, 12, 31)).days, r.seq_preco_posto, *map(whole, (r.val_coleta, r.prev_val, r.change)))
+                  for r in found) == sorted(expected)
+
+
+def test_prices_are_not_moved_by_day_to_find_the_previous_one(market, shuffles):
+    keys = shuffles(fuel.price_changes(market[0]))
+    assert keys and not [x for x in keys if "dat_coleta" in x]
